@@ -30,6 +30,9 @@ The stand-ins keep the tech survey loadable but are weak: company size says litt
 and satisfaction is read from a health answer, which mostly scores the neutral 3.
 """
 
+INDEX_SCORES = ("stress", "balance", "productivity")
+"""The scores that make up the wellbeing index."""
+
 _NO_AGE = "nan"
 
 
@@ -129,5 +132,5 @@ def score_responses(responses: DataFrame, *keep: Column | str) -> DataFrame:
             answer = answers.if_asked(question, unless_skipped, substitute)
         chosen.append(answer.alias(name))
     scored = {name: scale.score(F.col(name)) for name, (scale, _, _) in SCORE_QUESTIONS.items()}
-    index = scores.wellbeing_index(F.col("stress"), F.col("balance"), F.col("productivity"))
+    index = scores.wellbeing_index(*map(F.col, INDEX_SCORES))
     return responses.select(*keep, *chosen).withColumns(scored).withColumn("wellbeing", index)

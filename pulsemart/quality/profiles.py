@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from pulsemart.functions.keys import fingerprint
 from pulsemart.functions.matching import first_match
 from pulsemart.functions.scores import is_skipped
-from pulsemart.operators.conform import SCORE_QUESTIONS, answer_columns
+from pulsemart.operators.conform import INDEX_SCORES, SCORE_QUESTIONS, answer_columns
 from pulsemart.quality.rules import AGE, HOURS, Range
 from pulsemart.surveys import ROW_IDX
 
 FINGERPRINT = "fingerprint"
 
-INDEX_SCORES = ("stress", "balance", "productivity")
-
 
 def with_fingerprint(responses: DataFrame) -> DataFrame:
     """Add the digest that identical responses share."""

@@ -4,3 +4,31 @@ These are the ready-made questions for notebooks and for ``python -m pulsemart q
 store tables on the way do so in scratch. Beside each module, a ``*_sql`` module states the same
 results independently in DuckDB SQL, and the tests hold the two against each other.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = ("answers", "files", "quality", "star", "reports", "analytics")
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
+    return {
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of all topics, by name."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {name: query for module in modules for name, query in queries_of(module).items()}
