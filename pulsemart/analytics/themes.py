@@ -82,7 +82,8 @@ def find_themes(comments: DataFrame, theme_count: int | None = None) -> list[lis
     presence = CountVectorizerModel.from_vocabulary(vocabulary, "words", "presence").transform(comments)
     (correlations,) = Correlation.corr(presence, "presence").first()
 
-    strengths, directions = np.linalg.eigh(np.nan_to_num(correlations.toArray()))
+    # Negative correlations would fold two themes that exclude each other into one component.
+    strengths, directions = np.linalg.eigh(np.fmax(correlations.toArray(), 0))
     strengths, directions = np.maximum(strengths[::-1], 0), directions[:, ::-1]
     count = theme_count or _steepest_drop(strengths)
     loadings = _varimax(directions[:, :count] * np.sqrt(strengths[:count]))

@@ -37,7 +37,9 @@ def fingerprint(*columns: str) -> Column:
 
 def array_fingerprint(texts: Column) -> Column:
     """The ``fingerprint`` of values that are held in an array."""
-    return F.unhex(F.sha2(F.to_json(texts), 256))
+    # No UTF-8 text holds the bytes FF or FE, so they can stand between values and for null.
+    separator, null = F.expr("STRING(X'FF')"), F.expr("STRING(X'FE')")
+    return F.unhex(F.sha2(F.call_function("array_join", texts, separator, null), 256))
 
 
 def month_id(year: int, month: Column) -> Column:

@@ -27,9 +27,10 @@ LATEST_YEAR = 2261
 
 def to_number(text: Column) -> Column:
     """A finite double if the text is a plain decimal number, outer white space aside; else null."""
-    value = F.regexp_extract(text, _NUMBER, 1).try_cast("double")
+    # The cast copes with ASCII padding by itself, so digits rarely have to be cut out first.
+    value = F.coalesce(text.try_cast("double"), F.regexp_extract(text, _NUMBER, 1).try_cast("double"))
     # Modulo infinity keeps finite values and turns an overflow into NaN, without a second parse.
-    return F.when(matches(text, _NUMBER), F.nanvl(value % math.inf, F.lit(None)))
+    return F.nanvl(F.when(matches(text, _NUMBER), value) % math.inf, F.lit(None))
 
 
 def to_whole_number(text: Column) -> Column:

@@ -51,15 +51,16 @@ PRODUCTIVITY = Scale(vocabulary.PRODUCTIVITY_KEYWORDS, contains_any)
 
 
 def is_skipped(answer: Column) -> Column:
-    """Whether the answer marks a skipped question: the number zero or ``false``. Null does not."""
-    return F.coalesce((to_number(answer) == 0) | equals_any(answer, ["false"]), F.lit(False))
+    """True only if the answer marks a skipped question: the number zero or ``false``."""
+    number = to_number(answer)
+    return F.when(F.isnull(number), equals_any(answer, ["false"])).when(number == 0, True)
 
 
 def wellbeing_index(stress: Column, balance: Column, productivity: Column) -> Column:
-    """Twice the mean of inverted stress, balance and productivity: 1 to 10, to two places."""
+    """Twice the mean of inverted stress, balance and productivity: 2 to 10, to two places."""
     points = (HIGHEST_SCORE + LOWEST_SCORE - stress) + balance + productivity
     # Thirds never fall on a rounding tie, so rint is exact and avoids round's decimal arithmetic.
-    return _clamp(F.rint(points * (200 / 3)) / 100, 1.0, 10.0)
+    return F.rint(points * (200 / 3)) / 100
 
 
 def _clamp(value: Column, lowest: float, highest: float) -> Column:

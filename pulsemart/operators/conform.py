@@ -16,7 +16,7 @@ from pulsemart.functions.categories import fill_unknown, recode_yes_no
 from pulsemart.functions.keys import pseudonym
 from pulsemart.functions.parsing import to_date, to_whole_number
 from pulsemart.functions.vocabulary import SUPPORT_QUESTIONS
-from pulsemart.surveys import ASKED, ROW_IDX
+from pulsemart.surveys import ASKED, ROW_IDX, was_asked
 
 SCORE_QUESTIONS = {
     "stress": (scores.STRESS, "stress_level", "work_interfere"),
@@ -55,7 +55,7 @@ class Answers:
             return otherwise
         if ASKED not in self._types:
             return value
-        return F.when(F.col(f"{ASKED}.{question}"), value).otherwise(otherwise)
+        return F.when(F.expr(was_asked(question)), value).otherwise(otherwise)
 
     def first_asked(self, question: str, *others: str) -> Column:
         """The raw answer to the first of the questions that was asked."""
@@ -132,5 +132,7 @@ def score_responses(responses: DataFrame, *keep: Column | str) -> DataFrame:
             answer = answers.if_asked(question, unless_skipped, substitute)
         chosen.append(answer.alias(name))
     scored = {name: scale.score(F.col(name)) for name, (scale, _, _) in SCORE_QUESTIONS.items()}
-    index = scores.wellbeing_index(*map(F.col, INDEX_SCORES))
-    return responses.select(*keep, *chosen).withColumns(scored).withColumn("wellbeing", index)
+    # Sharing a projection with the index makes each score a method of its own in the generated
+    # code. Inlined together they would exceed the size that the JVM is willing to compile.
+    scored["wellbeing"] = scores.wellbeing_index(*(scored[name] for name in INDEX_SCORES))
+    return responses.select(*keep, *chosen).withColumns(scored)

@@ -36,7 +36,7 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> Data
     """
     joined = rows
     for table, on in lookups:
-        same_key = [f"{name} <=> _table_{name}" for name in on]
+        same_key = [f"{c} {'<=>' if rows.schema[c].nullable else '='} _table_{c}" for c in on]
         renames = {name: f"_table_{name}" for name in on}
         if fits_broadcast(table):
             table = F.broadcast(table)

@@ -16,9 +16,9 @@ from pulsemart.functions.keys import array_fingerprint, fingerprint
 from pulsemart.functions.matching import first_match
 from pulsemart.operators.conform import Answers, answer_columns
 from pulsemart.quality.rules import SUITES, Suites
-from pulsemart.runtime.frames import union_all
+from pulsemart.runtime.frames import small_table, union_all
 from pulsemart.sources.deliveries import FILE_COLUMNS, RECORD, ParsedFiles
-from pulsemart.surveys import ASKED, HEADER_NAMES, SURVEYS
+from pulsemart.surveys import HEADER_NAMES, SURVEYS, was_asked
 
 
 def check_tables(datasets: Mapping[str, DataFrame], suites: Suites = SUITES) -> DataFrame:
@@ -40,16 +40,18 @@ def check_tables(datasets: Mapping[str, DataFrame], suites: Suites = SUITES) ->
 
 def check_each_file(parsed: ParsedFiles, suites: Suites = SUITES) -> DataFrame:
     """One row per file and rule that its header allows. Duplicates are judged on all its columns."""
-    return _check_files(parsed, suites, array_fingerprint(F.col("cells")), FILE_COLUMNS)
+    return _check_files(parsed.rows, suites, array_fingerprint(F.col("cells")), FILE_COLUMNS)
 
 
 def check_files_together(parsed: ParsedFiles, suites: Suites = SUITES) -> DataFrame:
-    """One row per dataset and rule over all of the dataset's files.
+    """One row per dataset and rule over all of the dataset's files, even if it has none.
 
     Every file must have enough columns, a rule applies if any file has its column, and duplicates
     are judged on the known questions, since the files share no other layout.
     """
-    return _check_files(parsed, suites, fingerprint(*HEADER_NAMES), ["dataset"])
+    every_dataset = small_table(parsed.rows.sparkSession, zip(suites), "dataset string")
+    rows = union_all([parsed.rows, every_dataset])
+    return _check_files(rows, suites, fingerprint(*HEADER_NAMES), ["dataset"])
 
 
 def missing_columns(files: DataFrame) -> DataFrame:
@@ -62,13 +64,13 @@ def missing_names() -> Column:
     """The expected header names that a row's file lacks, as an array."""
     cases = []
     for survey in SURVEYS:
-        names = (f"IF({ASKED}.`{name.lower()}`, NULL, '{name}')" for name in survey.expected_header)
+        names = (f"IF({was_asked(name.lower())}, NULL, '{name}')" for name in survey.expected_header)
         cases.append(f"WHEN '{survey.dataset}' THEN array({', '.join(names)})")
     return F.expr(f"array_compact(CASE dataset {' '.join(cases)} END)")
 
 
-def _check_files(parsed: ParsedFiles, suites: Suites, identity: Column, by: Sequence[str]) -> DataFrame:
-    rows = parsed.rows.where(F.col("dataset").isin(*suites))
+def _check_files(rows: DataFrame, suites: Suites, identity: Column, by: Sequence[str]) -> DataFrame:
+    rows = rows.where(F.col("dataset").isin(*suites))
     rows = rows.withColumn("identity", F.when(F.col("kind") == RECORD, identity))
     return _judge(_verdicts(rows, suites, by), suites, by)
 

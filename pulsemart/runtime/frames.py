@@ -9,16 +9,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_WORTH_A_TASK_BYTES = 192 * 1024
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job.
 
-    The size is the optimizer's: that of the files for a stored table, and far too high rather
-    than too low after a join. Materialize a derived table to have it judged by its true size.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for the rows. Runs no job.
+
+    It is that of the files for a stored table, and far too high rather than too low after a join.
+    Materialize a derived table to have it judged by its true size.
     """
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def across_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a modest input out to idle cores, by a unique key, ahead of costly per-row work.
+
+    Spark makes no split under 4 MB, yet that much Parquet holds some 200,000 responses. An input
+    that fills half the cores by itself is left alone, so large ones are never shuffled here.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    return rows.repartition(tasks, key) if tasks > 2 * (1 + size // _SMALLEST_SPLIT_BYTES) else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: str) -> DataFrame:

@@ -38,7 +38,7 @@ NULL_SPELLINGS = (
     "null",
 )
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 _UP_TO_CLOSING_QUOTE = r'(?:[^"]++|"")*+"'
 _QUOTED_FIELD = rf'(?<![^,\n])"{_UP_TO_CLOSING_QUOTE}'

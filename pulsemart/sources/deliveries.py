@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsemart.runtime.frames import across_cores
 from pulsemart.runtime.scratch import materialize
 from pulsemart.sources import csv_text
 from pulsemart.surveys import ASKED, HEADER_NAMES, SURVEYS
@@ -30,7 +31,7 @@ class ParsedFiles:
         rows: one row per file (``kind`` is ``header``, even for an empty file), per kept record
             (``record``) and per record with more fields than its header (``set_aside``). Each
             has its ``file_id`` and ``dataset``, the header's ``column_count``, the ``asked``
-            flags and a ``record_no`` that counts from 0 per file and kind. Kept records have an
+            questions and a ``record_no`` that counts from 0 per file and kind. Kept records have an
             answer column for every known question and all their ``cells``, unknown columns too.
             Set-aside records have their ``text``.
     """
@@ -64,11 +65,13 @@ class ParsedFiles:
 
 
 def parse_deliveries(deliveries: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> ParsedFiles:
-    """Read rows that each hold a whole file in ``content``. Only large files cause a shuffle."""
+    """Read rows that each hold a whole file in ``content``. Only large files' records are shuffled."""
     is_large = F.octet_length("content") > large_file_bytes
-    lines = split_lines(deliveries.withColumn("_large", is_large), [*FILE_COLUMNS, "_large"])
-    spread = lines.where("_large").repartition("file_id", "record_no")
-    return parse_lines(lines.where("NOT _large").unionByName(spread))
+    large = deliveries.where(is_large)
+    lines = split_lines(across_cores(deliveries, "file_id").where(~is_large))
+    if not large.isEmpty():
+        lines = lines.unionByName(split_lines(large).repartition("file_id", "record_no"))
+    return parse_lines(lines)
 
 
 def parse_headers(deliveries: DataFrame) -> DataFrame:
@@ -88,14 +91,16 @@ def split_lines(files: DataFrame, keep: Sequence[str] = FILE_COLUMNS) -> DataFra
     kept_first = F.when(F.expr("size(_kept) = size(_lines)"), F.col("_kept")).otherwise(
         F.concat("_kept", surplus)
     )
-    positions = ", ".join(_position_in_header(names) for names in HEADER_NAMES.values())
+    wanted = ", ".join(_name_in_header(*names) for names in HEADER_NAMES.values())
+    positions = f"transform(array({wanted}), name -> INT(array_position(_header, name)) - 1)"
+    asked = f"concat_ws(',', filter(array{tuple(HEADER_NAMES)}, (name, i) -> positions[i] >= 0))"
     text = csv_text.without_byte_order_mark(F.col("content"))
     return (
         files.select(*keep, csv_text.records(text).alias("_lines"))
         .withColumn("_header", F.coalesce(csv_text.fields(F.get("_lines", 0)), F.array()))
-        .selectExpr("*", "size(_header) AS column_count", f"array({positions}) AS positions")
+        .selectExpr("*", "size(_header) AS column_count", f"{positions} AS positions")
         .withColumn("_kept", F.filter("_lines", lambda line: csv_text.has_at_most(line, width)))
-        .withColumn("_kept_count", F.size("_kept"))
+        .selectExpr("*", "size(_kept) AS _kept_count", f"{asked} AS {ASKED}")
         .select("*", F.posexplode_outer(kept_first).alias("_place", "text"))
         .selectExpr(
             *keep,
@@ -104,6 +109,7 @@ def split_lines(files: DataFrame, keep: Sequence[str] = FILE_COLUMNS) -> DataFra
             "BIGINT(CASE WHEN _place >= _kept_count THEN _place - _kept_count "
             "WHEN _place > 0 THEN _place - 1 ELSE 0 END) AS record_no",
             "column_count",
+            ASKED,
             "positions",
             "text",
         )
@@ -116,8 +122,6 @@ def parse_lines(lines: DataFrame) -> ParsedFiles:
         f"concat(transform(_fields, field -> IF(field IN {csv_text.NULL_SPELLINGS}, NULL, field)), "
         "array_repeat(STRING(NULL), column_count - size(_fields)))"
     )
-    places = list(enumerate(HEADER_NAMES))
-    asked = ", ".join(f"positions[{place}] >= 0 AS `{question}`" for place, question in places)
     return ParsedFiles(
         lines.withColumn("_fields", F.when(F.col("kind") == RECORD, csv_text.fields(F.col("text"))))
         .withColumn("cells", F.expr(cells))
@@ -126,18 +130,16 @@ def parse_lines(lines: DataFrame) -> ParsedFiles:
             "kind",
             "record_no",
             "column_count",
-            f"struct({asked}) AS {ASKED}",
-            *(f"get(cells, positions[{place}]) AS `{question}`" for place, question in places),
+            ASKED,
+            *(f"get(cells, get(positions, {i})) AS `{name}`" for i, name in enumerate(HEADER_NAMES)),
             "cells",
             f"IF(kind = '{SET_ASIDE}', text, NULL) AS text",
         )
     )
 
 
-def _position_in_header(names: Sequence[str]) -> str:
-    """SQL for the index of the first of the names that the header has; -1 if it has none."""
-    found = " ".join(
-        f"WHEN array_contains(_header, '{name}') THEN INT(array_position(_header, '{name}')) - 1"
-        for name in names
-    )
-    return f"CASE {found} ELSE -1 END"
+def _name_in_header(name: str, *others: str) -> str:
+    """SQL for the first of a question's names that the header has, else the last."""
+    if not others:
+        return f"'{name}'"
+    return f"IF(array_contains(_header, '{name}'), '{name}', {_name_in_header(*others)})"

@@ -8,6 +8,7 @@ from outside quotes, and those few flags per chunk settle where the records real
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -52,6 +53,8 @@ def read_raw_files(
 
     ``file_id`` is that of ``list_raw_files``.
     """
+    # A file with nothing but a byte-order mark has no lines, so it must be read whole to be seen.
+    large_file_bytes = max(large_file_bytes, len(codecs.BOM_UTF8))
     listing = list_raw_files(spark, locations)
     file_ids = Lookup(listing.drop("size"), _FILE)
     is_large = F.col("_metadata.file_size") > large_file_bytes

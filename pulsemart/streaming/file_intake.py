@@ -20,8 +20,7 @@ _LEDGER_DDL = "file_id bigint, dataset string, file_name string, delivered_at ti
 
 _RECORDS_DDL = ", ".join(
     [
-        "file_id bigint, dataset string, record_no bigint, column_count int",
-        f"{ASKED} struct<{', '.join(f'`{question}` boolean' for question in HEADER_NAMES)}>",
+        f"file_id bigint, dataset string, record_no bigint, column_count int, {ASKED} string",
         *(f"`{question}` string" for question in HEADER_NAMES),
     ]
 )

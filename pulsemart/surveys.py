@@ -8,7 +8,7 @@ ROW_IDX = "row_idx"
 """Position of a response in its source. It is unique within a survey and is not an answer."""
 
 ASKED = "asked"
-"""Struct of booleans on rows read from files: which questions the row's file has a column for."""
+"""On rows read from files: the questions that the row's file has a column for, comma-separated."""
 
 
 @dataclass(frozen=True)
@@ -118,3 +118,8 @@ HEADER_NAMES: dict[str, tuple[str, ...]] = {
     "submitted_at": ("timestamp", "Date"),
 }
 """For every known question, the exact header names it may have in a file, preferred name first."""
+
+
+def was_asked(question: str) -> str:
+    """SQL for whether the file that a row was read from has a column for the question."""
+    return f"find_in_set('{question}', {ASKED}) > 0"

@@ -1,12 +1,15 @@
-"""Holding a DataFrame against DuckDB SQL over the same data folder."""
+"""Helpers for looking at DataFrames and for holding them against DuckDB SQL."""
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -18,6 +21,23 @@ _SPARK_TYPES = {
 }
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the data folder."""
     database = duckdb.connect()
