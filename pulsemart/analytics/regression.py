@@ -82,7 +82,7 @@ def hours_threshold(star: Star, min_n: int = MIN_TREND_SAMPLE) -> DataFrame:
         )
         .withColumn("slope", F.expr("(zz * xy - xz * zy) / (xx * zz - xz * xz)"))
         .withColumn("slope_change", F.expr("(xx * zy - xz * xy) / (xx * zz - xz * xz)"))
-        .withColumn("explained", F.expr("slope * xy + slope_change * zy"))
+        .withColumn("explained", F.expr("xy * xy / xx + pow(slope_change, 2) * (zz - xz * xz / xx)"))
     )
     per_mode = Window.partitionBy("work_mode")
     as_good_as_best = F.col("explained") >= F.max("explained").over(per_mode) * (1 - _TIE_TOLERANCE)

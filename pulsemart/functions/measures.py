@@ -26,10 +26,12 @@ class Measure:
     Attributes:
         parts: for each part, its value in one fact row.
         formula: the indicator in terms of the summed parts.
+        type: the type of the formula's result.
     """
 
     parts: Mapping[str, str]
     formula: str
+    type: str = "double"
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
@@ -61,7 +63,7 @@ def _share(hits: str, condition: str) -> Measure:
 
 
 MEASURES = {
-    "n": Measure({"n": "1"}, "COALESCE(n, 0)"),
+    "n": Measure({"n": "1"}, "COALESCE(n, 0)", "bigint"),
     "avg_wellbeing": _mean("wellbeing", WELLBEING_CENTS, unit=100),
     "avg_stress": _mean("stress"),
     "avg_balance": _mean("balance"),
@@ -91,3 +93,8 @@ def sums(parts: Iterable[str]) -> list[Column]:
 def formulas(measures: Iterable[str]) -> list[str]:
     """The select list that turns summed parts into the named measures."""
     return aliased({name: MEASURES[name].formula for name in measures})
+
+
+def ddl_of(measures: Iterable[str]) -> str:
+    """The schema of the named measures."""
+    return ", ".join(f"{name} {MEASURES[name].type}" for name in measures)

@@ -12,18 +12,16 @@ from pulsemart.functions.matching import first_match, matches, whole_text
 # Spark's own cast also accepts "4d", "0x1p3" and "inf", which no respondent means as a number.
 _NUMBER = whole_text(r"([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)")
 
+# 1678 to 2261: the whole years that fit a nanosecond timestamp, so exports open in any tool.
+_YEAR = r"(?:167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[01])"
 _TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 DATE_FORMS = {
-    rf"([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:[ T]{_TIME_OF_DAY})?": "$1",
-    r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})": "$3-$1-$2",
+    rf"({_YEAR}-[0-9]{{2}}-[0-9]{{2}})(?:[ T]{_TIME_OF_DAY})?": "$1",
+    rf"([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})": "$3-$1-$2",
 }
 """Accepted ways to write a date, each with the replacement that puts it as year-month-day."""
 
-# The whole years that fit a nanosecond timestamp, so that exported dates open in any tool.
-EARLIEST_YEAR = 1678
-LATEST_YEAR = 2261
-
 
 def to_number(text: Column) -> Column:
     """A finite double if the text is a plain decimal number, outer white space aside; else null."""
@@ -41,9 +39,7 @@ def to_whole_number(text: Column) -> Column:
 def to_date(text: Column, forms: dict[str, str] = DATE_FORMS) -> Column:
     """The day as written, with no time zone applied; null for impossible days and other text."""
     anchored = {whole_text(form): replacement for form, replacement in forms.items()}
-    day = first_match(
+    return first_match(
         (matches(text, form), F.regexp_replace(text, form, replacement))
         for form, replacement in anchored.items()
     ).try_cast("date")
-    year = F.year(day)
-    return first_match([(year < EARLIEST_YEAR, None), (year > LATEST_YEAR, None)], day)

@@ -42,18 +42,22 @@ class Answers:
     def __init__(self, responses: DataFrame) -> None:
         self._types = {name.lower(): data_type for name, data_type in responses.dtypes}
 
+    def __contains__(self, question: str) -> bool:
+        """Whether the responses have a column for the question."""
+        return question in self._types
+
     def __getitem__(self, question: str) -> Column:
         """The raw answer as text; null if the question was not asked."""
-        if question not in self._types:
+        if question not in self:
             return F.expr("CAST(NULL AS STRING)")
         answer = F.col(question)
         return answer if self._types[question] == "string" else answer.cast("string")
 
     def if_asked(self, question: str, value: Column, otherwise: Column) -> Column:
         """``value`` where the question was asked, else ``otherwise``."""
-        if question not in self._types:
+        if question not in self:
             return otherwise
-        if ASKED not in self._types:
+        if ASKED not in self:
             return value
         return F.when(F.expr(was_asked(question)), value).otherwise(otherwise)
 
@@ -94,7 +98,7 @@ class Answers:
         return fill_unknown(self["country"])
 
     def has_support(self) -> Column:
-        return categories.affirms(*(self[q] for q in SUPPORT_QUESTIONS if q in self._types))
+        return categories.affirms(*(self[q] for q in SUPPORT_QUESTIONS if q in self))
 
     def record_date(self) -> Column:
         return to_date(self.first_asked("submitted_at", "timestamp", "date"))
@@ -127,9 +131,8 @@ def score_responses(responses: DataFrame, *keep: Column | str) -> DataFrame:
     for name, (_, question, stand_in) in SCORE_QUESTIONS.items():
         answer = answers[question]
         if stand_in:
-            substitute = answers[stand_in]
-            unless_skipped = F.when(scores.is_skipped(answer), substitute).otherwise(answer)
-            answer = answers.if_asked(question, unless_skipped, substitute)
+            unasked = answers.if_asked(question, F.lit(False), F.lit(True))
+            answer = F.when(scores.is_skipped(answer) | unasked, answers[stand_in]).otherwise(answer)
         chosen.append(answer.alias(name))
     scored = {name: scale.score(F.col(name)) for name, (scale, _, _) in SCORE_QUESTIONS.items()}
     # Sharing a projection with the index makes each score a method of its own in the generated

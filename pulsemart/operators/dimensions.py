@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pulsemart.functions.keys import DEFAULT_YEAR, month_id
 from pulsemart.functions.vocabulary import SUPPORT_KINDS
+from pulsemart.operators.conform import conform
 from pulsemart.operators.lookup import Lookup
 from pulsemart.operators.numbering import number_rows
-from pulsemart.runtime.frames import small_table
 from pulsemart.schema import DIM_SUPPORT, DIM_TIME, Dimension
 from pulsemart.surveys import ROW_IDX
 
@@ -27,29 +27,41 @@ def time_dimension(spark: SparkSession, year: int = DEFAULT_YEAR) -> DataFrame:
 
 def support_dimension(spark: SparkSession) -> DataFrame:
     """The five kinds of support."""
-    return small_table(spark, SUPPORT_KINDS, DIM_SUPPORT.ddl)
+    kinds = f"CAST(array{SUPPORT_KINDS} AS array<struct<{DIM_SUPPORT.ddl}>>)"
+    return spark.range(1, numPartitions=1).selectExpr(f"inline({kinds})")
 
 
-def build_dimension(profiles: DataFrame, dimension: Dimension) -> DataFrame:
-    """The distinct profiles, nulls equal, with ids from 1 in order of first appearance.
+def first_appearances(responses: DataFrame, dimension: Dimension) -> DataFrame:
+    """The responses' distinct profiles, nulls equal, each with its smallest ``row_idx``."""
+    profiles = conform(responses, *dimension.attributes)
+    return profiles.groupBy(*dimension.attributes).agg(F.min(ROW_IDX).alias(ROW_IDX))
+
+
+def build_dimension(responses: DataFrame, dimension: Dimension) -> DataFrame:
+    """The work or demographics dimension, with ids from 1 in order of first appearance."""
+    return _with_ids(first_appearances(responses, dimension), dimension, first_id=1)
 
-    Args:
-        profiles: ``row_idx`` and the dimension's attributes for each response.
-        dimension: the dimension to build.
-    """
-    return _with_ids(_first_appearances(profiles, dimension), dimension, first_id=1)
 
+def next_id(stored: DataFrame, dimension: Dimension) -> int:
+    """The id after a stored dimension's largest."""
+    (largest,) = stored.agg(F.max(dimension.key)).first()
+    return 1 if largest is None else largest + 1
 
-def new_members(profiles: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """The profiles that a stored dimension lacks, with ids that continue after its largest.
+
+def known_members(profiles: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows of a stored dimension that list one of the ``first_appearances``."""
+    return _join_on_profile(stored, profiles, dimension, "left_semi").select(*dimension.columns)
+
+
+def new_members(
+    profiles: DataFrame, stored: DataFrame, dimension: Dimension, first_id: int
+) -> DataFrame:
+    """Rows for the ``first_appearances`` that a stored dimension lacks.
 
     The result no longer depends on ``stored``, so it can be appended to the same table.
     """
-    known = stored.select(*(F.col(name).alias(f"_known_{name}") for name in dimension.attributes))
-    same_profile = " AND ".join(f"{name} <=> _known_{name}" for name in dimension.attributes)
-    unseen = _first_appearances(profiles, dimension).join(known, F.expr(same_profile), "left_anti")
-    (largest_id,) = stored.agg(F.max(dimension.key)).first()
-    return _with_ids(unseen, dimension, first_id=1 if largest_id is None else largest_id + 1)
+    unseen = _join_on_profile(profiles, stored, dimension, "left_anti")
+    return _with_ids(unseen, dimension, first_id)
 
 
 def exact_matches(stored: DataFrame, dimension: Dimension) -> Lookup:
@@ -58,9 +70,13 @@ def exact_matches(stored: DataFrame, dimension: Dimension) -> Lookup:
     return Lookup(ids, dimension.natural_key)
 
 
-def _first_appearances(profiles: DataFrame, dimension: Dimension) -> DataFrame:
-    return profiles.groupBy(*dimension.attributes).agg(F.min(ROW_IDX).alias(ROW_IDX))
+def _join_on_profile(
+    rows: DataFrame, others: DataFrame, dimension: Dimension, how: str
+) -> DataFrame:
+    others = others.selectExpr(*(f"{name} AS _other_{name}" for name in dimension.attributes))
+    same_profile = " AND ".join(f"{name} <=> _other_{name}" for name in dimension.attributes)
+    return rows.join(others, F.expr(same_profile), how)
 
 
-def _with_ids(firsts: DataFrame, dimension: Dimension, first_id: int) -> DataFrame:
-    return number_rows(firsts, [ROW_IDX], dimension.key, first_id).select(*dimension.columns)
+def _with_ids(profiles: DataFrame, dimension: Dimension, first_id: int) -> DataFrame:
+    return number_rows(profiles, [ROW_IDX], dimension.key, first_id).select(*dimension.columns)

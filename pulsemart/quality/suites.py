@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemart.functions.keys import array_fingerprint, fingerprint
-from pulsemart.functions.matching import first_match
 from pulsemart.operators.conform import Answers, answer_columns
 from pulsemart.quality.rules import SUITES, Suites
 from pulsemart.runtime.frames import small_table, union_all
@@ -34,8 +33,7 @@ def check_tables(datasets: Mapping[str, DataFrame], suites: Suites = SUITES) ->
         layout = {"dataset": F.lit(dataset), "column_count": F.lit(len(answers))}
         return _verdicts(rows.withColumns(layout), {dataset: suites[dataset]}, ["dataset"])
 
-    in_use = {dataset: suites[dataset] for dataset in datasets}
-    return _judge(union_all(verdicts(*item) for item in datasets.items()), in_use, ["dataset"])
+    return _judge(union_all(verdicts(*item) for item in datasets.items()), suites, ["dataset"])
 
 
 def check_each_file(parsed: ParsedFiles, suites: Suites = SUITES) -> DataFrame:
@@ -82,16 +80,17 @@ def _verdicts(rows: DataFrame, suites: Suites, by: Sequence[str]) -> DataFrame:
     file, so that those without responses are judged as well.
     """
     answers = Answers(rows)
-    not_asked = F.lit(None).cast("boolean")
-    cases = defaultdict(list)
-    for dataset, rules in suites.items():
-        in_dataset = F.col("dataset") == dataset
-        for rule in rules:
-            verdict = rule.holds()
-            if rule.question:
-                verdict = answers.if_asked(rule.question, verdict, not_asked)
-            cases[rule.name].append((in_dataset, verdict))
-    return rows.select(*by, "identity", *(first_match(c).alias(name) for name, c in cases.items()))
+    verdicts = defaultdict(list)
+    for rule in dict.fromkeys(rule for rules in suites.values() for rule in rules):
+        applies = F.when(F.col("dataset").isin([d for d in suites if rule in suites[d]]), True)
+        if rule.question:
+            if rule.question not in answers:
+                continue
+            applies = answers.if_asked(rule.question, applies, F.lit(None))
+        # Comparing with true-or-null masks the verdict without burying it in a branch, where Spark
+        # would no longer share the parsing that it repeats.
+        verdicts[rule.name].append(rule.holds() == applies)
+    return rows.select(*by, "identity", *(F.coalesce(*v).alias(name) for name, v in verdicts.items()))
 
 
 def _judge(verdicts: DataFrame, suites: Suites, by: Sequence[str]) -> DataFrame:
@@ -99,6 +98,7 @@ def _judge(verdicts: DataFrame, suites: Suites, by: Sequence[str]) -> DataFrame:
     combined = [
         F.expr(f"{'BOOL_AND' if every else 'BOOL_OR'}({name}) AS {name}")
         for name, every in every_row.items()
+        if name in verdicts.columns
     ]
     group = Window.partitionBy(*by)
     return (

@@ -10,7 +10,6 @@ from __future__ import annotations
 import importlib
 import inspect
 from collections.abc import Callable
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,16 +18,12 @@ Query = Callable[[SparkSession, str], DataFrame]
 TOPICS = ("answers", "files", "quality", "star", "reports", "analytics")
 
 
-def queries_of(module: ModuleType) -> dict[str, Query]:
-    """The public functions that a module defines, by name."""
+def all_queries() -> dict[str, Query]:
+    """The public functions that the topic modules define, by name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
     return {
-        name: value
-        for name, value in vars(module).items()
-        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def all_queries() -> dict[str, Query]:
-    """The queries of all topics, by name."""
-    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
-    return {name: query for module in modules for name, query in queries_of(module).items()}

@@ -9,7 +9,12 @@ from pulsemart.functions.keys import support_key, time_key
 from pulsemart.jobs.refresh import store_star
 from pulsemart.operators.best_match import best_matches
 from pulsemart.operators.conform import Answers, conform
-from pulsemart.operators.dimensions import exact_matches, support_dimension, time_dimension
+from pulsemart.operators.dimensions import (
+    build_dimension,
+    exact_matches,
+    support_dimension,
+    time_dimension,
+)
 from pulsemart.operators.lookup import look_up
 from pulsemart.plans.star import (
     DEFAULT_SETTINGS,
@@ -17,7 +22,6 @@ from pulsemart.plans.star import (
     PROFILE_DIMENSIONS,
     KeyMode,
     StarSettings,
-    profile_dimension,
 )
 from pulsemart.runtime.scratch import scratch_folder
 from pulsemart.schema import DIM_DEMOGRAPHICS, DIM_WORK, FACT
@@ -40,22 +44,22 @@ def dim_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work profiles of the remote-work survey, numbered in order of first appearance."""
-    return profile_dimension(read_survey(spark, data_dir, REMOTE_WORK), DIM_WORK)
+    return build_dimension(read_survey(spark, data_dir, REMOTE_WORK), DIM_WORK)
 
 
 def dim_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demographic profiles of the remote-work survey, numbered in order of first appearance."""
-    return profile_dimension(read_survey(spark, data_dir, REMOTE_WORK), DIM_DEMOGRAPHICS)
+    return build_dimension(read_survey(spark, data_dir, REMOTE_WORK), DIM_DEMOGRAPHICS)
 
 
 def dim_work_tech(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work profiles of the tech survey, which knows neither roles nor hours."""
-    return profile_dimension(read_survey(spark, data_dir, TECH_SURVEY), DIM_WORK)
+    return build_dimension(read_survey(spark, data_dir, TECH_SURVEY), DIM_WORK)
 
 
 def dim_demographics_tech(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demographic profiles of the tech survey, with its countries and states."""
-    return profile_dimension(read_survey(spark, data_dir, TECH_SURVEY), DIM_DEMOGRAPHICS)
+    return build_dimension(read_survey(spark, data_dir, TECH_SURVEY), DIM_DEMOGRAPHICS)
 
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ one, while deliveries each bring their own header. The format is the usual one:
 the start of a field enclose commas, line breaks and doubled quotes. Any other quote, like a
 backslash, is an ordinary character, so that one slip does not swallow the rest of a file.
 
-All repetitions are possessive: they run in linear time and constant stack on text of any length.
+Repeated groups are possessive, so the patterns run in linear time and constant stack on text of any length.
 """
 
 from __future__ import annotations
@@ -40,11 +40,11 @@ NULL_SPELLINGS = (
 
 _BYTE_ORDER_MARK = "\ufeff"
 
-_UP_TO_CLOSING_QUOTE = r'(?:[^"]++|"")*+"'
+_UP_TO_CLOSING_QUOTE = r'(?:[^"]+|"")*+"'
 _QUOTED_FIELD = rf'(?<![^,\n])"{_UP_TO_CLOSING_QUOTE}'
 _QUOTE_WITHIN_FIELD = r'(?<=[^,\n])"'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED_FIELD}|"|\r(?!\n))++'
-_FIELD_AND_COMMA = rf'((?:"{_UP_TO_CLOSING_QUOTE})?+[^,]*+),'
+_RECORD = rf'(?:[^"\r\n]+|{_QUOTED_FIELD}|"|\r(?!\n))++'
+_FIELD_AND_COMMA = rf'((?:"{_UP_TO_CLOSING_QUOTE})?+[^,]*),'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -76,7 +76,7 @@ def has_at_most(record: Column, field_count: Column) -> Column:
 
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that starts at a record's start leaves a quoted value open."""
-    return matches(text, rf'\A(?:[^"]++|{_QUOTED_FIELD}|{_QUOTE_WITHIN_FIELD})*+"')
+    return matches(text, rf'\A(?:[^"]+|{_QUOTED_FIELD}|{_QUOTE_WITHIN_FIELD})*+"')
 
 
 def closes_quotes(text: Column) -> Column:
@@ -86,7 +86,7 @@ def closes_quotes(text: Column) -> Column:
 
 def first_line_length(text: Column) -> Column:
     """Characters up to and including the first line feed outside quotes; 0 if there is none."""
-    line = rf'\A(?:[^"\n]++|{_QUOTED_FIELD}|{_QUOTE_WITHIN_FIELD})*+\n'
+    line = rf'\A(?:[^"\n]+|{_QUOTED_FIELD}|{_QUOTE_WITHIN_FIELD})*+\n'
     return F.length(F.regexp_extract(text, line, 0))
 
 

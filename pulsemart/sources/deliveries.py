@@ -118,21 +118,18 @@ def split_lines(files: DataFrame, keep: Sequence[str] = FILE_COLUMNS) -> DataFra
 
 def parse_lines(lines: DataFrame) -> ParsedFiles:
     """Split the records of ``split_lines`` into fields and pick each answer by its position."""
-    cells = (
-        f"concat(transform(_fields, field -> IF(field IN {csv_text.NULL_SPELLINGS}, NULL, field)), "
-        "array_repeat(STRING(NULL), column_count - size(_fields)))"
-    )
+    values = f"transform(_fields, field -> IF(field IN {csv_text.NULL_SPELLINGS}, NULL, field))"
     return ParsedFiles(
         lines.withColumn("_fields", F.when(F.col("kind") == RECORD, csv_text.fields(F.col("text"))))
-        .withColumn("cells", F.expr(cells))
+        .withColumn("_values", F.expr(values))
         .selectExpr(
             *FILE_COLUMNS,
             "kind",
             "record_no",
             "column_count",
             ASKED,
-            *(f"get(cells, get(positions, {i})) AS `{name}`" for i, name in enumerate(HEADER_NAMES)),
-            "cells",
+            *(f"get(_values, get(positions, {i})) AS `{name}`" for i, name in enumerate(HEADER_NAMES)),
+            "concat(_values, array_repeat(STRING(NULL), column_count - size(_values))) AS cells",
             f"IF(kind = '{SET_ASIDE}', text, NULL) AS text",
         )
     )

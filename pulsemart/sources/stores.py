@@ -54,10 +54,10 @@ class TableStore(ABC):
 
 
 class FolderStore(TableStore):
-    """One subfolder per table. Only those subfolders are ever replaced, never the root."""
+    """One subfolder per table. Only subfolders that a store has created are ever written to."""
 
     file_format: str
-    options: Mapping[str, str] = {}
+    options: Mapping[str, str]
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark)
@@ -65,17 +65,32 @@ class FolderStore(TableStore):
         self._schemas: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
+        """Where the table's files are."""
         if not name.isidentifier():
             raise ValueError(f"Not a table name: {name!r}")
         return filesystem.join(self.root, name)
 
+    def claim(self, name: str) -> str:
+        """The table's path, once it is on record as this store's to write.
+
+        Raises:
+            FileExistsError: if something else is there, as after a mistyped root.
+        """
+        path, record = self.path(name), self.path(f"_claimed_{name}")
+        if not filesystem.exists(self.spark, record):
+            if filesystem.exists(self.spark, path):
+                raise FileExistsError(f"{path} was not made by this library and is left alone.")
+            filesystem.write_note(self.spark, record, "")
+        return path
+
     def replace(self, name: str, rows: DataFrame, partition_by: list[str] | None = None) -> None:
-        rows.write.save(self.path(name), self.file_format, "overwrite", partition_by, **self.options)
+        writer = rows.write.options(**self.options, partitionOverwriteMode="static")
+        writer.save(self.claim(name), self.file_format, "overwrite", partition_by)
         self._schemas[name] = rows.schema
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table and leave its files as they are."""
-        rows.write.save(self.path(name), self.file_format, "append", **self.options)
+        rows.write.save(self.claim(name), self.file_format, "append", **self.options)
 
     def read(self, name: str) -> DataFrame:
         """The table's rows, with the types they were written with if this store wrote them."""
@@ -96,6 +111,7 @@ class ParquetStore(FolderStore):
     """The usual home of the star."""
 
     file_format = "parquet"
+    options = {}
 
     def relation(self, name: str) -> str:
         """The table's name in SQL."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.runtime import filesystem
-from pulsemart.runtime.frames import small_table
 from pulsemart.runtime.scratch import materialize
 from pulsemart.runtime.threads import concurrently
 from pulsemart.sources.deliveries import parse_deliveries
@@ -16,7 +15,9 @@ from pulsemart.surveys import ASKED, HEADER_NAMES
 
 FILE_NAME = ["dataset", "file_name"]
 
-_LEDGER_DDL = "file_id bigint, dataset string, file_name string, delivered_at timestamp_ntz, shard string"
+_LEDGER_DDL = (
+    "file_id bigint, dataset string, file_name string, delivered_at timestamp_ntz, shard string"
+)
 
 _RECORDS_DDL = ", ".join(
     [
@@ -37,17 +38,20 @@ class FileIntake(StreamJob):
     def __init__(self, spark: SparkSession, root: str, shards: int = 4) -> None:
         super().__init__(spark, root)
         self.shards = shards
-        self._ledger = PartitionedTable(spark, self.store.path("deliveries"), _LEDGER_DDL)
-        self._records = PartitionedTable(spark, self.store.path("records"), _RECORDS_DDL, "shard", "string")
+        self._ledger = PartitionedTable(self.store, "deliveries", _LEDGER_DDL)
+        self._records = PartitionedTable(self.store, "records", _RECORDS_DDL, "shard", "string")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The same delivery may land twice. Contents are shuffled only if that has happened.
+        if not batch.groupBy("file_id").count().where("count > 1").isEmpty():
+            batch = materialize(batch.dropDuplicates(["file_id"]), "deliveries")
         shard = F.expr(f"'{batch_id}_' || pmod(xxhash64(file_id), {self.shards:d})")
         known = self._ledger.read().where(F.col(BATCH_ID) < batch_id)
-        arrivals = materialize(batch.dropDuplicates(["file_id"]).join(known, "file_id", "left_anti"))
-        self._ledger.replace_partition(batch_id, arrivals.drop("content").withColumn("shard", shard))
+        arrivals = batch.drop("content").join(known, "file_id", "left_anti")
+        self._ledger.replace_partition(batch_id, arrivals.withColumn("shard", shard))
 
-        changes = materialize(self._changes_of_winner(arrivals, batch_id), "changes")
-        winners = arrivals.join(changes.select("winner.file_id"), "file_id", "left_semi")
+        changes = materialize(self._changes_of_winner(batch_id), "changes")
+        winners = batch.join(changes.select("winner.file_id"), "file_id", "left_semi")
         records = parse_deliveries(winners).records.drop("cells")
         self._records.replace_partitions(records.withColumn("shard", shard))
         self._remove(changes.where("loser IS NOT NULL").select("loser.*"), batch_id)
@@ -70,13 +74,13 @@ class FileIntake(StreamJob):
             )
         )
 
-    def _changes_of_winner(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+    def _changes_of_winner(self, batch_id: int) -> DataFrame:
         """The file names that this batch wins: the ``winner``, and the ``loser`` it displaces."""
         delivery = f"struct(delivered_at, file_id, shard, {BATCH_ID})"
+        ledger = self._ledger.read()
         return (
-            self._ledger.read()
-            .where(F.col(BATCH_ID) <= batch_id)
-            .join(arrivals, FILE_NAME, "left_semi")
+            ledger.where(f"{BATCH_ID} <= {batch_id}")
+            .join(ledger.where(f"{BATCH_ID} = {batch_id}"), FILE_NAME, "left_semi")
             .groupBy(*FILE_NAME)
             .agg(
                 F.expr(f"MAX({delivery}) AS winner"),
@@ -91,7 +95,7 @@ class FileIntake(StreamJob):
         The records that stay are saved first and reused if the batch runs again, because a crash
         in the middle of replacing a partition can leave that partition missing.
         """
-        shards = {shard for (shard,) in losers.select("shard").distinct().collect()}
+        shards = _shards_of(losers)
         if not shards:
             return
         saved_by = self.store.path("_survivors_batch")
@@ -102,5 +106,10 @@ class FileIntake(StreamJob):
         survivors = self.store.read("_survivors")
         self._records.replace_partitions(survivors)
 
-        emptied = shards.difference(shard for (shard,) in survivors.select("shard").distinct().collect())
-        concurrently(self.spark, lambda s: self._records.replace_partition(s, survivors.limit(0)), emptied)
+        emptied = shards - _shards_of(survivors)
+        nothing = survivors.limit(0)
+        concurrently(self.spark, lambda s: self._records.replace_partition(s, nothing), emptied)
+
+
+def _shards_of(rows: DataFrame) -> set[str]:
+    return {shard for (shard,) in rows.select("shard").distinct().collect()}

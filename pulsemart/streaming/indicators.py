@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.functions.keys import fingerprint
-from pulsemart.functions.measures import aliased, formulas, parts_of, sums
+from pulsemart.functions.measures import aliased, ddl_of, formulas, parts_of, sums
 from pulsemart.operators.conform import Answers, answer_columns, score_responses
 from pulsemart.operators.totals import totals
 from pulsemart.plans.standard_reports import HEADLINE_MEASURES, KPI_BY_WORK_MODE
@@ -22,7 +22,7 @@ from pulsemart.runtime.frames import union_all
 from pulsemart.runtime.scratch import materialize
 from pulsemart.schema import DIM_WORK, FACT
 from pulsemart.streaming.job import StreamJob
-from pulsemart.streaming.tables import PartitionedTable
+from pulsemart.streaming.tables import PartitionedTable, StreamTable
 
 log = logging.getLogger(__name__)
 
@@ -33,23 +33,24 @@ class MonthlyIndicators(StreamJob):
     The state is one row of sums per month and work mode. Only changed months are rewritten.
     """
 
+    MEASURES = ("n", *HEADLINE_MEASURES)
+
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        columns = ["work_mode string", "n bigint", *(f"{name} double" for name in HEADLINE_MEASURES)]
-        path = self.store.path("monthly_kpis")
-        self._months = PartitionedTable(spark, path, ", ".join(columns), "month_start", "date")
+        ddl = f"work_mode string, {ddl_of(self.MEASURES)}"
+        self._months = PartitionedTable(self.store, "monthly_kpis", ddl, "month_start", "date")
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        measures = ["n", *HEADLINE_MEASURES]
-        parts = parts_of(measures)
+        parts = parts_of(self.MEASURES)
+        attributes = Answers(stream).attributes("record_date", "work_mode", "has_support")
         return (
-            score_responses(stream, *Answers(stream).attributes("record_date", "work_mode", "has_support"))
+            score_responses(stream, *attributes)
             .selectExpr("trunc(record_date, 'MONTH') AS month_start", "work_mode", *aliased(parts))
             .groupBy("month_start", "work_mode")
             .agg(*sums(parts))
-            .selectExpr("month_start", "work_mode", *formulas(measures))
+            .selectExpr("month_start", "work_mode", *formulas(self.MEASURES))
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +61,7 @@ class MonthlyIndicators(StreamJob):
 
     def result(self) -> DataFrame:
         """The stored indicators. Responses without a readable date are in no month."""
-        return self._months.read().select("month_start", "work_mode", "n", *HEADLINE_MEASURES)
+        return self._months.read().select("month_start", "work_mode", *self.MEASURES)
 
 
 class RepeatAwareJob(StreamJob):
@@ -108,30 +109,35 @@ class RepeatAwareJob(StreamJob):
 class WorkModeIndicators(RepeatAwareJob):
     """The indicators by work mode over a stream of facts, with repeated facts counted once."""
 
-    TABLE = "kpi_by_work_mode"
-
     def __init__(self, spark: SparkSession, root: str, work_dimension: DataFrame) -> None:
         super().__init__(spark, root)
         self.work_dimension = work_dimension
+        ddl = f"work_mode string, {ddl_of(KPI_BY_WORK_MODE.measures)}"
+        self._result = StreamTable(self.store, "kpi_by_work_mode", ddl)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return self.first_sightings(stream.select(*FACT.columns))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         report = KPI_BY_WORK_MODE
-        increment = totals({FACT.name: batch, DIM_WORK.name: self.work_dimension}, report.by, report.parts)
-        so_far = self.accumulate(increment, report.by, batch_id)
-        self.store.replace(self.TABLE, so_far.selectExpr(*report.by, *formulas(report.measures)))
+        star = {FACT.name: batch, DIM_WORK.name: self.work_dimension}
+        so_far = self.accumulate(totals(star, report.by, report.parts), report.by, batch_id)
+        indicators = so_far.selectExpr(*report.by, *formulas(report.measures))
+        self.store.replace(self._result.name, indicators)
 
     def result(self) -> DataFrame:
         """The stored indicators."""
-        return self.store.read(self.TABLE)
+        return self._result.read()
 
 
 class QualityMonitor(RepeatAwareJob):
     """Duplicates and implausible ages and hours per day of submission. Violations only warn."""
 
-    TABLE = "daily_quality"
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        counts = "n bigint, duplicates bigint, bad_age bigint, bad_hours bigint"
+        ddl = f"record_date date, {counts}, passed boolean"
+        self._result = StreamTable(self.store, "daily_quality", ddl)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         day = Answers(stream).record_date().alias("record_date")
@@ -154,10 +160,10 @@ class QualityMonitor(RepeatAwareJob):
             "bad_hours",
             "n = originals AND bad_age = 0 AND bad_hours = 0 AS passed",
         )
-        self.store.replace(self.TABLE, report)
+        self.store.replace(self._result.name, report)
         if failed_days := self.result().where("NOT passed").count():
             log.warning("After batch %d, %d days of responses break a rule", batch_id, failed_days)
 
     def result(self) -> DataFrame:
         """The stored report. Responses without a readable date form the row of the null day."""
-        return self.store.read(self.TABLE)
+        return self._result.read()

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.functions.keys import DEFAULT_YEAR
-from pulsemart.operators.conform import conform
-from pulsemart.operators.dimensions import new_members, support_dimension, time_dimension
+from pulsemart.operators.dimensions import (
+    first_appearances,
+    known_members,
+    new_members,
+    next_id,
+    support_dimension,
+    time_dimension,
+)
 from pulsemart.plans.star import PROFILE_DIMENSIONS, StarSettings, build_fact
 from pulsemart.runtime.scratch import materialize
 from pulsemart.runtime.threads import concurrently
-from pulsemart.schema import DIM_SUPPORT, DIM_TIME, FACT, Dimension, Star
-from pulsemart.sources.tables import LazyStar
+from pulsemart.schema import DIM_SUPPORT, DIM_TIME, FACT, TABLE_NAMES, Dimension, Star
 from pulsemart.streaming.job import StreamJob
-from pulsemart.streaming.tables import BATCH_ID, PartitionedTable
+from pulsemart.streaming.tables import BATCH_ID, PartitionedTable, StreamTable
 from pulsemart.surveys import ROW_IDX
 
 
@@ -25,45 +30,60 @@ class StarLoader(StreamJob):
     partitions. Running a batch again therefore gives the same ids and the same rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, year: int = DEFAULT_YEAR, salt: str = "") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, year: int = DEFAULT_YEAR, salt: str = ""
+    ) -> None:
         super().__init__(spark, root)
         self.settings = StarSettings(year=year, salt=salt)
-        schemas = {d.name: d.ddl for d in PROFILE_DIMENSIONS} | {FACT.name: f"{ROW_IDX} bigint, {FACT.ddl}"}
-        self._tables = {
-            name: PartitionedTable(spark, self.store.path(name), ddl) for name, ddl in schemas.items()
-        }
+        tables = [
+            *(StreamTable(self.store, d.name, d.ddl) for d in (DIM_TIME, DIM_SUPPORT)),
+            *(PartitionedTable(self.store, d.name, d.ddl) for d in PROFILE_DIMENSIONS),
+            PartitionedTable(self.store, FACT.name, f"{ROW_IDX} bigint, {FACT.ddl}"),
+        ]
+        self._tables = {table.name: table for table in tables}
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
             self.store.replace(DIM_TIME.name, time_dimension(self.spark, self.settings.year))
             self.store.replace(DIM_SUPPORT.name, support_dimension(self.spark))
-        responses = materialize(self._not_yet_loaded(batch, batch_id), "responses")
-
-        def extend(dimension: Dimension) -> None:
-            profiles = conform(responses, *dimension.attributes)
-            additions = new_members(profiles, self._before(dimension.name, batch_id), dimension)
-            self._tables[dimension.name].replace_partition(batch_id, additions)
-
-        concurrently(self.spark, extend, PROFILE_DIMENSIONS)
-        facts = build_fact(responses, self.star(), self.settings)
+        responses = self._not_yet_loaded(batch, batch_id)
+        members = concurrently(
+            self.spark, lambda d: (d.name, self._extend(d, responses, batch_id)), PROFILE_DIMENSIONS
+        )
+        facts = build_fact(responses, dict(members), self.settings)
         self._tables[FACT.name].replace_partition(batch_id, facts)
 
     def star(self) -> Star:
-        """The star as stored now."""
-        return LazyStar(
-            lambda name: self._tables[name].read().drop(BATCH_ID)
-            if name in self._tables
-            else self.store.read(name)
-        )
+        """The star as stored now. The fact is listed first, so its dimension rows are all there."""
+        listed = {name: self._tables[name].read() for name in reversed(TABLE_NAMES)}
+        return {name: listed[name].drop(BATCH_ID) for name in TABLE_NAMES}
 
-    def _before(self, name: str, batch_id: int) -> DataFrame:
-        return self._tables[name].read().where(F.col(BATCH_ID) < batch_id)
+    def _extend(self, dimension: Dimension, responses: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's unseen profiles, and return the dimension rows that the batch uses.
+
+        The stored dimension soon dwarfs a batch, so it is only scanned against the batch's
+        profiles; all further joins are with the few rows found.
+        """
+        stored = self._before(dimension.name, batch_id)
+        profiles = materialize(first_appearances(responses, dimension), "profiles")
+        known = materialize(known_members(profiles, stored, dimension), "members")
+        added = new_members(profiles, known, dimension, next_id(stored, dimension))
+        self._tables[dimension.name].replace_partition(batch_id, added)
+        return known.unionByName(added)
 
     def _not_yet_loaded(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Leave out responses that the sender has delivered before, going by ``row_idx``.
 
-        Positions mostly rise, so the batch's lowest one lets Parquet skip nearly all stored facts.
+        Positions mostly rise, so the batch's lowest lets Parquet skip nearly all stored facts.
+        The answers are shuffled only if the positions alone show a repeat.
         """
         (lowest,) = batch.agg(F.min(ROW_IDX)).first()
         loaded = self._before(FACT.name, batch_id).where(F.col(ROW_IDX) >= F.lit(lowest))
-        return batch.dropDuplicates([ROW_IDX]).join(loaded, ROW_IDX, "left_anti")
+        positions = batch.select(ROW_IDX).union(loaded.select(ROW_IDX))
+        if positions.groupBy(ROW_IDX).count().where("count > 1").isEmpty():
+            return batch
+        unseen = batch.dropDuplicates([ROW_IDX]).join(loaded, ROW_IDX, "left_anti")
+        return materialize(unseen, "responses")
+
+    def _before(self, name: str, batch_id: int) -> DataFrame:
+        return self._tables[name].read().where(F.col(BATCH_ID) < batch_id)

@@ -2,50 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from pulsemart.runtime import filesystem
 from pulsemart.runtime.frames import small_table
+from pulsemart.sources.stores import ParquetStore
 
 BATCH_ID = "batch_id"
 
 
-class PartitionedTable:
-    """A Parquet table that changes only by whole partitions.
+class StreamTable:
+    """A table with a declared schema, so that it can be read before its first batch."""
 
-    Args:
-        spark: the session.
-        path: the table's folder.
-        ddl: its columns other than the partition column.
-        partition: name of the partition column.
-        partition_type: type of the partition column.
-    """
+    def __init__(self, store: ParquetStore, name: str, ddl: str) -> None:
+        self.store = store
+        self.name = name
+        self.ddl = ddl
+
+    def read(self) -> DataFrame:
+        """All rows; none if nothing has been written yet."""
+        spark = self.store.spark
+        if not self.store.exists(self.name):
+            return small_table(spark, [], self.ddl)
+        return spark.read.schema(self.ddl).parquet(self.store.path(self.name))
+
+
+class PartitionedTable(StreamTable):
+    """A table that changes by whole partitions, by default one for each micro-batch."""
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
+        store: ParquetStore,
+        name: str,
         ddl: str,
         partition: str = BATCH_ID,
         partition_type: str = "bigint",
     ) -> None:
-        self.spark = spark
-        self.path = path
+        super().__init__(store, name, f"{ddl}, {partition} {partition_type}")
         self.partition = partition
-        self.ddl = f"{ddl}, {partition} {partition_type}"
-
-    def read(self) -> DataFrame:
-        """All rows; none if nothing has been written yet."""
-        if not filesystem.exists(self.spark, self.path):
-            return small_table(self.spark, [], self.ddl)
-        return self.spark.read.schema(self.ddl).parquet(self.path)
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Make one partition hold exactly these rows, even if there are none."""
-        folder = filesystem.join(self.path, f"{self.partition}={value}")
+        folder = filesystem.join(self.store.claim(self.name), f"{self.partition}={value}")
         rows.drop(self.partition).write.parquet(folder, mode="overwrite")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in and leave the others."""
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+        writer.parquet(self.store.claim(self.name), mode="overwrite", partitionBy=self.partition)
