@@ -1,3 +1,3 @@
-"""Workforce wellbeing surveys on Spark: from raw CSV deliveries to a star schema and its reports."""
+"""Workforce wellbeing surveys on Spark: from raw CSV files to a star schema and its reports."""
 
 __version__ = "0.1.0"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.keys import DEFAULT_YEAR, month_id, time_key
-from pulsemart.functions.measures import percentage
+from pulsemart.functions.measures import percentage, sums
 from pulsemart.functions.moments import co_moment
 from pulsemart.operators.conform import Answers, conform
 from pulsemart.operators.lookup import Lookup, look_up
@@ -19,6 +19,7 @@ from pulsemart.plans.star import (
     profile_dimensions,
     raw_probes,
 )
+from pulsemart.runtime.frames import union_all
 from pulsemart.runtime.scratch import materialize
 from pulsemart.runtime.threads import concurrently
 from pulsemart.schema import DIM_DEMOGRAPHICS, DIM_WORK, Dimension, Star
@@ -58,41 +59,37 @@ def support_effect(star: Star) -> DataFrame:
         "sum_without": "IF(has_support, 0, productivity)",
     }
     known = {"has_support": "IS NOT NULL", "productivity": "IS NOT NULL"}
-    gap = "try_divide({0}(sum_with), {0}(n_with)) - try_divide({0}(sum_without), {0}(n_without))"
+    gap = "try_divide(sum_with, n_with) - try_divide(sum_without, n_without)"
     return (
         totals(star, ["work_mode", "industry", "company_size"], parts, known)
-        .withColumn("gap", F.expr(gap.format("")))
-        .withColumn("usable_n", F.expr("IF(gap IS NULL, 0, n_with + n_without)"))
+        .withColumn("gap", F.expr(gap))
+        .withColumn("n", F.expr("IF(gap IS NULL, 0, n_with + n_without)"))
         .groupBy("work_mode")
-        .agg(
-            F.count("gap").alias("strata"),
-            F.sum("usable_n").alias("n"),
-            F.expr(gap.format("SUM")).alias("raw_gap"),
-            F.expr("try_divide(SUM(gap * usable_n), SUM(usable_n)) AS adjusted_gap"),
-        )
+        .agg(F.expr("COUNT(gap) AS strata"), F.expr("SUM(gap * n) AS gaps"), *sums(["n", *parts]))
         .where("strata > 0")
+        .selectExpr("work_mode", "strata", "n", f"{gap} AS raw_gap", "gaps / n AS adjusted_gap")
     )
 
 
 def compare_support(remote: DataFrame, tech: DataFrame) -> DataFrame:
     """Both surveys' support coverage side by side, per work mode, company size and gender."""
     by = ["work_mode", "company_size", "gender"]
-    sides = {"remote": remote, "tech": tech}
-    remote, tech = (
-        conform(responses, *by, "has_support", keep=()).withColumn("side", F.lit(side))
-        for side, responses in sides.items()
-    )
+
+    def counted(responses: DataFrame, side: str) -> DataFrame:
+        flags = conform(responses, *by, "has_support")
+        return flags.selectExpr(*by, f"1 AS n_{side}", f"INT(has_support) AS supported_{side}")
+
     return (
-        remote.unionByName(tech)
+        union_all([counted(remote, "remote"), counted(tech, "tech")])
         .groupBy(*by)
-        .agg(
-            *(F.expr(f"COUNT_IF(side = '{side}') AS n_{side}") for side in sides),
-            *(F.expr(f"COUNT_IF(side = '{side}' AND has_support) AS hits_{side}") for side in sides),
-        )
+        .agg(*sums(["n_remote", "n_tech", "supported_remote", "supported_tech"]))
+        .fillna(0)
         .selectExpr(
             *by,
-            *(f"n_{side}" for side in sides),
-            *(f"{percentage(f'hits_{side}', f'n_{side}')} AS support_pct_{side}" for side in sides),
+            "n_remote",
+            "n_tech",
+            f"{percentage('supported_remote', 'n_remote')} AS support_pct_remote",
+            f"{percentage('supported_tech', 'n_tech')} AS support_pct_tech",
         )
         .withColumn("support_gap", F.expr("round(support_pct_remote - support_pct_tech, 1)"))
     )
@@ -109,7 +106,8 @@ def compare_key_modes(responses: DataFrame, year: int = DEFAULT_YEAR) -> DataFra
 
     def best_attributes(dimension: Dimension) -> Lookup:
         ids, probes = winners[dimension]
-        members = dimensions[dimension.name].withColumnsRenamed({a: f"best_{a}" for a in dimension.attributes})
+        names = {name: f"best_{name}" for name in dimension.attributes}
+        members = dimensions[dimension.name].withColumnsRenamed(names)
         described = look_up(ids, Lookup(members, [dimension.key]), spread_by=probes)
         return Lookup(materialize(described, "winners"), probes)
 

@@ -31,11 +31,13 @@ def dimension_sizes(responses: DataFrame) -> DataFrame:
 
 def hours_quantiles(responses: DataFrame, min_n: int = MIN_INDUSTRY_SAMPLE) -> DataFrame:
     """Approximate quantiles of the plausible weekly hours in each industry with enough of them."""
-    quantiles = F.percentile_approx("hours", list(HOURS_QUANTILES.values()), QUANTILE_ACCURACY)
+    shares = list(HOURS_QUANTILES.values())
+    quantiles = F.percentile_approx("hours", shares, QUANTILE_ACCURACY)
+    columns = [f"quantiles[{place}] AS {name}" for place, name in enumerate(HOURS_QUANTILES)]
     return (
-        responses.select(*Answers(responses).attributes("industry"), HOURS.plausible_value().alias("hours"))
-        .groupBy("industry")
+        responses.withColumn("hours", HOURS.plausible_value())
+        .groupBy(*Answers(responses).attributes("industry"))
         .agg(F.count("hours").alias("n"), quantiles.alias("quantiles"))
         .where(f"n >= {max(min_n, 1)}")
-        .selectExpr("industry", "n", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(HOURS_QUANTILES)))
+        .selectExpr("industry", "n", *columns)
     )

@@ -58,7 +58,9 @@ def hours_threshold(star: Star, min_n: int = MIN_TREND_SAMPLE) -> DataFrame:
     Every whole number with two observed values on either side is tried. The facts are first
     reduced to at most ``MAX_HOURS`` cells per work mode, which bounds all later groups.
     """
-    cells = totals(star, ["work_mode", "weekly_hours"], {"n": "1", "cents": WELLBEING_CENTS}, PLAUSIBLE_FACTS)
+    parts = {"n": "1", "cents": WELLBEING_CENTS}
+    cells = totals(star, ["work_mode", "weekly_hours"], parts, PLAUSIBLE_FACTS)
+    # x stands for the hours, z for the hours beyond the bend, and y for wellbeing.
     excess = "greatest(weekly_hours - bend, 0)"
     moments = {
         **_sums_of_products(x="weekly_hours", z=excess),
@@ -82,7 +84,8 @@ def hours_threshold(star: Star, min_n: int = MIN_TREND_SAMPLE) -> DataFrame:
         )
         .withColumn("slope", F.expr("(zz * xy - xz * zy) / (xx * zz - xz * xz)"))
         .withColumn("slope_change", F.expr("(xx * zy - xz * xy) / (xx * zz - xz * xz)"))
-        .withColumn("explained", F.expr("xy * xy / xx + pow(slope_change, 2) * (zz - xz * xz / xx)"))
+        .withColumn("gain_from_bend", F.expr("pow(slope_change, 2) * (zz - xz * xz / xx)"))
+        .withColumn("explained", F.expr("xy * xy / xx + gain_from_bend"))
     )
     per_mode = Window.partitionBy("work_mode")
     as_good_as_best = F.col("explained") >= F.max("explained").over(per_mode) * (1 - _TIE_TOLERANCE)
@@ -116,24 +119,28 @@ def wellbeing_regression(star: Star) -> DataFrame:
         .collect()
     )
     n = sum(cell["n"] for cell in cells)
-    estimates = _least_squares(np.array(sorted(cells), dtype=float)) if n > len(WELLBEING_TERMS) else None
-    rows = (
-        (term, *(estimates[place] if estimates else (None, None)), n)
-        for place, term in enumerate(WELLBEING_TERMS)
+    table = np.array(sorted(cells), dtype=float).reshape(-1, len(WELLBEING_TERMS) + len(parts))
+    design, cell_sums = np.hsplit(table, [len(WELLBEING_TERMS)])
+    estimates = _least_squares(design, *cell_sums.T)
+    return small_table(
+        star[FACT.name].sparkSession,
+        ((term, *estimate, n) for term, estimate in zip(WELLBEING_TERMS, estimates, strict=True)),
+        "term string, coefficient double, std_error double, n bigint",
     )
-    spark = star[FACT.name].sparkSession
-    return small_table(spark, rows, "term string, coefficient double, std_error double, n bigint")
 
 
-def _least_squares(cells: np.ndarray) -> list[tuple[float, float]] | None:
-    design, (count, cents, squares) = cells[:, :-3], cells[:, -3:].T
-    if np.linalg.matrix_rank(design) < design.shape[1]:
-        return None
+def _least_squares(
+    design: np.ndarray, count: np.ndarray, cents: np.ndarray, squares: np.ndarray
+) -> list[tuple[float | None, float | None]]:
+    """Each term's coefficient and standard error, from one row of sums per row of the design."""
+    terms = design.shape[1]
+    if count.sum() <= terms or np.linalg.matrix_rank(design) < terms:
+        return [(None, None)] * terms
     inverse = np.linalg.inv(design.T @ (design * count[:, None]))
     coefficients = inverse @ (design.T @ cents)
     means = cents / count
     residual = np.sum(squares - cents * means) + count @ (means - design @ coefficients) ** 2
-    variance = max(residual, 0.0) / (count.sum() - design.shape[1])
+    variance = max(residual, 0.0) / (count.sum() - terms)
     errors = np.sqrt(variance * np.diag(inverse))
     return list(zip((coefficients / 100).tolist(), (errors / 100).tolist(), strict=True))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,19 @@ RESTARTS = 20
 
 _BETTER_OFF = np.array([-1, 1, 1])
 
+_SEGMENTS_DDL = (
+    "stress int, balance int, productivity int, segment int, "
+    "centre_stress double, centre_balance double, centre_productivity double"
+)
+
+
+class _Clustering(NamedTuple):
+    """Each point's cluster, the clusters' centres, and the weighted sum of squared distances."""
+
+    clusters: np.ndarray
+    centres: np.ndarray
+    spread: float
+
 
 def segment_respondents(responses: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
     """Each response's scores, its k-means ``segment`` and that segment's centre.
@@ -25,46 +40,36 @@ def segment_respondents(responses: DataFrame, segments: int = 4, seed: int = 0)
     """
     scores = list(INDEX_SCORES)
     scored = materialize(score_responses(responses, ROW_IDX).select(ROW_IDX, *scores), "scores")
-    counted = np.array(sorted(scored.groupBy(*scores).count().collect()), dtype=np.int64).reshape(-1, 4)
-    points, weights = counted[:, :-1], counted[:, -1]
+    counts = sorted(scored.groupBy(*scores).count().collect())
 
     assigned = []
-    if len(points):
-        members, centres = _best_clustering(points, weights, min(segments, len(points)), seed)
-        numbers = np.argsort(np.argsort(centres @ _BETTER_OFF, kind="stable")) + 1
-        assigned = [(*point, numbers[m], *centres[m]) for point, m in zip(points, members, strict=True)]
-    columns = [*(f"{s} int" for s in scores), "segment int", *(f"centre_{s} double" for s in scores)]
-    table = small_table(responses.sparkSession, assigned, ", ".join(columns))
+    if counts:
+        points, weights = np.array(counts)[:, :-1], np.array(counts)[:, -1]
+        best = _best_clustering(points, weights, min(segments, len(points)), seed)
+        worst_first = list(np.argsort(best.centres @ _BETTER_OFF, kind="stable"))
+        for point, cluster in zip(points, best.clusters, strict=True):
+            assigned.append((*point, worst_first.index(cluster) + 1, *best.centres[cluster]))
+    table = small_table(responses.sparkSession, assigned, _SEGMENTS_DDL)
     return scored.join(F.broadcast(table), scores).select(ROW_IDX, *table.columns)
 
 
-def _best_clustering(
-    points: np.ndarray, weights: np.ndarray, count: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's cluster and the centres, from the tightest of several seeded runs."""
+def _best_clustering(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> _Clustering:
     random = np.random.default_rng(seed)
-    starts = (random.choice(points, count, replace=False) for _ in range(RESTARTS))
-    runs = (_settle(points, weights, centres) for centres in starts)
-    return min(runs, key=lambda run: weights @ ((points - run[1][run[0]]) ** 2).sum(axis=1))
+    starts = (random.choice(points, count, replace=False).astype(float) for _ in range(RESTARTS))
+    return min((_settle(points, weights, start) for start in starts), key=lambda run: run.spread)
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> _Clustering:
     """Lloyd's iteration until no point moves. An emptied cluster restarts at the farthest point."""
-    centres = centres.astype(float)
-    clusters = range(len(centres))
-    members = None
+    clusters = None
     while True:
         distances = ((points[:, None] - centres) ** 2).sum(axis=2)
         nearest = distances.argmin(axis=1)
-        if emptied := set(clusters).difference(nearest):
-            centres[min(emptied)] = points[distances.min(axis=1).argmax()]
-        elif np.array_equal(nearest, members):
-            return members, _centres_of(points, weights, members)
+        if np.array_equal(nearest, clusters):
+            return _Clustering(clusters, centres, weights @ distances.min(axis=1))
+        members = (nearest == np.arange(len(centres))[:, None]) * weights
+        sizes = members.sum(axis=1)
+        if sizes.all():
+            clusters, centres = nearest, members @ points / sizes[:, None]
         else:
-            members = nearest
-            centres = _centres_of(points, weights, members)
-
-
-def _centres_of(points: np.ndarray, weights: np.ndarray, members: np.ndarray) -> np.ndarray:
-    groups = (members == cluster for cluster in range(members.max() + 1))
-    return np.array([np.average(points[group], axis=0, weights=weights[group]) for group in groups])
+            clusters, centres[sizes.argmin()] = None, points[distances.min(axis=1).argmax()]

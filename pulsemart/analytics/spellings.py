@@ -17,7 +17,9 @@ MIN_TYPO_LENGTH = 6
 _DIGEST_LENGTH = 64
 
 
-def spelling_groups(responses: DataFrame, question: str, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
+def spelling_groups(
+    responses: DataFrame, question: str, min_length: int = MIN_TYPO_LENGTH
+) -> DataFrame:
     """Each spelling with its count ``n``, its group's commonest spelling and the group's count.
 
     Spellings are linked if they are equal apart from case and outer white space, or one edit
@@ -35,30 +37,30 @@ def spelling_groups(responses: DataFrame, question: str, min_length: int = MIN_T
     form_groups = forms.join(components, "node", "left").selectExpr(
         "form", "COALESCE(component, node) AS component"
     )
-    grouped = look_up(spellings, Lookup(materialize(form_groups, "forms"), ["form"]), spread_by=[ROW_IDX])
+    by_form = Lookup(materialize(form_groups, "forms"), ["form"])
+    grouped = look_up(spellings, by_form, spread_by=[ROW_IDX])
     groups = grouped.groupBy("component").agg(
         F.expr(f"min_by(`{question}`, struct(-n, `{question}`)) AS canonical"),
         F.sum("n").alias("group_n"),
     )
     by_component = Lookup(materialize(groups, "groups"), ["component"])
-    return look_up(grouped, by_component, spread_by=[ROW_IDX]).select(question, "n", "canonical", "group_n")
+    named = look_up(grouped, by_component, spread_by=[ROW_IDX])
+    return named.select(question, "n", "canonical", "group_n")
 
 
 def one_edit_links(forms: DataFrame) -> DataFrame:
-    """Enough links ``a``, ``b`` between the ``node`` of distinct forms to connect all one edit apart.
+    """Links ``a``, ``b`` between nodes, enough to connect all forms that are one edit apart.
 
     A form is written once for each place where a gap can replace a character or be inserted.
     Forms are one edit apart exactly when they share such a gapped form, so each is linked to the
     smallest node that shares it, and no pairs are compared. At most one form per Unicode
     character can fill a gap, which bounds the groups.
     """
-    gapped = (
-        "stack(2, form, IF(gap < length(form), left(form, gap) || substr(form, gap + 2), NULL)) AS rest"
-    )
+    one_removed = "IF(gap < length(form), left(form, gap) || substr(form, gap + 2), NULL)"
     shortened = f"IF(length(rest) < {_DIGEST_LENGTH}, rest, sha2(rest, 256)) AS rest"
     return (
         forms.selectExpr("*", "explode(sequence(0, length(form))) AS gap")
-        .selectExpr("node", "gap", gapped)
+        .selectExpr("node", "gap", f"stack(2, form, {one_removed}) AS rest")
         .where("rest IS NOT NULL")
         .selectExpr("node AS a", "gap", shortened)
         .select("a", F.min("a").over(Window.partitionBy("gap", "rest")).alias("b"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemart.functions.measures import percentage
-from pulsemart.operators.conform import Answers
+from pulsemart.operators.conform import conform
 from pulsemart.runtime.frames import small_table
 from pulsemart.runtime.scratch import materialize
 
@@ -42,15 +42,11 @@ def themes_by_work_mode(responses: DataFrame, theme_count: int | None = None) ->
         theme_count: how many themes to look for; by default as many as stand out.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("comments"), F.lit(_WORD), 0))
-    with_words = responses.where(F.rlike("comments", F.lit(_WORD)))
-    comments = materialize(
-        with_words.select(*Answers(responses).attributes("work_mode"), words.alias("words")), "comments"
-    )
+    commented = responses.where(F.rlike("comments", F.lit(_WORD))).withColumn("words", words)
+    comments = materialize(conform(commented, "work_mode", keep=("words",)), "comments")
     themes = find_themes(comments, theme_count)
-    counts = materialize(
-        comments.groupBy(_dominant(themes).alias("theme"), "work_mode").agg(F.expr("COUNT(*) AS comments")),
-        "themes",
-    )
+    themed = comments.groupBy(_dominant(themes).alias("theme"), "work_mode")
+    counts = materialize(themed.agg(F.expr("COUNT(*) AS comments")), "themes")
 
     sizes = dict(counts.groupBy("theme").sum("comments").collect())
     keywords = [None, *(", ".join(theme[:KEYWORDS_SHOWN]) for theme in themes)]
@@ -79,30 +75,40 @@ def find_themes(comments: DataFrame, theme_count: int | None = None) -> list[lis
     vocabulary = _commonest_words(comments)
     if len(vocabulary) < 2:
         return []
-    presence = CountVectorizerModel.from_vocabulary(vocabulary, "words", "presence").transform(comments)
-    (correlations,) = Correlation.corr(presence, "presence").first()
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "presence")
+    (correlations,) = Correlation.corr(vectorizer.transform(comments), "presence").first()
+    loadings = _loadings(correlations.toArray(), theme_count)
+
+    needed = np.maximum(loadings.max(axis=1), MIN_LOADING)
+    themes = []
+    for theme in loadings.T:
+        strongest_first = np.argsort(-theme, kind="stable")
+        themes.append([vocabulary[word] for word in strongest_first if theme[word] >= needed[word]])
+    return [words for words in themes if len(words) > 1]
+
 
+def _loadings(correlations: np.ndarray, theme_count: int | None) -> np.ndarray:
+    """How strongly each word (row) goes with each theme (column), the strongest theme first."""
     # Negative correlations would fold two themes that exclude each other into one component.
-    strengths, directions = np.linalg.eigh(np.fmax(correlations.toArray(), 0))
+    strengths, directions = np.linalg.eigh(np.fmax(correlations, 0))
     strengths, directions = np.maximum(strengths[::-1], 0), directions[:, ::-1]
     count = theme_count or _steepest_drop(strengths)
     loadings = _varimax(directions[:, :count] * np.sqrt(strengths[:count]))
     loadings *= np.sign((loadings**3).sum(axis=0))
-    loadings = loadings[:, np.argsort(-(loadings**2).sum(axis=0))].round(9)
-
-    needed = np.maximum(loadings.max(axis=1), MIN_LOADING)
-    themes = (
-        [vocabulary[word] for word in np.argsort(-column, kind="stable") if column[word] >= needed[word]]
-        for column in loadings.T
-    )
-    return [theme for theme in themes if len(theme) > 1]
+    return loadings[:, np.argsort(-(loadings**2).sum(axis=0))].round(9)
 
 
 def _commonest_words(comments: DataFrame) -> list[str]:
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    counts = comments.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counts.where((F.col("count") >= MIN_COMMENTS_PER_WORD) & ~F.array_contains(stop_words, F.col("word")))
-    return [word for word, _ in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+    stop_words = _word_array(StopWordsRemover.loadDefaultStopWords("english"))
+    commonest = (
+        comments.select(F.explode("words").alias("word"))
+        .groupBy("word")
+        .count()
+        .where(F.col("count") >= MIN_COMMENTS_PER_WORD)
+        .where(~F.array_contains(stop_words, F.col("word")))
+        .orderBy(F.desc("count"), "word")
+    )
+    return [word for word, _ in commonest.take(VOCABULARY_SIZE)]
 
 
 def _steepest_drop(strengths: np.ndarray) -> int:
@@ -115,12 +121,17 @@ def _varimax(loadings: np.ndarray, steps: int = 200) -> np.ndarray:
     """Rotate components so that each word loads on as few of them as possible."""
     rotated = loadings
     for _ in range(steps):
-        left, _, right = np.linalg.svd(loadings.T @ (rotated**3 - rotated * (rotated**2).mean(axis=0)))
+        gradient = rotated**3 - rotated * (rotated**2).mean(axis=0)
+        left, _, right = np.linalg.svd(loadings.T @ gradient)
         rotated = loadings @ left @ right
     return rotated
 
 
 def _dominant(themes: list[list[str]]) -> Column:
-    hits = (F.size(F.array_intersect("words", F.split(F.lit(" ".join(words)), " "))) for words in themes)
+    hits = (F.size(F.array_intersect("words", _word_array(words))) for words in themes)
     votes = F.array(F.lit(0), *hits)
     return (F.array_position(votes, F.array_max(votes)) - 1).cast("int")
+
+
+def _word_array(words: list[str]) -> Column:
+    return F.split(F.lit(" ".join(words)), " ")

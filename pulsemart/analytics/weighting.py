@@ -62,8 +62,9 @@ def rake(responses: DataFrame, baseline: Star, sweeps: int = 50) -> DataFrame:
         for row, gender in enumerate(RAKED_CATEGORIES["gender"], start=1)
         for column, band in enumerate(RAKED_CATEGORIES["age_band"], start=1)
     )
-    table = small_table(responses.sparkSession, cells, "gender string, age_band string, weight double")
-    return respondents.join(F.broadcast(table), attributes, "left").select(ROW_IDX, *attributes, "weight")
+    ddl = "gender string, age_band string, weight double"
+    table = F.broadcast(small_table(responses.sparkSession, cells, ddl))
+    return respondents.join(table, attributes, "left").select(ROW_IDX, *table.columns)
 
 
 def _cross_table(counted: DataFrame) -> np.ndarray:

@@ -14,6 +14,7 @@ def co_moment(n: str, sum_xy: str, sum_x: str, sum_y: str) -> str:
     The two large terms are subtracted exactly, so a constant gives 0 and not rounding noise.
     Doubles take over only beyond 38 digits.
     """
-    products = f"try_multiply({exact(n)}, {exact(sum_xy)}), try_multiply({exact(sum_x)}, {exact(sum_y)})"
+    joint = f"try_multiply({exact(n)}, {exact(sum_xy)})"
+    separate = f"try_multiply({exact(sum_x)}, {exact(sum_y)})"
     approximate = f"DOUBLE({n}) * {sum_xy} - DOUBLE({sum_x}) * {sum_y}"
-    return f"try_divide(COALESCE(DOUBLE(try_subtract({products})), {approximate}), {n})"
+    return f"try_divide(COALESCE(DOUBLE(try_subtract({joint}, {separate})), {approximate}), {n})"

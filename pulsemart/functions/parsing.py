@@ -25,14 +25,15 @@ DATE_FORMS = {
 
 def to_number(text: Column) -> Column:
     """A finite double if the text is a plain decimal number, outer white space aside; else null."""
+    unpadded = F.regexp_extract(text, _NUMBER, 1)
     # The cast copes with ASCII padding by itself, so digits rarely have to be cut out first.
-    value = F.coalesce(text.try_cast("double"), F.regexp_extract(text, _NUMBER, 1).try_cast("double"))
+    value = F.coalesce(text.try_cast("double"), unpadded.try_cast("double"))
     # Modulo infinity keeps finite values and turns an overflow into NaN, without a second parse.
     return F.nanvl(F.when(matches(text, _NUMBER), value) % math.inf, F.lit(None))
 
 
 def to_whole_number(text: Column) -> Column:
-    """The number rounded to an int, halves away from zero; null if there is none or it overflows."""
+    """The number rounded to an int, halves away from zero; null if there is none that fits."""
     return F.round(to_number(text)).try_cast("int")
 
 

@@ -54,7 +54,10 @@ def extraction_summary(parsed: ParsedFiles) -> DataFrame:
     datasets = [survey.dataset for survey in SURVEYS]
 
     def summary(dataset: str) -> str:
-        counts = (f"COUNT_IF(dataset = '{dataset}' AND {c}) AS {name}" for name, c in conditions.items())
+        counts = (
+            f"COUNT_IF(dataset = '{dataset}' AND {condition}) AS {name}"
+            for name, condition in conditions.items()
+        )
         total = f"COUNT_IF({conditions['records']}) AS total_records"
         return f"struct('{dataset}' AS dataset, {', '.join(counts)}, {total})"
 

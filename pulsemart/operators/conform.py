@@ -8,6 +8,8 @@ read from files it is settled row by row from their ``asked`` column.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,7 +121,7 @@ def answer_columns(responses: DataFrame) -> list[str]:
     return [name for name in responses.columns if name != ROW_IDX]
 
 
-def conform(responses: DataFrame, *attributes: str, keep: tuple[str, ...] = (ROW_IDX,)) -> DataFrame:
+def conform(responses: DataFrame, *attributes: str, keep: Sequence[str] = (ROW_IDX,)) -> DataFrame:
     """The ``keep`` columns of each response and the named attributes of ``Answers``."""
     return responses.select(*keep, *Answers(responses).attributes(*attributes))
 
@@ -132,7 +134,8 @@ def score_responses(responses: DataFrame, *keep: Column | str) -> DataFrame:
         answer = answers[question]
         if stand_in:
             unasked = answers.if_asked(question, F.lit(False), F.lit(True))
-            answer = F.when(scores.is_skipped(answer) | unasked, answers[stand_in]).otherwise(answer)
+            passed_over = scores.is_skipped(answer) | unasked
+            answer = F.when(passed_over, answers[stand_in]).otherwise(answer)
         chosen.append(answer.alias(name))
     scored = {name: scale.score(F.col(name)) for name, (scale, _, _) in SCORE_QUESTIONS.items()}
     # Sharing a projection with the index makes each score a method of its own in the generated

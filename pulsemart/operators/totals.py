@@ -15,7 +15,10 @@ from pulsemart.schema import DIM_WORK, DIMENSIONS, FACT, Dimension, Star
 
 DERIVED_ATTRIBUTES: dict[str, tuple[Dimension, Callable[[], Column]]] = {
     "hours_band": (DIM_WORK, lambda: hours_band(F.col("weekly_hours"))),
-    "known_hours_band": (DIM_WORK, lambda: hours_band(F.col("weekly_hours"), KNOWN_HOURS_BANDS, None)),
+    "known_hours_band": (
+        DIM_WORK,
+        lambda: hours_band(F.col("weekly_hours"), KNOWN_HOURS_BANDS, missing=None),
+    ),
 }
 """Attributes that are computed from a dimension's row, once per row and before any join."""
 
@@ -58,7 +61,8 @@ def label_facts(star: Star, attributes: Sequence[str], parts: Mapping[str, str])
     grain = [d.key for d in labels] + [name for name in attributes if dimension_of(name) is None]
     facts = star[FACT.name].selectExpr(*grain, *aliased(parts))
     for dimension in small:
-        facts = facts.join(F.broadcast(labels[dimension]), dimension.key, "left").drop(dimension.key)
+        table = F.broadcast(labels[dimension])
+        facts = facts.join(table, dimension.key, "left").drop(dimension.key)
     for dimension in large:
         summed = facts.groupBy(*(c for c in facts.columns if c not in parts)).agg(*sums(parts))
         facts = summed.join(labels[dimension], dimension.key, "left").drop(dimension.key)

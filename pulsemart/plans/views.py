@@ -42,8 +42,8 @@ def publish_views(
 def read_views(spark: SparkSession, database: str | None = None) -> DataFrame:
     """The rows of all three views under ``view_name``; a column that a view lacks is null."""
     prefix = f"{database}." if database else ""
-    views = (spark.sql(f"SELECT '{name}' AS view_name, * FROM {prefix}{name}") for name in KPI_VIEWS)
-    return union_all(views).select("view_name", "work_mode", "gender", *MEASURES)
+    queries = (f"SELECT '{name}' AS view_name, * FROM {prefix}{name}" for name in KPI_VIEWS)
+    return union_all(map(spark.sql, queries)).select("view_name", "work_mode", "gender", *MEASURES)
 
 
 def _select(report: Report, relation: Callable[[str], str]) -> str:

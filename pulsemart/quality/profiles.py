@@ -66,20 +66,20 @@ def range_violations(responses: DataFrame, ranges: Sequence[Range] = (AGE, HOURS
 def defaulted_answers(responses: DataFrame) -> DataFrame:
     """The answers behind the wellbeing index that silently score 3, with their frequency.
 
-    Answers are counted first, so the scales see each distinct answer once.
+    The test sits inside the aggregate, where the optimizer cannot move it ahead of the counting, so
+    the scales see each distinct answer once.
     """
     answer = F.col("answer")
-    questions = []
-    cases = []
+    defaulted = {}
     for scale, question, stand_in in (SCORE_QUESTIONS[name] for name in INDEX_SCORES):
-        unread = F.isnull(scale.recognize(answer))
-        questions.append(question)
-        cases.append((F.col("column_name") == question, unread | is_skipped(answer) if stand_in else unread))
+        unrecognized = F.isnull(scale.recognize(answer))
+        defaulted[question] = unrecognized | is_skipped(answer) if stand_in else unrecognized
+    is_defaulted = first_match((F.col("column_name") == q, test) for q, test in defaulted.items())
     total = responses.agg(F.count(F.lit(1))).scalar()
     return (
-        responses.unpivot([], questions, "column_name", "answer")
+        responses.unpivot([], list(defaulted), "column_name", "answer")
         .groupBy("column_name", "answer")
-        .agg(F.when(first_match(cases), F.count(F.lit(1))).alias("n"))
+        .agg(F.when(is_defaulted, F.count(F.lit(1))).alias("n"))
         .where("n IS NOT NULL")
         .withColumn("pct", F.col("n") * 100.0 / total)
     )

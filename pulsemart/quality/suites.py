@@ -37,7 +37,7 @@ def check_tables(datasets: Mapping[str, DataFrame], suites: Suites = SUITES) ->
 
 
 def check_each_file(parsed: ParsedFiles, suites: Suites = SUITES) -> DataFrame:
-    """One row per file and rule that its header allows. Duplicates are judged on all its columns."""
+    """One row per file and rule that its header allows. Duplicates go by all its columns."""
     return _check_files(parsed.rows, suites, array_fingerprint(F.col("cells")), FILE_COLUMNS)
 
 
@@ -62,7 +62,8 @@ def missing_names() -> Column:
     """The expected header names that a row's file lacks, as an array."""
     cases = []
     for survey in SURVEYS:
-        names = (f"IF({was_asked(name.lower())}, NULL, '{name}')" for name in survey.expected_header)
+        expected = survey.expected_header
+        names = (f"IF({was_asked(name.lower())}, NULL, '{name}')" for name in expected)
         cases.append(f"WHEN '{survey.dataset}' THEN array({', '.join(names)})")
     return F.expr(f"array_compact(CASE dataset {' '.join(cases)} END)")
 
@@ -90,7 +91,8 @@ def _verdicts(rows: DataFrame, suites: Suites, by: Sequence[str]) -> DataFrame:
         # Comparing with true-or-null masks the verdict without burying it in a branch, where Spark
         # would no longer share the parsing that it repeats.
         verdicts[rule.name].append(rule.holds() == applies)
-    return rows.select(*by, "identity", *(F.coalesce(*v).alias(name) for name, v in verdicts.items()))
+    by_rule = (F.coalesce(*variants).alias(name) for name, variants in verdicts.items())
+    return rows.select(*by, "identity", *by_rule)
 
 
 def _judge(verdicts: DataFrame, suites: Suites, by: Sequence[str]) -> DataFrame:
@@ -105,7 +107,11 @@ def _judge(verdicts: DataFrame, suites: Suites, by: Sequence[str]) -> DataFrame:
         verdicts.groupBy(*by, "identity")
         .agg(F.count("identity").alias("copies"), *combined)
         .groupBy(*by)
-        .agg(F.expr("MAX(copies) > 0 AS has_rows"), F.expr("MAX(copies) < 2 AS no_duplicates"), *combined)
+        .agg(
+            F.expr("MAX(copies) > 0 AS has_rows"),
+            F.expr("MAX(copies) < 2 AS no_duplicates"),
+            *combined,
+        )
         .unpivot(list(by), None, "rule", "passed")
         .where("passed IS NOT NULL")
         .select(

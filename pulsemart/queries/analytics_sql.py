@@ -18,7 +18,8 @@ GENDER_GAP_TEST = f"""
         sqrt(var_samp(women) / n_female + var_samp(men) / n_male) AS std_error,
         stress_gap / nullif(std_error, 0) AS t_value
     FROM (
-        SELECT *, IF(gender = 'Female', stress, NULL) AS women, IF(gender = 'Male', stress, NULL) AS men
+        SELECT *, IF(gender = 'Female', stress, NULL) AS women,
+            IF(gender = 'Male', stress, NULL) AS men
         FROM {WITH_WORK_AND_DEMOGRAPHICS})
     GROUP BY work_mode, industry HAVING n_female >= 30 AND n_male >= 30"""
 

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from pulsemart.functions import categories, keys, scores
 from pulsemart.functions.parsing import to_number, to_whole_number
-from pulsemart.operators.conform import Answers, conform, score_responses
+from pulsemart.operators.conform import conform, score_responses
 from pulsemart.sources.tables import per_survey, read_survey
 from pulsemart.surveys import REMOTE_WORK, ROW_IDX, TECH_SURVEY
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age, weekly hours and years of experience as numbers; null where the text is none."""
-    questions = {"age": "age", "hours": "hours_worked_per_week", "experience": "years_of_experience"}
+    questions = {
+        "age": "age",
+        "hours": "hours_worked_per_week",
+        "experience": "years_of_experience",
+    }
     numbers = (to_number(F.col(question)).alias(name) for name, question in questions.items())
     return read_survey(spark, data_dir, REMOTE_WORK).select(ROW_IDX, *numbers)
 

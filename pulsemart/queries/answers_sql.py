@@ -16,7 +16,8 @@ def stripped(text: str) -> str:
 def number(text: str) -> str:
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     value = f"TRY_CAST({stripped(text)} AS DOUBLE)"
-    return f"(CASE WHEN regexp_full_match({stripped(text)}, '{pattern}') AND isfinite({value}) THEN {value} END)"
+    well_formed = f"regexp_full_match({stripped(text)}, '{pattern}')"
+    return f"(CASE WHEN {well_formed} AND isfinite({value}) THEN {value} END)"
 
 
 def day(text: str) -> str:
@@ -86,7 +87,12 @@ def recognized_productivity(text: str) -> str:
 
 def recognized_balance(text: str) -> str:
     return _by_keyword(
-        text, "very poor|very bad|1", "poor|bad|2", "neutral|average|3", "good|well|4", "excellent|5"
+        text,
+        "very poor|very bad|1",
+        "poor|bad|2",
+        "neutral|average|3",
+        "good|well|4",
+        "excellent|5",
     )
 
 
@@ -194,7 +200,8 @@ COERCE_NUMERIC = f"""
         {number("years_of_experience")} AS experience
     FROM remote_survey r"""
 
-COERCE_DATE = f"SELECT row_idx, submitted_at, {day('submitted_at')} AS record_date FROM remote_survey"
+COERCE_DATE = f"""
+    SELECT row_idx, submitted_at, {day("submitted_at")} AS record_date FROM remote_survey"""
 
 NORMALIZE_GENDER = _recoded("gender", gender("r.gender"), "gender")
 

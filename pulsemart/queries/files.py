@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.jobs.etl import run_etl
 from pulsemart.jobs.extract import extract, extraction_summary
-from pulsemart.operators.conform import Answers, conform, score_responses
+from pulsemart.operators.conform import SCORE_QUESTIONS, Answers, conform, score_responses
 from pulsemart.operators.ordinals import with_row_idx
 from pulsemart.plans.star import PROFILE_ATTRIBUTES
 from pulsemart.runtime.scratch import scratch_folder
@@ -58,10 +58,9 @@ def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of every record, from a stand-in where a question is absent or skipped."""
     records = _records(spark, data_dir)
-    extras = Answers(records).attributes("has_support", "record_date")
-    return score_responses(records, *_RECORD_KEY, *extras).select(
-        *_RECORD_KEY, "stress", "balance", "productivity", "satisfaction", "has_support", "record_date"
-    )
+    others = ("has_support", "record_date")
+    scored = score_responses(records, *_RECORD_KEY, *Answers(records).attributes(*others))
+    return scored.select(*_RECORD_KEY, *SCORE_QUESTIONS, *others)
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ PARSED_FILES = f"""
     WITH file_lines AS (
         SELECT file_id, unnest(lines) AS text, generate_subscripts(lines, 1) AS line_no
         FROM (
-            SELECT file_id,
-                regexp_extract_all(regexp_replace(content, '^' || chr(65279), ''), '{_RECORD}') AS lines
+            SELECT file_id, regexp_replace(content, '^' || chr(65279), '') AS unmarked,
+                regexp_extract_all(unmarked, '{_RECORD}') AS lines
             FROM survey_files)
     ), split_lines AS MATERIALIZED (
         SELECT *, list_transform(
@@ -37,7 +37,8 @@ PARSED_FILES = f"""
             ) AS cells
         FROM split_lines JOIN files USING (file_id) WHERE line_no > 1
     ), records AS MATERIALIZED (
-        SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY file_id, record_no) - 1 AS row_idx
+        SELECT *,
+            row_number() OVER (PARTITION BY dataset ORDER BY file_id, record_no) - 1 AS row_idx
         FROM body WHERE kept
     ), lacking AS (
         SELECT file_id, dataset, column_name FROM files JOIN ({_EXPECTED}) USING (dataset)
@@ -76,7 +77,8 @@ CSV_SCAN_TECH = f"""{PARSED_FILES}
     SELECT file_id, record_no, {_cells(*TECH_SURVEY.expected_header)}
     FROM records WHERE dataset = 'tech_survey'"""
 
-SET_ASIDE_RECORDS = f"{PARSED_FILES} SELECT file_id, dataset, record_no, text FROM body WHERE NOT kept"
+SET_ASIDE_RECORDS = f"""{PARSED_FILES}
+    SELECT file_id, dataset, record_no, text FROM body WHERE NOT kept"""
 
 _AGE_OR_POSITION = f"IF({has('Age')}, COALESCE({cell('Age')}, 'nan'), row_idx::VARCHAR)"
 

@@ -61,7 +61,7 @@ def dq_defaulted_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the remote-work survey into accepted and quarantined responses and say which is which."""
+    """Split the remote-work survey into accepted and quarantined responses; each one's fate."""
     store = ParquetStore(spark, scratch_folder(spark, "quarantine"))
     screened = quarantine(read_survey(spark, data_dir, REMOTE_WORK), store)
     return screened.select(ROW_IDX, "status", "reason")

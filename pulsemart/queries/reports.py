@@ -70,7 +70,7 @@ def age_band_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analytical_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer and store all six questions from one pass over the fact; an overview of the answers."""
+    """Answer and store all six questions from one pass over the fact; their overview."""
     store = ParquetStore(spark, scratch_folder(spark, "answers"))
     return answer_questions(read_archive(spark, data_dir), store)
 

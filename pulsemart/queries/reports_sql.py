@@ -53,7 +53,8 @@ def work_mode_indicators(facts: str) -> str:
 def _scorecard(facts: str) -> str:
     return f"""
         SELECT *, IF(comparator = '<', value < target, value >= target) AS met FROM (
-            SELECT unnest(['avg_wellbeing', 'high_stress_pct', 'support_pct', 'productive_pct']) AS kpi,
+            SELECT unnest(['avg_wellbeing', 'high_stress_pct', 'support_pct', 'productive_pct'])
+                    AS kpi,
                 unnest([avg_wellbeing, high_stress_pct, support_pct, productive_pct]) AS value,
                 unnest(['>=', '<', '>=', '>=']) AS comparator,
                 unnest([7, 20, 80, 60]::DOUBLE[]) AS target

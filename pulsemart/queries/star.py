@@ -87,7 +87,8 @@ def best_match_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "role": "employment_status",
         "company_size": "company_size",
     }
-    winners = best_matches(probes, read_archive(spark, data_dir)[DIM_WORK.name], DIM_WORK.key, compare)
+    profiles = read_archive(spark, data_dir)[DIM_WORK.name]
+    winners = best_matches(probes, profiles, DIM_WORK.key, compare)
     return look_up(probes, winners, spread_by=[ROW_IDX]).select(ROW_IDX, DIM_WORK.key, "score")
 
 

@@ -36,7 +36,8 @@ def _star(conformed: str) -> str:
 def _best(dimension: str, key: str, **compare: str) -> str:
     """The winning ``{'minus': -score, 'id': key}`` for the row aliased ``r``."""
     score = " + ".join(
-        f"COALESCE(lower(d.{name}) = lower(r.{raw}), FALSE)::INTEGER" for name, raw in compare.items()
+        f"COALESCE(lower(d.{name}) = lower(r.{raw}), FALSE)::INTEGER"
+        for name, raw in compare.items()
     )
     return f"(SELECT min({{'minus': -({score}), 'id': d.{key}}}) FROM {dimension} d)"
 
@@ -44,10 +45,11 @@ def _best(dimension: str, key: str, **compare: str) -> str:
 REMOTE_STAR = _star(CONFORMED_REMOTE)
 TECH_STAR = _star(CONFORMED_TECH)
 
+_BEST_WORK = _best("dim_work", "work_id", work_mode="work_location", industry="industry")
+_BEST_DEMOGRAPHICS = _best("dim_demographics", "demo_id", gender="gender", region="region")
+
 BEST_MATCH_KEYS = f"""(
-    SELECT row_idx,
-        {_best("dim_work", "work_id", work_mode="work_location", industry="industry")}.id AS work_id,
-        {_best("dim_demographics", "demo_id", gender="gender", region="region")}.id AS demo_id
+    SELECT row_idx, {_BEST_WORK}.id AS work_id, {_BEST_DEMOGRAPHICS}.id AS demo_id
     FROM remote_survey r)"""
 
 DIM_TIME = f"""

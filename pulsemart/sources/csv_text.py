@@ -5,7 +5,7 @@ one, while deliveries each bring their own header. The format is the usual one:
 the start of a field enclose commas, line breaks and doubled quotes. Any other quote, like a
 backslash, is an ordinary character, so that one slip does not swallow the rest of a file.
 
-Repeated groups are possessive, so the patterns run in linear time and constant stack on text of any length.
+Repeated groups are possessive, so the patterns never backtrack or recurse, however long a value is.
 """
 
 from __future__ import annotations
@@ -48,7 +48,9 @@ _FIELD_AND_COMMA = rf'((?:"{_UP_TO_CLOSING_QUOTE})?+[^,]*),'
 
 
 def without_byte_order_mark(text: Column) -> Column:
-    return F.when(F.startswith(text, F.lit(_BYTE_ORDER_MARK)), F.substr(text, F.lit(2))).otherwise(text)
+    """The text without the mark that some programs put at the start of a file."""
+    is_marked = F.startswith(text, F.lit(_BYTE_ORDER_MARK))
+    return F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text)
 
 
 def records(text: Column) -> Column:

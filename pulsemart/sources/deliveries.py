@@ -64,8 +64,10 @@ class ParsedFiles:
         return ParsedFiles(materialize(self.rows.drop("cells"), "parsed"))
 
 
-def parse_deliveries(deliveries: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> ParsedFiles:
-    """Read rows that each hold a whole file in ``content``. Only large files' records are shuffled."""
+def parse_deliveries(
+    deliveries: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES
+) -> ParsedFiles:
+    """Read rows that each hold a whole file in ``content``. A large file's records are spread."""
     is_large = F.octet_length("content") > large_file_bytes
     large = deliveries.where(is_large)
     lines = split_lines(across_cores(deliveries, "file_id").where(~is_large))
@@ -119,6 +121,10 @@ def split_lines(files: DataFrame, keep: Sequence[str] = FILE_COLUMNS) -> DataFra
 def parse_lines(lines: DataFrame) -> ParsedFiles:
     """Split the records of ``split_lines`` into fields and pick each answer by its position."""
     values = f"transform(_fields, field -> IF(field IN {csv_text.NULL_SPELLINGS}, NULL, field))"
+    answers = (
+        f"get(_values, get(positions, {place})) AS `{question}`"
+        for place, question in enumerate(HEADER_NAMES)
+    )
     return ParsedFiles(
         lines.withColumn("_fields", F.when(F.col("kind") == RECORD, csv_text.fields(F.col("text"))))
         .withColumn("_values", F.expr(values))
@@ -128,7 +134,7 @@ def parse_lines(lines: DataFrame) -> ParsedFiles:
             "record_no",
             "column_count",
             ASKED,
-            *(f"get(_values, get(positions, {i})) AS `{name}`" for i, name in enumerate(HEADER_NAMES)),
+            *answers,
             "concat(_values, array_repeat(STRING(NULL), column_count - size(_values))) AS cells",
             f"IF(kind = '{SET_ASIDE}', text, NULL) AS text",
         )

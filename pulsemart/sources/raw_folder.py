@@ -149,7 +149,7 @@ def _carry_overs(chunks: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*_FILE).orderBy("chunk")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     from_here_on = Window.partitionBy(*_FILE).orderBy(F.desc("chunk"))
-    # A chunk that ends the same way from either side settles the state; any other flips or keeps it.
+    # A chunk that ends the same way from either side settles the state; others flip or keep it.
     settled_at = F.max(F.expr("IF(opens = stays_open, opens_before, 0)")).over(earlier)
     left_open = (F.col("opens_before") - F.coalesce(settled_at, F.lit(0))) % 2 == 1
     starts_a_record = F.expr("IF(NOT continues OR rest_of_record >= 0, chunk, NULL)")
@@ -173,9 +173,10 @@ def _lines_of_pieces(pieces: DataFrame, file_ids: Lookup) -> DataFrame:
         .agg(F.expr("MIN(struct(header = '' AS blank, chunk, header)) AS first"))
         .selectExpr(*_FILE, "first.chunk AS header_chunk", "first.header")
     )
-    headed = look_up(
-        pieces, file_ids, Lookup(materialize(headers, "headers"), _FILE), spread_by=["chunk"]
-    ).withColumn("content", F.expr("IF(chunk > header_chunk, header || '\r\n' || content, content)"))
+    by_file = Lookup(materialize(headers, "headers"), _FILE)
+    headed = look_up(pieces, file_ids, by_file, spread_by=["chunk"]).withColumn(
+        "content", F.expr("IF(chunk > header_chunk, header || '\r\n' || content, content)")
+    )
 
     in_order = Window.partitionBy("file_id").orderBy("chunk")
     offsets = (

@@ -47,7 +47,9 @@ class TableStore(ABC):
 
     def pending(self) -> set[str]:
         """The tables of unfinished loads."""
-        return {name for (name,) in self.read(_PENDING).collect()} if self.exists(_PENDING) else set()
+        if not self.exists(_PENDING):
+            return set()
+        return {name for (name,) in self.read(_PENDING).collect()}
 
     def set_pending(self, names: Collection[str]) -> None:
         self.replace(_PENDING, small_table(self.spark, [(name,) for name in names], "name string"))
@@ -210,7 +212,7 @@ class JdbcStore(TableStore):
         raise RuntimeError(f"{name} has the wrong row count after {self.MAX_ATTEMPTS} attempts.")
 
     def read(self, name: str) -> DataFrame:
-        """Read over several connections, split by all whole-number columns so no one key skews it."""
+        """Read over several connections, split by all whole-number columns against skew."""
         table = self._table(name)
         ways = self.connections
         remainders = " + ".join(
@@ -236,7 +238,8 @@ class JdbcStore(TableStore):
         """Counted by the database, so that no rows travel."""
         if not self.exists(name):
             return 0
-        return int(self._reader().option("query", f"SELECT COUNT(*) AS n FROM {name}").load().first()[0])
+        (rows,) = self._reader().option("query", f"SELECT COUNT(*) AS n FROM {name}").load().first()
+        return int(rows)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, **self.properties)

@@ -13,7 +13,9 @@ from pulsemart.runtime.scratch import scratch_scope
 from pulsemart.sources.stores import ParquetStore
 
 
-def read_landing(spark: SparkSession, folder: str, ddl: str, files_per_batch: int | None = None) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, ddl: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive anywhere below a folder, as a stream with a declared schema."""
     reader = spark.readStream.schema(ddl).option("recursiveFileLookup", True)
     if files_per_batch:

@@ -47,7 +47,9 @@ def medium_dir(data_root: Path) -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return sample_data.write_folder(tmp_path_factory.mktemp("awkward"), sample_data.awkward_tables())
+    return sample_data.write_folder(
+        tmp_path_factory.mktemp("awkward"), sample_data.awkward_tables()
+    )
 
 
 @pytest.fixture(scope="session")
@@ -79,7 +81,8 @@ def join_strategy(request: pytest.FixtureRequest) -> None:
 def raw_dir(tmp_path: Path) -> str:
     """A raw folder with three small made-up files."""
     files = {
-        "remote_work/a.csv": "Age,Work_Location,Stress_Level,Date\n" + "32,Hybrid,High,3/4/2024\n" * 2,
+        "remote_work/a.csv": "Age,Work_Location,Stress_Level,Date\n"
+        + "32,Hybrid,High,3/4/2024\n" * 2,
         "remote_work/b.csv": "remote_work,work_interfere\r\nYes,low,surplus\r\nYes,low",
         "tech_survey/c.csv": 'Age,comments\n5,"two\nlines"\n',
     }

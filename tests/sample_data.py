@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. All answers, comments and damaged text are made up for the tests."""
+"""Small tables full of odd rows. All answers and damaged text are made up for the tests."""
 
 from __future__ import annotations
 
@@ -45,24 +45,36 @@ YES_OR_NO = [None, "Yes", "Yes", "No", "No", "yes", "NO", "Yes ", "1", "1.0", "0
 
 ANSWERS = {
     "work_location": ["Remote", "Remote", "Hybrid", "In-Person", "REMOTE", "Remote ", *FREE_TEXT],
-    "industry": ["Banking", "banking", " Banking", "Bankng", "Mining", "Dining", "Ålvik", *FREE_TEXT],
+    "industry": [
+        "Banking", "banking", " Banking", "Bankng", "Mining", "Dining", "Ålvik", *FREE_TEXT
+    ],
     "employment_status": [None, "Full-time", "full-time", "Contract", "y" * 101],
-    "company_size": [*BLANKS, "1-5", "11-50", " SMALL ", "26-100", "100-500", "500-1000", "1000+", "0"],
+    "company_size": [
+        *BLANKS, "1-5", "11-50", " SMALL ", "26-100", "100-500", "500-1000", "1000+", "0"
+    ],
     "hours_worked_per_week": [
         *(None, "40", "40", "39.5", "40.49", "35", "45.5", "50", "80", "80.5", "-0.5", "0", "4e1"),
         *("2147483647.4", "2147483647.5", "-2147483648.4", "1e300", "forty", ""),
     ],
-    "age": [*BLANKS, "17.9", "18", "25.9", "26", "032", "45", "55", "65", "66", "80", "81", "-29", "1e30"],
-    "gender": [*BLANKS, "Male", "Female", "FEMALE", "\tm\n", "\xa0Woman", "Cis Male", "Other", "femenıno"],
+    "age": [
+        *BLANKS,
+        *("17.9", "18", "25.9", "26", "032", "45", "55", "65", "66", "80", "81", "-29", "1e30"),
+    ],
+    "gender": [
+        *BLANKS, "Male", "Female", "FEMALE", "\tm\n", "\xa0Woman", "Cis Male", "Other", "femenıno"
+    ],
     "stress_level": [*BLANKS, *NUMBERS, "Low", " HIGH\n", "none", "mid", "very high"],
     "work_life_balance": [*BLANKS, *NUMBERS, "Very Bad", "bad", "unwell", "Very Good", "Excellent"],
-    "productivity": [*BLANKS, *NUMBERS, "Very Low", "below average", "level 15", "Very High", "fine"],
+    "productivity": [
+        *BLANKS, *NUMBERS, "Very Low", "below average", "level 15", "Very High", "fine"
+    ],
     "mental_health_condition": [*BLANKS, "0", "false", "Burnout", "Poor sleep", "Good", "5"],
     "access_to_mental_health_resources": [*YES_OR_NO, "Offered", "available", " yes", "yes\n"],
     "submitted_at": [
         *BLANKS,
         *("2024-03-15", " 2024-12-31 23:59:59\n", "2024-02-29T00:00:00", "3/4/2024", "11/30/2023"),
-        *("2024-02-30", "25/12/2024", "2024-01-01 24:00:00", "2024-1-1", "2024-05-05T10:00", "soon"),
+        *("2024-02-30", "25/12/2024", "2024-01-01 24:00:00", "2024-1-1", "2024-05-05T10:00"),
+        "soon",
         *("1677-12-31", "1678-01-01", "12/31/2261", "2262-01-01", "0000-00-00"),
     ],
     **dict.fromkeys(["job_title", "region", "country", "state", "comments"], FREE_TEXT),
@@ -131,7 +143,9 @@ def awkward_deliveries(draw: random.Random, count: int) -> list[Row]:
             "delivered_at": datetime.datetime(2024, 1, draw.randint(1, 4)),
             "content": content,
         }
-        for file_id, survey, content in zip(draw.sample(range(2**50), count), surveys, contents, strict=True)
+        for file_id, survey, content in zip(
+            draw.sample(range(2**50), count), surveys, contents, strict=True
+        )
     ]
 
 
@@ -144,7 +158,9 @@ def _awkward_file(draw: random.Random, survey: Survey) -> str:
     share = draw.choice([0.4, 0.8, 1.0])
     header = [name for name in survey.expected_header if draw.random() < share]
     header += draw.sample(others, draw.randint(0, 12))
-    header += draw.sample(["Region", "job_title", "timestamp", "Date", "Timestamp"], draw.randint(1, 5))
+    header += draw.sample(
+        ["Region", "job_title", "timestamp", "Date", "Timestamp"], draw.randint(1, 5)
+    )
     draw.shuffle(header)
 
     records = []
@@ -193,7 +209,10 @@ def _awkward_archive(draw: random.Random) -> dict[str, list[Row]]:
             for i, (y, m) in enumerate(calendar)
         ],
         "archive_support": rows(
-            "support_id", range(8), support_type=['"Quiet",\nroom', "", None], available=[True, None]
+            "support_id",
+            range(8),
+            support_type=['"Quiet",\nroom', "", None],
+            available=[True, None],
         ),
         "archive_fact": 2
         * rows(

@@ -10,7 +10,15 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from pulsemart.analytics import comparisons, regression, risk, segments, spellings, themes, weighting
+from pulsemart.analytics import (
+    comparisons,
+    regression,
+    risk,
+    segments,
+    spellings,
+    themes,
+    weighting,
+)
 from pulsemart.queries import analytics, answers_sql, star_sql
 from pulsemart.queries.answers_sql import CONFORMED_REMOTE
 from pulsemart.queries.reports_sql import WITH_WORK, WITH_WORK_AND_DEMOGRAPHICS
@@ -32,7 +40,8 @@ def star_of_hours(spark, wellbeing_by_hours, copies=10):
 
 def test_the_hours_threshold_is_the_best_of_all_candidates(spark, data_dir):
     facts = defaultdict(list)
-    for mode, *point in sql_rows(data_dir, f"SELECT work_mode, weekly_hours, wellbeing FROM {WITH_WORK} WHERE {FITTED}"):
+    points_sql = f"SELECT work_mode, weekly_hours, wellbeing FROM {WITH_WORK} WHERE {FITTED}"
+    for mode, *point in sql_rows(data_dir, points_sql):
         facts[mode].append(point)
     expected = {}
     for mode, points in facts.items():
@@ -45,7 +54,8 @@ def test_the_hours_threshold_is_the_best_of_all_candidates(spark, data_dir):
                 fits.append((error, bend, slope, slope + change))
         if fits and len(points) >= 30:
             expected[mode] = pytest.approx((len(points), *min(fits)[1:]))
-    assert {row[0]: row[1:] for row in analytics.hours_threshold_fit(spark, data_dir).collect()} == expected
+    found = analytics.hours_threshold_fit(spark, data_dir).collect()
+    assert {row[0]: row[1:] for row in found} == expected
 
 
 def test_a_bend_between_observed_hours_is_found(spark):
@@ -87,7 +97,9 @@ def test_the_regression_equals_least_squares_on_all_facts(spark, data_dir):
         design = values[:, :-1]
         coefficients, (error,), *_ = np.linalg.lstsq(design, values[:, -1])
         errors = np.sqrt(error / (len(facts) - 7) * np.diag(np.linalg.inv(design.T @ design)))
-        expected = [pytest.approx((*pair, len(facts))) for pair in zip(coefficients, errors, strict=True)]
+        expected = [
+            pytest.approx((*pair, len(facts))) for pair in zip(coefficients, errors, strict=True)
+        ]
     assert [row[1:] for row in analytics.wellbeing_factors(spark, data_dir).collect()] == expected
 
 
@@ -99,7 +111,8 @@ def test_dimension_sizes_are_within_five_percent(spark, data_dir):
         ("tech_survey", "dim_demographics"): star_sql.DIM_DEMOGRAPHICS_TECH,
     }
     sizes = {s.dataset: read_survey(spark, data_dir, s).count() for s in (REMOTE_WORK, TECH_SURVEY)}
-    assert {row[:2]: row[2:] for row in analytics.approx_dimension_sizes(spark, data_dir).collect()} == {
+    estimates = analytics.approx_dimension_sizes(spark, data_dir).collect()
+    assert {row[:2]: row[2:] for row in estimates} == {
         key: (sizes[key[0]], pytest.approx(len(sql_rows(data_dir, sql)), rel=0.05))
         for key, sql in dimensions.items()
     }
@@ -114,17 +127,22 @@ def test_hours_quantiles_are_within_a_percent_in_rank(spark, data_dir):
         )
     )
     rows = analytics.approx_hours_quantiles(spark, data_dir).collect()
-    assert {row.industry: row.n for row in rows} == {k: len(v) for k, v in hours_by_industry.items()}
+    assert {row.industry: row.n for row in rows} == {
+        k: len(v) for k, v in hours_by_industry.items()
+    }
     for industry, n, *values in rows:
         hours = hours_by_industry[industry]
         for share, value in zip((0.25, 0.5, 0.75, 0.9), values, strict=True):
             slack = 0.01 * n + 1
             assert value in hours
-            assert hours.index(value) + 1 - slack <= share * n <= bisect.bisect(hours, value) + slack
+            first, last = hours.index(value) + 1, bisect.bisect(hours, value)
+            assert first - slack <= share * n <= last + slack
 
 
 def test_the_sample_takes_up_to_thirty_of_each_stratum(spark, data_dir):
-    strata = sql_rows(data_dir, f"SELECT work_mode, industry, list(row_idx) FROM {CONFORMED_REMOTE} GROUP BY ALL")
+    strata = sql_rows(
+        data_dir, f"SELECT work_mode, industry, list(row_idx) FROM {CONFORMED_REMOTE} GROUP BY ALL"
+    )
     drawn = defaultdict(list)
     for row in analytics.stratified_response_sample(spark, data_dir).collect():
         drawn[row.work_mode, row.industry].append(row)
@@ -133,7 +151,9 @@ def test_the_sample_takes_up_to_thirty_of_each_stratum(spark, data_dir):
         rows, size = drawn[mode, industry], min(30, len(members))
         assert sorted(row.draw_no for row in rows) == list(range(1, size + 1))
         assert len({row.row_idx for row in rows}.intersection(members)) == size
-        assert {(row.stratum_n, row.weight) for row in rows} == {(len(members), len(members) / size)}
+        assert {(row.stratum_n, row.weight) for row in rows} == {
+            (len(members), len(members) / size)
+        }
 
 
 def test_the_sample_is_repeatable_and_favours_no_position(spark):
@@ -145,8 +165,13 @@ def test_the_sample_is_repeatable_and_favours_no_position(spark):
 
 
 def test_raking_equals_rescaling_every_response(spark, data_dir):
-    people = sql_rows(data_dir, f"SELECT row_idx, gender, age_band FROM {CONFORMED_REMOTE} ORDER BY 1")
-    earlier = sql_rows(data_dir, "SELECT 0, gender, age_band FROM archive_fact JOIN archive_demographics USING (demo_id)")
+    people = sql_rows(
+        data_dir, f"SELECT row_idx, gender, age_band FROM {CONFORMED_REMOTE} ORDER BY 1"
+    )
+    earlier = sql_rows(
+        data_dir,
+        "SELECT 0, gender, age_band FROM archive_fact JOIN archive_demographics USING (demo_id)",
+    )
     weights = np.ones(len(people))
     for _, place in itertools.product(range(50), (1, 2)):
         values = np.array([person[place] for person in people])
@@ -163,7 +188,8 @@ def test_raking_equals_rescaling_every_response(spark, data_dir):
 def test_segments_are_settled_and_ordered(spark, data_dir):
     rows = rows_of(analytics.respondent_segments(spark, data_dir))
     assert [row[:4] for row in rows] == sql_rows(
-        data_dir, f"SELECT row_idx, stress, balance, productivity FROM {CONFORMED_REMOTE} ORDER BY 1"
+        data_dir,
+        f"SELECT row_idx, stress, balance, productivity FROM {CONFORMED_REMOTE} ORDER BY 1",
     )
     if rows:
         points, segment, stated = np.hsplit(np.array([row[1:] for row in rows]), [3, 4])
@@ -196,14 +222,22 @@ def groups_by_comparing_all_pairs(counts):
             merged = group_of[first] | group_of[second]
             group_of.update(dict.fromkeys(merged, merged))
     return sorted(
-        (spelling, counts[spelling], min(group, key=lambda s: (-counts[s], s)), sum(map(counts.get, group)))
+        (
+            spelling,
+            counts[spelling],
+            min(group, key=lambda s: (-counts[s], s)),
+            sum(map(counts.get, group)),
+        )
         for spelling, group in group_of.items()
     )
 
 
 def test_spelling_groups_of_the_survey(spark, data_dir):
-    counts = sql_rows(data_dir, "SELECT industry, count(*) FROM remote_survey WHERE industry NOT NULL GROUP BY 1")
-    assert rows_of(analytics.industry_spelling_groups(spark, data_dir)) == groups_by_comparing_all_pairs(dict(counts))
+    counts = sql_rows(
+        data_dir, "SELECT industry, count(*) FROM remote_survey WHERE industry NOT NULL GROUP BY 1"
+    )
+    found = analytics.industry_spelling_groups(spark, data_dir)
+    assert rows_of(found) == groups_by_comparing_all_pairs(dict(counts))
 
 
 def test_spelling_groups_with_dense_links_chains_and_long_texts(spark, join_strategy):
@@ -212,7 +246,8 @@ def test_spelling_groups_with_dense_links_chains_and_long_texts(spark, join_stra
     words += ["chain" + "n" * extra for extra in range(70)]
     words += ["w" * 2000 + ending for ending in ("", "x", "xyz")]
     responses = sample_data.responses(spark, [{"industry": word} for word in words])
-    assert rows_of(spellings.spelling_groups(responses, "industry")) == groups_by_comparing_all_pairs(Counter(words))
+    found = spellings.spelling_groups(responses, "industry")
+    assert rows_of(found) == groups_by_comparing_all_pairs(Counter(words))
 
 
 def test_stress_risk_is_the_maximum_likelihood_fit(spark, data_dir):
@@ -231,7 +266,8 @@ def test_stress_risk_is_the_maximum_likelihood_fit(spark, data_dir):
         curvature = design.T @ (design * (risks * (1 - risks))[:, None])
         coefficients += np.linalg.pinv(curvature) @ design.T @ (stressed - risks)
     assert rows_of(analytics.high_stress_risk(spark, data_dir)) == [
-        (*person[:2], pytest.approx(value, abs=1e-8)) for person, value in zip(people, risks, strict=True)
+        (*person[:2], pytest.approx(value, abs=1e-8))
+        for person, value in zip(people, risks, strict=True)
     ]
 
 
@@ -244,8 +280,11 @@ def test_stress_risk_is_the_maximum_likelihood_fit(spark, data_dir):
     ],
 )
 def test_stress_risk_copes_with_degenerate_inputs(spark, answers, risks):
-    responses = sample_data.responses(spark, [{"stress_level": s, "work_location": w} for s, w in answers])
-    assert [row[2] for row in rows_of(risk.high_stress_risk(responses))] == pytest.approx(risks, abs=1e-4)
+    responses = sample_data.responses(
+        spark, [{"stress_level": s, "work_location": w} for s, w in answers]
+    )
+    found = [row[2] for row in rows_of(risk.high_stress_risk(responses))]
+    assert found == pytest.approx(risks, abs=1e-4)
 
 
 def test_the_treatment_model_ranks_held_out_respondents_well(spark, medium_dir):
@@ -253,7 +292,9 @@ def test_the_treatment_model_ranks_held_out_respondents_well(spark, medium_dir):
     rows = model.scores.collect()
     labelled = [row for row in rows if row.label is not None]
     held_out = [row for row in rows if row.held_out]
-    yes, no = (np.array([r.probability for r in held_out if r.label is label]) for label in (True, False))
+    yes, no = (
+        np.array([r.probability for r in held_out if r.label is label]) for label in (True, False)
+    )
     area = np.mean((yes[:, None] > no) + (yes[:, None] == no) / 2)
     assert len(yes) + len(no) == len(held_out) == pytest.approx(0.2 * len(labelled), rel=0.05)
     assert area >= 0.70
@@ -263,14 +304,19 @@ def test_the_treatment_model_ranks_held_out_respondents_well(spark, medium_dir):
 def test_the_treatment_model_scores_everyone(spark, data_dir):
     rows = rows_of(analytics.treatment_model(spark, data_dir))
     assert [row[:2] for row in rows] == sql_rows(
-        data_dir, "SELECT row_idx, IF(treatment IN ('Yes', 'No'), treatment = 'Yes', NULL) FROM tech_survey ORDER BY 1"
+        data_dir,
+        """SELECT row_idx, IF(treatment IN ('Yes', 'No'), treatment = 'Yes', NULL)
+        FROM tech_survey ORDER BY 1""",
     )
     assert all(0 <= probability <= 1 for *_, probability in rows)
 
 
 def test_held_out_labels_do_not_reach_the_model_and_copies_do_not_upset_the_split(spark):
     draw = random.Random(0)
-    rows = [{"state": str(i), "leave": draw.choice("ab"), "treatment": draw.choice(["Yes", "No"])} for i in range(800)]
+    rows = [
+        {"state": str(i), "leave": draw.choice("ab"), "treatment": draw.choice(["Yes", "No"])}
+        for i in range(800)
+    ]
     rows += [{"leave": "a", "treatment": "Yes"}] * 400
 
     def scores():
@@ -283,7 +329,9 @@ def test_held_out_labels_do_not_reach_the_model_and_copies_do_not_upset_the_spli
     for row in before:
         if row.held_out:
             rows[row.row_idx] = {**rows[row.row_idx], "treatment": "No" if row.label else "Yes"}
-    assert [row.probability for row in scores()] == pytest.approx([row.probability for row in before])
+    assert [row.probability for row in scores()] == pytest.approx(
+        [row.probability for row in before]
+    )
 
 
 def test_planted_themes_are_found_with_their_shares(spark):
@@ -300,7 +348,11 @@ def test_planted_themes_are_found_with_their_shares(spark):
         filler = draw.sample(["Honestly", "lately", "really", "somehow"], 2)
         return f"{filler[0]}, the {' and '.join(draw.sample(topics[topic], 3))}\n{filler[1]} 😕"
 
-    rows = [{"remote_work": mode, "comments": comment(t)} for mode, mix in mixes.items() for t in mix * 40]
+    rows = [
+        {"remote_work": mode, "comments": comment(t)}
+        for mode, mix in mixes.items()
+        for t in mix * 40
+    ]
     responses = sample_data.responses(spark, [*rows, {"comments": "?!"}, {}], TECH_SURVEY)
     found = themes.themes_by_work_mode(responses)
     names = {frozenset(words): topic for topic, words in topics.items()}

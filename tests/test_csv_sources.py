@@ -84,7 +84,9 @@ def test_answers_come_by_exact_header_name(spark):
 def test_surplus_records_are_kept_aside_and_take_no_number(spark):
     parsed = parse_deliveries(deliveries(spark, 'Age,Gender\n1,m,\n"2,2",f\n3,m,x\n4\n', "Age\n5"))
     assert rows_of(parsed.set_aside.select("file_id", "text")) == [(1, "1,m,"), (1, "3,m,x")]
-    assert rows_of(with_row_idx(parsed.records).select("row_idx", "age")) == [(0, "2,2"), (1, "4"), (2, "5")]
+    assert rows_of(with_row_idx(parsed.records).select("row_idx", "age")) == [
+        (0, "2,2"), (1, "4"), (2, "5")
+    ]
 
 
 def test_a_stray_quote_does_not_swallow_later_records(spark):
@@ -95,9 +97,8 @@ def test_a_stray_quote_does_not_swallow_later_records(spark):
 def test_a_huge_quoted_value_stays_whole(spark):
     comment = 'line, "quoted"\n' * 50_000
     content = 'comments,Age\n"{}",30\n'.format(comment.replace('"', '""'))
-    assert rows_of(parse_deliveries(deliveries(spark, content)).records.select("comments", "age")) == [
-        (comment, "30")
-    ]
+    records = parse_deliveries(deliveries(spark, content)).records
+    assert rows_of(records.select("comments", "age")) == [(comment, "30")]
 
 
 def test_headers_alone_describe_the_same_files(spark, awkward_contents):
@@ -113,9 +114,13 @@ def test_a_folder_reads_like_the_same_deliveries(spark, tmp_path, awkward_conten
 
 
 @pytest.mark.parametrize("lines_per_chunk", [1, 3])
-def test_large_files_read_in_splits_give_the_same_rows(spark, tmp_path, awkward_contents, lines_per_chunk):
+def test_large_files_read_in_splits_give_the_same_rows(
+    spark, tmp_path, awkward_contents, lines_per_chunk
+):
     draw = random.Random(lines_per_chunk)
-    scrambled = ["".join(draw.choices(['"', '""', ",", "\n", "\r\n", "é"], k=60)) for _ in range(40)]
+    scrambled = [
+        "".join(draw.choices(['"', '""', ",", "\n", "\r\n", "é"], k=60)) for _ in range(40)
+    ]
     contents = [
         *filter(None, awkward_contents),
         *(f"Age,Gender,comments\n{text}" for text in scrambled),
@@ -124,7 +129,9 @@ def test_large_files_read_in_splits_give_the_same_rows(spark, tmp_path, awkward_
     ]
     locations = write_files(tmp_path / "raw", contents)
     with setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
-        parsed = read_raw_files(spark, locations, large_file_bytes=2, lines_per_chunk=lines_per_chunk)
+        parsed = read_raw_files(
+            spark, locations, large_file_bytes=2, lines_per_chunk=lines_per_chunk
+        )
     assert rows_of(parsed.rows) == rows_of(parse_deliveries(deliveries(spark, *contents)).rows)
 
 

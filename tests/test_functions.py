@@ -23,7 +23,9 @@ def check(spark):
     """Asserts that a function gives each result for all of the inputs listed under it."""
 
     def run(function, inputs_by_result, data_type="string"):
-        expected = [(value, result) for result, values in inputs_by_result.items() for value in values]
+        expected = [
+            (value, result) for result, values in inputs_by_result.items() for value in values
+        ]
         inputs = small_table(spark, [(value,) for value, _ in expected], f"value {data_type}")
         actual = inputs.select("value", function(F.col("value"))).collect()
         assert list(map(tuple, actual)) == expected
@@ -32,7 +34,9 @@ def check(spark):
 
 
 def test_numbers(check):
-    junk = [None, "", ".", "e5", "37,5", "40h", "4d", "1_0", "0x10", "inf", "NaN", "３", "1e999", "4 0"]
+    junk = [
+        None, "", ".", "e5", "37,5", "40h", "4d", "1_0", "0x10", "inf", "NaN", "３", "1e999", "4 0"
+    ]
     check(
         parsing.to_number,
         {
@@ -61,11 +65,14 @@ def test_dates(check):
     check(
         parsing.to_date,
         {
-            datetime.date(2024, 3, 4): ["2024-03-04", "2024-03-04T23:59:59", "\xa003/04/2024\n", "3/4/2024"],
+            datetime.date(2024, 3, 4): [
+                "2024-03-04", "2024-03-04T23:59:59", "\xa003/04/2024\n", "3/4/2024"
+            ],
             datetime.date(1678, 1, 1): ["1678-01-01 00:00:00"],
             datetime.date(2261, 12, 31): ["12/31/2261"],
             None: [
-                *(None, "", "2024-02-30", "25/12/2024", "2024-3-4", "3/4/24", "2024-03-04 24:00:00"),
+                *(None, "", "2024-02-30", "25/12/2024", "2024-3-4", "3/4/24"),
+                "2024-03-04 24:00:00",
                 *("2024-03-04 10:00", "2024-03-04T10:00:00Z", "1677-12-31", "2262-01-01"),
             ],
         },
@@ -153,7 +160,10 @@ def test_tick_boxes(check):
 
 
 def test_support_answers_are_not_trimmed(check):
-    check(categories.affirms, {True: ["YES", "offered", "1"], False: [" yes", "yes\n", "1.0", "Y", None]})
+    check(
+        categories.affirms,
+        {True: ["YES", "offered", "1"], False: [" yes", "yes\n", "1.0", "Y", None]},
+    )
     check(lambda answer: categories.affirms(answer, F.lit("true")), {True: [None, "No"]})
     check(lambda _: categories.affirms(), {False: ["Yes"]})
 
@@ -186,7 +196,12 @@ def test_productivity_goes_by_the_first_keyword_found(check):
 def test_balance_goes_by_the_first_keyword_found(check):
     check(
         scores.BALANCE.score,
-        {1: ["26-100", "very bad"], 2: ["6-25", "Poor"], 3: ["Very Low"], 4: ["very well", "unwell"]},
+        {
+            1: ["26-100", "very bad"],
+            2: ["6-25", "Poor"],
+            3: ["Very Low"],
+            4: ["very well", "unwell"],
+        },
     )
 
 
@@ -217,7 +232,9 @@ def test_pseudonyms(check):
 def test_time_keys(check):
     dates = {51: [datetime.date(2024, 3, 15)], 49: [None, datetime.date(2019, 3, 15)]}
     check(keys.time_key, dates, "date")
-    check(lambda day: keys.time_key(day, 2025), {72: [datetime.date(2025, 12, 1)], 61: [None]}, "date")
+    check(
+        lambda day: keys.time_key(day, 2025), {72: [datetime.date(2025, 12, 1)], 61: [None]}, "date"
+    )
 
 
 def test_fingerprints_tell_all_distinct_rows_apart(spark):
@@ -229,7 +246,9 @@ def test_fingerprints_tell_all_distinct_rows_apart(spark):
 
 def test_ratios_round_as_decimals_do(spark):
     cases = [*itertools.product(range(-60, 61), (1, 3, 8, 40, 200)), (5 * 10**15 - 1, 10**18)]
-    ratios = small_table(spark, cases, "a bigint, b bigint").selectExpr("*", rounded_ratio("a", "b", 2))
+    ratios = small_table(spark, cases, "a bigint, b bigint").selectExpr(
+        "*", rounded_ratio("a", "b", 2)
+    )
     for a, b, ratio in ratios.collect():
         assert ratio == float((Decimal(a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP))
     assert spark.sql(f"SELECT {rounded_ratio('1', '0', 2)}").first()[0] is None
@@ -238,4 +257,5 @@ def test_ratios_round_as_decimals_do(spark):
 def test_co_moment_keeps_small_spreads_of_large_values(spark):
     values = [2_000_000_000, 2_000_000_001]
     squares, total = sum(value**2 for value in values), sum(values)
-    assert spark.sql(f"SELECT {co_moment('2', str(squares), str(total), str(total))}").first()[0] == 0.5
+    spread = co_moment("2", str(squares), str(total), str(total))
+    assert spark.sql(f"SELECT {spread}").first()[0] == 0.5

@@ -8,7 +8,13 @@ import pytest
 
 from pulsemart.jobs.etl import run_etl
 from pulsemart.jobs.extract import extract
-from pulsemart.jobs.load import IncompleteLoadError, load_star, load_star_or_csv, read_star, write_star
+from pulsemart.jobs.load import (
+    IncompleteLoadError,
+    load_star,
+    load_star_or_csv,
+    read_star,
+    write_star,
+)
 from pulsemart.jobs.refresh import (
     answer_questions,
     full_refresh,
@@ -49,15 +55,22 @@ def test_a_load_goes_in_order_and_warns_of_broken_constraints(spark, tmp_path, a
     store = FailingStore(spark, tmp_path)
     report = load_star(dict(reversed(archive.items())), store)
     assert tuple(store.asked) == TABLE_NAMES
-    assert {row.table_name: row.n for row in report.collect()} == {n: t.count() for n, t in archive.items()}
+    assert {row.table_name: row.n for row in report.collect()} == {
+        n: t.count() for n, t in archive.items()
+    }
     assert "break foreign_key on work_id" in caplog.text
 
 
 def test_missing_and_empty_tables_keep_what_they_held(spark, tmp_path, archive):
     store, copies = ParquetStore(spark, tmp_path / "star"), CsvStore(spark, tmp_path / "csv")
-    load_star({name: archive[name] for name in ("dim_time", "dim_work", "dim_support")}, store, copies)
-    second = {"dim_work": archive["dim_work"].limit(3), "dim_support": archive["dim_support"].limit(0)}
-    assert rows_of(load_star(second, store, copies).select("load_order", "status", "n", "csv_n")) == [
+    load_star(
+        {name: archive[name] for name in ("dim_time", "dim_work", "dim_support")}, store, copies
+    )
+    second = {
+        "dim_work": archive["dim_work"].limit(3), "dim_support": archive["dim_support"].limit(0)
+    }
+    report = load_star(second, store, copies)
+    assert rows_of(report.select("load_order", "status", "n", "csv_n")) == [
         (1, "skipped", 15, 15),
         (2, "loaded", 3, 3),
         (3, "skipped", 0, 0),
@@ -108,7 +121,9 @@ def test_a_refresh_replaces_everything_unless_the_survey_is_empty(spark, tmp_pat
 
 def test_merging_profiles_keeps_ids_and_is_repeatable(spark, tmp_path, join_strategy):
     unknown = dict.fromkeys(["work_mode", "industry", "role", "company_size"], "Unknown")
-    stored = [{**unknown, "work_id": 4}, {**unknown, "work_id": 9}, {"work_id": 7, "weekly_hours": 40}]
+    stored = [
+        {**unknown, "work_id": 4}, {**unknown, "work_id": 9}, {"work_id": 7, "weekly_hours": 40}
+    ]
     store = ParquetStore(spark, tmp_path)
     store.replace(DIM_WORK.name, sample_data.frame(spark, DIM_WORK.ddl, stored))
     hours = ["50", None, "40", "49.5"]
@@ -142,7 +157,9 @@ def test_each_answer_is_written_in_full_and_in_order(spark, tmp_path, archive, a
 
 def test_extraction_warns_of_missing_columns_and_hands_on_both_surveys(spark, raw_dir, caplog):
     datasets = extract(spark, raw_dir).datasets
-    assert {name: rows.count() for name, rows in datasets.items()} == {"remote_work": 3, "tech_survey": 1}
+    assert {name: rows.count() for name, rows in datasets.items()} == {
+        "remote_work": 3, "tech_survey": 1
+    }
     assert "Work_Location (1)" in caplog.text
 
 
@@ -173,7 +190,8 @@ def test_the_batch_run_from_a_raw_folder(spark, raw_dir, tmp_path):
 
 def test_the_batch_run_falls_back_on_csv(spark, raw_dir, tmp_path):
     report = run_etl(spark, raw_dir, str(tmp_path / "out"), JdbcStore(spark, "jdbc:nowhere:star"))
-    assert rows_of(report.where("table_name = 'fact_wellbeing'").select("n", "sink")) == [(3, "csv")]
+    fact = report.where("table_name = 'fact_wellbeing'").first()
+    assert (fact.n, fact.sink) == (3, "csv")
 
 
 def test_without_remote_work_records_no_table_is_written(spark, raw_dir, tmp_path):

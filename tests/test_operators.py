@@ -46,14 +46,19 @@ def test_running_offsets_restart_in_each_group(spark, many_partitions):
         expected.append((group, place, size, so_far[group]))
         so_far[group] += size
     sizes = small_table(spark, rows, "group string, place int, size bigint").repartition(3)
-    assert rows_of(running_offsets(sizes, ["place"], "size", "offset", ["group"])) == sorted(expected)
+    offsets = running_offsets(sizes, ["place"], "size", "offset", ["group"])
+    assert rows_of(offsets) == sorted(expected)
 
 
 def test_lookups_match_nulls_and_keep_unmatched_rows(spark, join_strategy):
     keys = [("a", 1), ("a", None), (None, None), ("b", 2)]
-    rows = small_table(spark, [(i, *keys[i % 4]) for i in range(80)], "id int, name string, size int")
+    rows = small_table(
+        spark, [(i, *keys[i % 4]) for i in range(80)], "id int, name string, size int"
+    )
     table = small_table(
-        spark, [("a", 1, "x"), ("a", None, "y"), (None, None, "z")], "name string, size bigint, found string"
+        spark,
+        [("a", 1, "x"), ("a", None, "y"), (None, None, "z")],
+        "name string, size bigint, found string",
     )
     found = look_up(rows, Lookup(table, ["name", "size"]), spread_by=["id"])
     assert rows_of(found) == [(i, *keys[i % 4], ["x", "y", "z", None][i % 4]) for i in range(80)]
@@ -80,11 +85,16 @@ def test_best_match_equals_scoring_every_pair(spark, join_strategy):
     draw = random.Random(0)
     values = [None, "a", "A", "b", "c", "É", "é", " a"]
     members = [(key, *draw.choices(values, k=3)) for key in draw.sample(range(-50, 1000), 25)]
-    probes = [(i, *combo) for i, combo in enumerate(itertools.product([*values, "other"], repeat=3))]
+    probes = [
+        (i, *combo) for i, combo in enumerate(itertools.product([*values, "other"], repeat=3))
+    ]
 
     def best(probe):
         def points(member):
-            return sum(None not in pair and pair[0].lower() == pair[1].lower() for pair in zip(member[1:], probe[1:]))
+            return sum(
+                None not in pair and pair[0].lower() == pair[1].lower()
+                for pair in zip(member[1:], probe[1:])
+            )
 
         winner = min(members, key=lambda member: (-points(member), member[0]))
         return *probe, winner[0], points(winner)
@@ -104,8 +114,12 @@ def test_best_match_in_an_empty_dimension_is_null(spark):
 def test_components_follow_long_chains_and_hubs(spark, join_strategy):
     chain = [(n, n + 1) for n in range(200)]
     hub = [(n, 1000) for n in range(1001, 1200)]
-    links = small_table(spark, [*chain, *hub, (-1, -2), (-2, -1), (5000, 5000)], "a bigint, b bigint")
-    members = connected_components(links).groupBy("component").agg(F.sort_array(F.collect_list("node")))
+    links = small_table(
+        spark, [*chain, *hub, (-1, -2), (-2, -1), (5000, 5000)], "a bigint, b bigint"
+    )
+    members = connected_components(links).groupBy("component").agg(
+        F.sort_array(F.collect_list("node"))
+    )
     assert sorted(nodes for _, nodes in members.collect()) == [
         [-2, -1],
         list(range(201)),

@@ -35,11 +35,21 @@ def failed_rules(checks):
         ([{**SOUND, "age": "80.5"}], {"age_in_range"}),
         ([{**SOUND, "age": "thirty"}], {"age_in_range"}),
         ([{**SOUND, "hours_worked_per_week": "0"}], {"hours_in_range"}),
-        ([], {"has_rows", "has_work_location", "has_mental_health_condition", "has_age", "has_gender"}),
+        (
+            [],
+            {
+                "has_rows",
+                "has_work_location",
+                "has_mental_health_condition",
+                "has_age",
+                "has_gender",
+            },
+        ),
     ],
 )
 def test_the_remote_work_suite(spark, rows, failures):
-    assert failed_rules(check_tables({"remote_work": sample_data.responses(spark, rows)})) == failures
+    checks = check_tables({"remote_work": sample_data.responses(spark, rows)})
+    assert failed_rules(checks) == failures
 
 
 def test_rules_on_absent_columns_are_left_out(spark):
@@ -67,7 +77,9 @@ def test_duplicates_are_found_across_files_of_different_layouts(spark):
 def test_a_survey_without_files_fails_validation(spark):
     parsed = parse_deliveries(sample_data.frame(spark, DELIVERIES_DDL, []))
     checks = check_files_together(parsed).where("status = 'FAIL'")
-    assert rows_of(checks.select("dataset", "rule")) == [("remote_work", "has_rows"), ("tech_survey", "has_rows")]
+    assert rows_of(checks.select("dataset", "rule")) == [
+        ("remote_work", "has_rows"), ("tech_survey", "has_rows")
+    ]
 
 
 @pytest.mark.parametrize(("rows", "passed"), [([SOUND], True), ([SOUND, SOUND], False)])
@@ -83,7 +95,9 @@ def test_quarantine_writes_both_outputs_and_a_rerun_replaces_them(spark, tmp_pat
     screened = quarantine(responses, store)
     assert rows_of(screened.select(responses.columns)) == rows_of(responses)
     held_back = spark.read.parquet(f"{store.path(SCREENED_TABLE)}/status=quarantined")
-    assert rows_of(held_back.select("row_idx", "reason")) == [(1, "duplicate"), (2, "age"), (3, "too_long")]
+    assert rows_of(held_back.select("row_idx", "reason")) == [
+        (1, "duplicate"), (2, "age"), (3, "too_long")
+    ]
 
     assert rows_of(quarantine(responses.limit(1), store).select("status")) == [("accepted",)]
 

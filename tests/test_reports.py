@@ -19,7 +19,9 @@ from tests.comparison import rows_of
 def star_of_industries(spark, sizes):
     """Remote workers with equal wellbeing, as many per industry as ``sizes`` says."""
     work = [{"work_id": i, "work_mode": "Remote", "industry": name} for i, name in enumerate(sizes)]
-    facts = [{"work_id": i, "wellbeing": 6.0} for i, n in enumerate(sizes.values()) for _ in range(n)]
+    facts = [
+        {"work_id": i, "wellbeing": 6.0} for i, n in enumerate(sizes.values()) for _ in range(n)
+    ]
     return sample_data.star(spark, dim_work=work, fact_wellbeing=facts)
 
 
@@ -42,7 +44,9 @@ def test_targets_are_judged_on_rounded_values(spark):
 
 
 def test_the_sample_threshold_is_inclusive(spark):
-    ranking = standard_reports.WORST_REMOTE_INDUSTRIES.run(star_of_industries(spark, {"a": 29, "b": 30}))
+    ranking = standard_reports.WORST_REMOTE_INDUSTRIES.run(
+        star_of_industries(spark, {"a": 29, "b": 30})
+    )
     assert [row.industry for row in ranking.collect()] == ["b"]
 
 

@@ -16,7 +16,12 @@ from tests import sample_data
 from tests.comparison import rows_of
 
 THREE_PROFILES = [
-    {"work_location": "Remote", "industry": "Tech", "hours_worked_per_week": "30", "gender": "Female"},
+    {
+        "work_location": "Remote",
+        "industry": "Tech",
+        "hours_worked_per_week": "30",
+        "gender": "Female",
+    },
     {"work_location": "Hybrid", "industry": "Health", "gender": "M", "submitted_at": "2019-03-15"},
     {
         "work_location": "Remote",
@@ -37,7 +42,9 @@ def test_attributes_fall_back_on_constants(spark):
 
 
 def test_region_is_ignored_where_the_country_was_asked(spark):
-    responses = small_table(spark, [(0, "North", "Chile")], "row_idx bigint, Region string, Country string")
+    responses = small_table(
+        spark, [(0, "North", "Chile")], "row_idx bigint, Region string, Country string"
+    )
     assert rows_of(conform(responses, "region", "country")) == [(0, "Unknown", "Chile")]
 
 
@@ -79,8 +86,12 @@ def test_the_calendar_of_any_year(spark):
 
 def test_exact_keys_lead_to_the_responses_own_attributes(spark):
     star = build_star(sample_data.responses(spark, THREE_PROFILES))
-    facts = denormalize(star, DIMENSIONS).select("row_idx", "weekly_hours", "gender", "month", "available")
-    assert rows_of(facts) == [(0, 30, "Female", 1, False), (1, None, "Male", 1, False), (2, 55, "Male", 3, True)]
+    facts = denormalize(star, DIMENSIONS).select(
+        "row_idx", "weekly_hours", "gender", "month", "available"
+    )
+    assert rows_of(facts) == [
+        (0, 30, "Female", 1, False), (1, None, "Male", 1, False), (2, 55, "Male", 3, True)
+    ]
 
 
 def test_best_match_keys_can_lead_to_somebody_elses(spark):

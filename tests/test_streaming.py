@@ -83,7 +83,9 @@ def test_repeated_facts_count_once_however_late(spark, root, deliver, join_strat
     archive = sample_data.awkward_tables()
     facts = archive["archive_fact"]
     star = sample_data.star(spark, dim_work=archive["archive_work"], fact_wellbeing=facts[:1000])
-    for rows, crash in [(facts[:600] + facts[:50], True), ([], False), (facts[600:], True), (facts, False)]:
+    for rows, crash in [
+        (facts[:600] + facts[:50], True), ([], False), (facts[600:], True), (facts, False)
+    ]:
         job = deliver(WorkModeIndicators(spark, root, star[DIM_WORK.name]), FACT.ddl, rows, crash)
     assert rows_of(job.result()) == rows_of(KPI_BY_WORK_MODE.run(star))
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
@@ -93,7 +95,9 @@ def test_a_late_response_rewrites_only_its_own_month(spark, root, deliver):
     def response(day, mode="Remote", stress="Low"):
         return {"submitted_at": day, "work_location": mode, "stress_level": stress}
 
-    first = [response("2024-01-05"), response("2024-01-06", None), response("2/1/1700"), response("soon")]
+    first = [
+        response("2024-01-05"), response("2024-01-06", None), response("2/1/1700"), response("soon")
+    ]
     deliver(MonthlyIndicators(spark, root), REMOTE_WORK.ddl, first)
     untouched = set(root.glob("monthly_kpis/month_start=1700-02-01/*"))
     late = [response("2024-01-31", stress="High")]
@@ -107,14 +111,17 @@ def test_a_late_response_rewrites_only_its_own_month(spark, root, deliver):
 
 
 def test_the_quality_monitor_warns_and_carries_on(spark, root, deliver, caplog):
-    sound, young = {"submitted_at": "2024-05-01", "age": "30"}, {"age": "9", "hours_worked_per_week": "x"}
+    sound = {"submitted_at": "2024-05-01", "age": "30"}
+    young = {"age": "9", "hours_worked_per_week": "x"}
     job = deliver(QualityMonitor(spark, root), REMOTE_WORK.ddl, [{**sound, "row_idx": 0}])
     assert rows_of(job.result()) == [(datetime.date(2024, 5, 1), 1, 0, 0, 0, True)]
     assert "break a rule" not in caplog.text
 
     later = [{**row, "row_idx": i} for i, row in enumerate([sound, young, young, {}], start=1)]
     job = deliver(QualityMonitor(spark, root), REMOTE_WORK.ddl, later, crash=True)
-    assert rows_of(job.result()) == [(datetime.date(2024, 5, 1), 2, 1, 0, 0, False), (None, 3, 1, 2, 2, False)]
+    assert rows_of(job.result()) == [
+        (datetime.date(2024, 5, 1), 2, 1, 0, 0, False), (None, 3, 1, 2, 2, False)
+    ]
     assert "break a rule" in caplog.text
 
 
@@ -136,7 +143,9 @@ def test_only_the_latest_delivery_of_a_file_is_stored(spark, root, deliver):
     ]
     for number, rows in enumerate(batches):
         job = deliver(FileIntake(spark, root, shards=1), DELIVERIES_DDL, rows, crash=number == 1)
-    assert rows_of(job.result().drop("dataset")) == [("emptied", 6, 2, 0), ("kept", 1, 2, 1), ("tied", 7, 4, 7)]
+    assert rows_of(job.result().drop("dataset")) == [
+        ("emptied", 6, 2, 0), ("kept", 1, 2, 1), ("tied", 7, 4, 7)
+    ]
     on_disk = spark.read.parquet(str(root / "records")).groupBy("file_id", "age").count()
     assert rows_of(on_disk) == [(1, "1", 1), (7, "7", 7)]
 
