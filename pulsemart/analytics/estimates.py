@@ -18,15 +18,28 @@ QUANTILE_ACCURACY = 1000
 
 HOURS_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
+# The sketches of a million tasks would swamp one, so they are merged in two steps.
+_MERGERS = 1000
+
 
 def dimension_sizes(responses: DataFrame) -> DataFrame:
     """The number of responses ``n`` and an ``estimate`` of each profile dimension's rows."""
+    sketches = (
+        F.hll_sketch_agg(F.xxhash64(*dimension.attributes), SKETCH_BITS).alias(dimension.name)
+        for dimension in PROFILE_DIMENSIONS
+    )
     sizes = ", ".join(
-        f"struct('{dimension.name}' AS table_name, COUNT(*) AS n, hll_sketch_estimate("
-        f"hll_sketch_agg(xxhash64({', '.join(dimension.attributes)}), {SKETCH_BITS})) AS estimate)"
+        f"struct('{dimension.name}' AS table_name, COALESCE(SUM(n), 0) AS n, "
+        f"hll_sketch_estimate(hll_union_agg({dimension.name})) AS estimate)"
         for dimension in PROFILE_DIMENSIONS
     )
-    return conform(responses, *PROFILE_ATTRIBUTES).selectExpr(f"inline(array({sizes}))")
+    return (
+        conform(responses, *PROFILE_ATTRIBUTES)
+        .withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("merger")
+        .agg(F.count(F.lit(1)).alias("n"), *sketches)
+        .selectExpr(f"inline(array({sizes}))")
+    )
 
 
 def hours_quantiles(responses: DataFrame, min_n: int = MIN_INDUSTRY_SAMPLE) -> DataFrame:

@@ -20,7 +20,7 @@ from pulsemart.operators.conform import conform
 from pulsemart.runtime.frames import small_table
 from pulsemart.runtime.scratch import materialize
 
-VOCABULARY_SIZE = 1000
+VOCABULARY_SIZE = 500
 MIN_COMMENTS_PER_WORD = 3
 MAX_THEMES = 12
 KEYWORDS_SHOWN = 8

@@ -15,7 +15,7 @@ def with_row_idx(records: DataFrame) -> DataFrame:
     """Number each dataset's records from 0 without gaps, by ``file_id`` and then ``record_no``.
 
     Only one row per file is sorted: a record's position is its number within its file plus the
-    records of all earlier files.
+    records of all earlier files. The records are read more than once, so stage parsed ones first.
     """
     sizes = records.groupBy("dataset", "file_id").count()
     offsets = running_offsets(sizes, ["file_id"], "count", "_offset", within=["dataset"])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = ("answers", "files", "quality", "star", "reports", "analytics")
+TOPICS = ("answers", "files", "quality", "star", "reports", "analytics", "drills")
 
 
 def all_queries() -> dict[str, Query]:

@@ -10,10 +10,10 @@ from pulsemart.jobs.extract import extract, extraction_summary
 from pulsemart.operators.conform import SCORE_QUESTIONS, Answers, conform, score_responses
 from pulsemart.operators.ordinals import with_row_idx
 from pulsemart.plans.star import PROFILE_ATTRIBUTES
-from pulsemart.runtime.scratch import scratch_folder
+from pulsemart.runtime.scratch import materialize, scratch_folder
 from pulsemart.sources.deliveries import parse_deliveries
 from pulsemart.sources.tables import read_deliveries
-from pulsemart.surveys import REMOTE_WORK, ROW_IDX, TECH_SURVEY, Survey
+from pulsemart.surveys import ASKED, REMOTE_WORK, ROW_IDX, TECH_SURVEY, Survey
 
 _RECORD_KEY = ("file_id", "record_no")
 
@@ -46,7 +46,8 @@ def set_aside_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's position in its survey across all files, and the pseudonym that follows."""
-    records = with_row_idx(_records(spark, data_dir))
+    ages = _records(spark, data_dir).select(*_RECORD_KEY, "dataset", ASKED, "age")
+    records = with_row_idx(materialize(ages, "records"))
     return conform(records, "employee_id", keep=(*_RECORD_KEY, "dataset", ROW_IDX))
 
 

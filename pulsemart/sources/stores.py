@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 
@@ -248,6 +249,12 @@ class JdbcStore(TableStore):
         return self._reader().option("dbtable", name).load()
 
 
+def in_memory_database(spark: SparkSession, name: str) -> str:
+    """The address of a Derby database inside the session's own JVM, for trying loads locally."""
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    return f"jdbc:derby:memory:{name};create=true"
+
+
 def sql_string(text: str) -> str:
     """Text as a Spark SQL literal, for clauses that take no parameters."""
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))

@@ -223,6 +223,11 @@ def test_wellbeing_index_of_every_score_triple(spark):
         assert index == round((6 - s + b + p) / 3 * 2, 2)
 
 
+def test_wellbeing_index_of_scores_off_the_scale(check):
+    expected = {1.0: [30], 10.0: [-30], None: [None]}
+    check(lambda stress: scores.wellbeing_index(stress, F.lit(3), F.lit(3)), expected, "int")
+
+
 def test_pseudonyms(check):
     check(keys.pseudonym, {"9f86d081884c7d65": ["test"], "3998b224ba0821f8": ["0_32"]})
     salted = hashlib.sha256("pepperñ".encode()).hexdigest()[:16]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 import itertools
-import os
 import uuid
 
 import pytest
@@ -16,7 +15,13 @@ from pulsemart.jobs.refresh import store_star
 from pulsemart.plans.views import publish_views, read_views
 from pulsemart.runtime.frames import small_table
 from pulsemart.schema import FACT, TABLES
-from pulsemart.sources.stores import CatalogStore, CsvStore, JdbcStore, ParquetStore
+from pulsemart.sources.stores import (
+    CatalogStore,
+    CsvStore,
+    JdbcStore,
+    ParquetStore,
+    in_memory_database,
+)
 from pulsemart.sources.tables import read_archive
 from tests import sample_data
 from tests.comparison import rows_of
@@ -42,9 +47,7 @@ def catalog(spark, tmp_path):
 
 @pytest.fixture
 def database(spark):
-    """An in-memory Derby database inside the session's own JVM."""
-    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    return JdbcStore(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", batch_size=2)
+    return JdbcStore(spark, in_memory_database(spark, uuid.uuid4().hex), batch_size=2)
 
 
 @pytest.fixture(params=[ParquetStore, CsvStore, "catalog", "database"])
