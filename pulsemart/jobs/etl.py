@@ -69,6 +69,6 @@ def _audit(parsed: ParsedFiles, audit: TableStore) -> None:
 def _transform(records: DataFrame, settings: StarSettings) -> Star:
     if records.isEmpty():
         return {}
-    star = build_star(with_row_idx(records), settings)
-    # The load reads the fact four times: for two checks, for the store and for the CSV copy.
+    # Both of these come out of a join and are read several times, so each is computed only once.
+    star = build_star(materialize(with_row_idx(records), "responses"), settings)
     return {**star, FACT.name: materialize(star[FACT.name], "fact")}

@@ -95,6 +95,11 @@ def treatment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.treatment_model(read_survey(spark, data_dir, TECH_SURVEY)).scores
 
 
+def treatment_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the treatment model does on responses that it has not learnt from."""
+    return risk.treatment_model(read_survey(spark, data_dir, TECH_SURVEY)).quality()
+
+
 def comment_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring themes of the tech survey's comments and their shares in each work mode."""
     return themes.themes_by_work_mode(read_survey(spark, data_dir, TECH_SURVEY))

@@ -298,7 +298,11 @@ def test_the_treatment_model_ranks_held_out_respondents_well(spark, medium_dir):
     area = np.mean((yes[:, None] > no) + (yes[:, None] == no) / 2)
     assert len(yes) + len(no) == len(held_out) == pytest.approx(0.2 * len(labelled), rel=0.05)
     assert area >= 0.70
-    assert model.held_out_auc == pytest.approx(area, abs=0.002)
+    accuracy = np.mean([*(yes >= 0.5), *(no < 0.5)])
+    brier_score = np.mean([*((1 - yes) ** 2), *(no**2)])
+    assert rows_of(model.quality()) == [
+        pytest.approx((len(held_out), area, accuracy, brier_score), abs=0.002)
+    ]
 
 
 def test_the_treatment_model_scores_everyone(spark, data_dir):
