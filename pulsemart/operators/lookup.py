@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from pulsemart.runtime.frames import fits_broadcast, small_table
 
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+"""The most that a table's values may add up to, uncompressed, for it to be broadcast."""
+
 _BUCKETS_PER_PARTITION = 32
 
 
@@ -24,7 +27,7 @@ class Lookup(NamedTuple):
 def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> DataFrame:
     """Add each table's other columns to the rows that equal it in its key, null equal to null.
 
-    Rows without a match stay, with nulls. A table that fits the broadcast threshold is broadcast.
+    Rows without a match stay, with nulls. A table that proves to be small is broadcast.
     A larger one is joined by shuffle, with the rows of hot keys spread over several tasks and the
     table's rows for those keys repeated to meet them.
 
@@ -38,20 +41,31 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> Data
     for table, on in lookups:
         same_key = [f"{c} {'<=>' if rows.schema[c].nullable else '='} _table_{c}" for c in on]
         renames = {name: f"_table_{name}" for name in on}
-        if fits_broadcast(table):
-            table = F.broadcast(table)
-        elif (hot := _hot_buckets(rows, on)) is not None:
+        is_small = _is_small(table)
+        if not is_small and (hot := _hot_buckets(rows, on)) is not None:
             salt = F.pmod(F.xxhash64(*spread_by), "_ways").cast("int")
             joined = _with_ways(joined, on, hot).withColumn("_salt", salt).drop("_ways")
             every_salt = F.explode(F.expr("sequence(0, _ways - 1)"))
             table = _with_ways(table, on, hot).withColumn("_table_salt", every_salt).drop("_ways")
             same_key.append("_salt = _table_salt")
-        joined = joined.join(
-            table.withColumnsRenamed(renames), F.expr(" AND ".join(same_key)), "left"
-        ).drop(*renames.values(), "_salt", "_table_salt")
+        table = table.withColumnsRenamed(renames).hint("broadcast" if is_small else "merge")
+        joined = joined.join(table, F.expr(" AND ".join(same_key)), "left")
+        joined = joined.drop(*renames.values(), "_salt", "_table_salt")
     return joined
 
 
+def _is_small(table: DataFrame) -> bool:
+    """Whether the table's files are small and so is its text, which may compress without limit."""
+    if not fits_broadcast(table):
+        return False
+    texts = [name for name, data_type in table.dtypes if data_type == "string"]
+    if not texts:
+        return True
+    row_bytes = " + ".join(f"zeroifnull(octet_length(`{name}`))" for name in texts)
+    (size,) = table.selectExpr(f"SUM({8 * len(table.columns)}L + {row_bytes})").first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

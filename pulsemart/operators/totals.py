@@ -47,7 +47,7 @@ def match_flags(attributes: Collection[str]) -> list[str]:
 def label_facts(star: Star, attributes: Sequence[str], parts: Mapping[str, str]) -> DataFrame:
     """Rows whose part columns add up to those of the fact, with the attributes beside them.
 
-    A dimension within the broadcast threshold is joined to the facts as they stream by. Before
+    A dimension that Spark is going to broadcast is joined to the facts as they stream by. Before
     joining a larger one, the facts are summed per key, which happens mostly map-side: the join
     then sees a few rows per key, even for a key that holds a third of all facts.
 
@@ -60,12 +60,10 @@ def label_facts(star: Star, attributes: Sequence[str], parts: Mapping[str, str])
 
     grain = [d.key for d in labels] + [name for name in attributes if dimension_of(name) is None]
     facts = star[FACT.name].selectExpr(*grain, *aliased(parts))
-    for dimension in small:
-        table = F.broadcast(labels[dimension])
-        facts = facts.join(table, dimension.key, "left").drop(dimension.key)
-    for dimension in large:
-        summed = facts.groupBy(*(c for c in facts.columns if c not in parts)).agg(*sums(parts))
-        facts = summed.join(labels[dimension], dimension.key, "left").drop(dimension.key)
+    for dimension in small + large:
+        if dimension in large:
+            facts = facts.groupBy(*(c for c in facts.columns if c not in parts)).agg(*sums(parts))
+        facts = facts.join(labels[dimension], dimension.key, "left").drop(dimension.key)
     return facts
 
 

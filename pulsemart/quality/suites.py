@@ -47,13 +47,14 @@ def check_files_together(parsed: ParsedFiles, suites: Suites = SUITES) -> DataFr
     Every file must have enough columns, a rule applies if any file has its column, and duplicates
     are judged on the known questions, since the files share no other layout.
     """
-    every_dataset = small_table(parsed.rows.sparkSession, zip(suites), "dataset string")
-    rows = union_all([parsed.rows, every_dataset])
+    names = [(dataset,) for dataset in suites]
+    rows = union_all([parsed.rows, small_table(parsed.rows.sparkSession, names, "dataset string")])
     return _check_files(rows, suites, fingerprint(*HEADER_NAMES), ["dataset"])
 
 
 def missing_columns(files: DataFrame) -> DataFrame:
     """One row per file and expected header name that it lacks."""
+    # A plain explode would add a filter on the array, and with it a second parse of the header.
     names = files.select(*FILE_COLUMNS, F.explode_outer(missing_names()).alias("column_name"))
     return names.where("column_name IS NOT NULL")
 

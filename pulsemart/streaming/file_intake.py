@@ -13,6 +13,8 @@ from pulsemart.streaming.job import StreamJob
 from pulsemart.streaming.tables import BATCH_ID, PartitionedTable
 from pulsemart.surveys import ASKED, HEADER_NAMES
 
+SHARD_BYTES = 1024**3
+
 FILE_NAME = ["dataset", "file_name"]
 
 _LEDGER_DDL = (
@@ -31,29 +33,40 @@ class FileIntake(StreamJob):
     """Keeps the records of each file's latest delivery, and a ledger of all deliveries.
 
     The latest delivery is the one with the greatest ``delivered_at``, then ``file_id``, in whatever
-    order they arrive. Each batch stores its records in ``shards`` new partitions, and removing a
-    superseded delivery rewrites only the one partition that holds it.
+    order they arrive. Each batch stores its records in new partitions, its *shards*, of about
+    ``shard_bytes`` of file content each. Removing a superseded delivery rewrites only its shard.
     """
 
-    def __init__(self, spark: SparkSession, root: str, shards: int = 4) -> None:
+    def __init__(self, spark: SparkSession, root: str, shard_bytes: int = SHARD_BYTES) -> None:
         super().__init__(spark, root)
-        self.shards = shards
+        self.shard_bytes = shard_bytes
         self._ledger = PartitionedTable(self.store, "deliveries", _LEDGER_DDL)
         self._records = PartitionedTable(self.store, "records", _RECORDS_DDL, "shard", "string")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The same delivery may land twice. Contents are shuffled only if that has happened.
-        if not batch.groupBy("file_id").count().where("count > 1").isEmpty():
+        lowest_id, most_copies, size = (
+            batch.groupBy("file_id")
+            .agg(F.expr("COUNT(*) AS copies"), F.expr("MAX(octet_length(content)) AS size"))
+            .agg(F.min("file_id"), F.max("copies"), F.sum("size"))
+            .first()
+        )
+        if lowest_id is None:
+            return
+        if most_copies > 1:
             batch = materialize(batch.dropDuplicates(["file_id"]), "deliveries")
-        shard = F.expr(f"'{batch_id}_' || pmod(xxhash64(file_id), {self.shards:d})")
-        known = self._ledger.read().where(F.col(BATCH_ID) < batch_id)
+        shards = 1 + size // self.shard_bytes
+        shard = F.expr(f"'{batch_id}_' || pmod(xxhash64(file_id), {shards})")
+
+        known = self._ledger.read().where(f"{BATCH_ID} < {batch_id} AND file_id >= {lowest_id}")
         arrivals = batch.drop("content").join(known, "file_id", "left_anti")
         self._ledger.replace_partition(batch_id, arrivals.withColumn("shard", shard))
 
         changes = materialize(self._changes_of_winner(batch_id), "changes")
         winners = batch.join(changes.select("winner.file_id"), "file_id", "left_semi")
-        records = parse_deliveries(winners).records.drop("cells")
-        self._records.replace_partitions(records.withColumn("shard", shard))
+        records = parse_deliveries(winners).records.drop("cells").withColumn("shard", shard)
+        # Without this, every task would write a small file into every shard.
+        gathered = records.hint("rebalance", "shard") if shards > 1 else records
+        self._records.replace_partitions(gathered)
         self._remove(changes.where("loser IS NOT NULL").select("loser.*"), batch_id)
 
     def records(self) -> DataFrame:
@@ -78,14 +91,16 @@ class FileIntake(StreamJob):
         """The file names that this batch wins: the ``winner``, and the ``loser`` it displaces."""
         delivery = f"struct(delivered_at, file_id, shard, {BATCH_ID})"
         ledger = self._ledger.read()
+        names = ledger.where(f"{BATCH_ID} = {batch_id}").select(*FILE_NAME).distinct()
+        # Spark moves the join ahead of the grouping when the names are few enough to broadcast.
         return (
             ledger.where(f"{BATCH_ID} <= {batch_id}")
-            .join(ledger.where(f"{BATCH_ID} = {batch_id}"), FILE_NAME, "left_semi")
             .groupBy(*FILE_NAME)
             .agg(
                 F.expr(f"MAX({delivery}) AS winner"),
                 F.expr(f"MAX(IF({BATCH_ID} < {batch_id}, {delivery}, NULL)) AS loser"),
             )
+            .join(names, FILE_NAME, "left_semi")
             .where(f"winner.{BATCH_ID} = {batch_id}")
         )
 

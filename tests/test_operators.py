@@ -13,7 +13,8 @@ from pulsemart.operators.best_match import best_matches
 from pulsemart.operators.components import connected_components
 from pulsemart.operators.lookup import Lookup, look_up
 from pulsemart.operators.numbering import number_rows, running_offsets
-from pulsemart.runtime.frames import small_table
+from pulsemart.runtime.frames import fits_broadcast, small_table
+from pulsemart.runtime.scratch import materialize
 from tests.comparison import plan_of, rows_of, setting
 
 
@@ -81,6 +82,13 @@ def test_only_tables_within_the_threshold_are_broadcast(spark):
         assert "Broadcast" not in plan_of(look_up(rows, Lookup(table, ["id"]), spread_by=["id"]))
 
 
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
+    rows = spark.range(20_000, numPartitions=1)
+    table = materialize(rows.withColumn("text", F.repeat(F.lit("x"), 10_000)))
+    assert fits_broadcast(table)
+    assert "Broadcast" not in plan_of(look_up(rows, Lookup(table, ["id"]), spread_by=["id"]))
+
+
 def test_best_match_equals_scoring_every_pair(spark, join_strategy):
     draw = random.Random(0)
     values = [None, "a", "A", "b", "c", "É", "é", " a"]

@@ -88,6 +88,7 @@ def test_repeated_facts_count_once_however_late(spark, root, deliver, join_strat
     ]:
         job = deliver(WorkModeIndicators(spark, root, star[DIM_WORK.name]), FACT.ddl, rows, crash)
     assert rows_of(job.result()) == rows_of(KPI_BY_WORK_MODE.run(star))
+    assert any(root.glob("_progress/state/**/*.changelog"))
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
@@ -135,14 +136,15 @@ def delivery(file_id, name, day, records):
     }
 
 
-def test_only_the_latest_delivery_of_a_file_is_stored(spark, root, deliver):
+@pytest.mark.parametrize("shard_bytes", [10, 10_000])
+def test_only_the_latest_delivery_of_a_file_is_stored(spark, root, deliver, shard_bytes):
     batches = [
         [delivery(1, "kept", 5, 1), delivery(2, "tied", 5, 2), delivery(3, "emptied", 5, 3)],
         [delivery(4, "kept", 4, 4), delivery(5, "tied", 5, 5), delivery(1, "kept", 5, 1)],
-        [delivery(6, "emptied", 6, 0), delivery(7, "tied", 7, 7), delivery(8, "tied", 6, 8)],
+        [delivery(6, "emptied", 6, 0), delivery(7, "tied", 7, 7), delivery(8, "tied", 6, 8)] * 2,
     ]
     for number, rows in enumerate(batches):
-        job = deliver(FileIntake(spark, root, shards=1), DELIVERIES_DDL, rows, crash=number == 1)
+        job = deliver(FileIntake(spark, root, shard_bytes), DELIVERIES_DDL, rows, crash=number == 1)
     assert rows_of(job.result().drop("dataset")) == [
         ("emptied", 6, 2, 0), ("kept", 1, 2, 1), ("tied", 7, 4, 7)
     ]
@@ -151,7 +153,7 @@ def test_only_the_latest_delivery_of_a_file_is_stored(spark, root, deliver):
 
 
 def test_a_crash_while_a_shard_is_replaced_loses_no_records(spark, root, deliver, monkeypatch):
-    job = FileIntake(spark, root, shards=1)
+    job = FileIntake(spark, root)
     deliver(job, DELIVERIES_DDL, [delivery(1, "neighbour", 1, 2), delivery(2, "replaced", 1, 3)])
     replace_partitions = PartitionedTable.replace_partitions
 
@@ -164,5 +166,5 @@ def test_a_crash_while_a_shard_is_replaced_loses_no_records(spark, root, deliver
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(PartitionedTable, "replace_partitions", crash_with_the_old_shard_gone)
         deliver(job, DELIVERIES_DDL, [delivery(3, "replaced", 2, 1)])
-    job = deliver(FileIntake(spark, root, shards=1), DELIVERIES_DDL, [])
+    job = deliver(FileIntake(spark, root), DELIVERIES_DDL, [])
     assert rows_of(job.records().groupBy("file_id").count()) == [(1, 2), (3, 1)]
