@@ -23,8 +23,8 @@ def stratified_sample(responses: DataFrame, per_stratum: int = 30, seed: int = 0
     """Draw up to ``per_stratum`` responses per work mode and industry, weighted back to all.
 
     The draw takes the lowest hashes of ``row_idx``, so it is the same however the input is split.
-    Spark applies the rank limit before the shuffle too: even the largest stratum sends only
-    ``per_stratum`` rows from each task.
+    Spark applies a rank limit of up to 1,000 before the shuffle too: even the largest stratum then
+    sends only ``per_stratum`` rows from each task.
     """
     members = conform(responses, *STRATA)
     sizes = members.groupBy(*STRATA).agg(F.count(F.lit(1)).alias("stratum_n"))

@@ -26,6 +26,15 @@ from pulsemart.streaming.tables import PartitionedTable, StreamTable
 
 log = logging.getLogger(__name__)
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class MonthlyIndicators(StreamJob):
     """The headline indicators by month of submission and work mode, from raw responses.
@@ -42,6 +51,10 @@ class MonthlyIndicators(StreamJob):
         ddl = f"work_mode string, {ddl_of(self.MEASURES)}"
         self._months = PartitionedTable(self.store, "monthly_kpis", ddl, "month_start", "date")
 
+    def query_settings(self) -> dict[str, str]:
+        """Responses are summed before the shuffle, so few partitions do however many arrive."""
+        return {_PARTITIONS: "4"}
+
     def plan(self, stream: DataFrame) -> DataFrame:
         parts = parts_of(self.MEASURES)
         attributes = Answers(stream).attributes("record_date", "work_mode", "has_support")
@@ -65,17 +78,25 @@ class MonthlyIndicators(StreamJob):
 
 
 class RepeatAwareJob(StreamJob):
-    """A job that remembers every distinct row and keeps running totals of its batches."""
+    """A job that remembers every distinct row and keeps running totals of its batches.
+
+    Args:
+        spark: the session.
+        root: folder for its tables and its progress.
+        state_partitions: how many ways the remembered rows are split; one per core by default.
+            Every batch saves every partition, and the number is fixed by the job's first start.
+    """
 
     output_mode = "update"
 
-    # The state grows with the stream, so it belongs on disk and is saved as changes only.
-    query_settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None) -> None:
+        super().__init__(spark, root)
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+
+    def query_settings(self) -> dict[str, str]:
+        """The state grows with the stream, so by default it is on disk and saved as changes."""
+        on_disk = {name: self.spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        return {**on_disk, _PARTITIONS: str(self.state_partitions)}
 
     @staticmethod
     def first_sightings(stream: DataFrame) -> DataFrame:
@@ -109,8 +130,14 @@ class RepeatAwareJob(StreamJob):
 class WorkModeIndicators(RepeatAwareJob):
     """The indicators by work mode over a stream of facts, with repeated facts counted once."""
 
-    def __init__(self, spark: SparkSession, root: str, work_dimension: DataFrame) -> None:
-        super().__init__(spark, root)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        work_dimension: DataFrame,
+        state_partitions: int | None = None,
+    ) -> None:
+        super().__init__(spark, root, state_partitions)
         self.work_dimension = work_dimension
         ddl = f"work_mode string, {ddl_of(KPI_BY_WORK_MODE.measures)}"
         self._result = StreamTable(self.store, "kpi_by_work_mode", ddl)
@@ -133,8 +160,8 @@ class WorkModeIndicators(RepeatAwareJob):
 class QualityMonitor(RepeatAwareJob):
     """Duplicates and implausible ages and hours per day of submission. Violations only warn."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None) -> None:
+        super().__init__(spark, root, state_partitions)
         counts = "n bigint, duplicates bigint, bad_age bigint, bad_hours bigint"
         ddl = f"record_date date, {counts}, passed boolean"
         self._result = StreamTable(self.store, "daily_quality", ddl)

@@ -30,7 +30,6 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    query_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -44,6 +43,10 @@ class StreamJob(ABC):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date. Applying a batch again must change nothing."""
 
+    def query_settings(self) -> dict[str, str]:
+        """Session settings that should hold for this job's query alone."""
+        return {}
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, or without one until the waiting input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -54,7 +57,7 @@ class StreamJob(ABC):
             .foreachBatch(self._apply_and_tidy)
             .trigger(**trigger)
         )
-        with _defaults(self.spark, self.query_settings):
+        with _overridden(self.spark, self.query_settings()):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -67,13 +70,16 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset session settings for the block. A query keeps those it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the block. A query keeps those that it was started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

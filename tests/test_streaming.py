@@ -20,13 +20,7 @@ from pulsemart.streaming.star_loader import StarLoader
 from pulsemart.streaming.tables import PartitionedTable
 from pulsemart.surveys import REMOTE_WORK
 from tests import sample_data
-from tests.comparison import rows_of, setting
-
-
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    with setting(spark, "spark.sql.shuffle.partitions", "2"):
-        yield
+from tests.comparison import rows_of
 
 
 @pytest.fixture
@@ -86,7 +80,8 @@ def test_repeated_facts_count_once_however_late(spark, root, deliver, join_strat
     for rows, crash in [
         (facts[:600] + facts[:50], True), ([], False), (facts[600:], True), (facts, False)
     ]:
-        job = deliver(WorkModeIndicators(spark, root, star[DIM_WORK.name]), FACT.ddl, rows, crash)
+        job = WorkModeIndicators(spark, root, star[DIM_WORK.name], state_partitions=2)
+        deliver(job, FACT.ddl, rows, crash)
     assert rows_of(job.result()) == rows_of(KPI_BY_WORK_MODE.run(star))
     assert any(root.glob("_progress/state/**/*.changelog"))
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
@@ -108,6 +103,7 @@ def test_a_late_response_rewrites_only_its_own_month(spark, root, deliver):
         (datetime.date(2024, 1, 1), "Remote", 2, 6, 50, 0, 0),
         (datetime.date(2024, 1, 1), "Unknown", 1, 7.33, 0, 0, 0),
     ]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert untouched and all(path.exists() for path in untouched)
 
 
