@@ -14,7 +14,7 @@ from pulsemart.surveys import ROW_IDX
 MIN_TYPO_LENGTH = 6
 """Shorter words that differ in one letter are more often different words than typos."""
 
-_DIGEST_LENGTH = 64
+_BLOCK = 128
 
 
 def spelling_groups(
@@ -55,13 +55,20 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     Forms are one edit apart exactly when they share such a gapped form, so each is linked to the
     smallest node that shares it, and no pairs are compared. At most one form per Unicode
     character can fill a gap, which bounds the groups.
+
+    Only the block around the gap is written out. One digest per block stands for the remainder,
+    which keeps an answer of many thousand characters affordable.
     """
-    one_removed = "IF(gap < length(form), left(form, gap) || substr(form, gap + 2), NULL)"
-    shortened = f"IF(length(rest) < {_DIGEST_LENGTH}, rest, sha2(rest, 256)) AS rest"
+    near = f"substr(form, start + 1, {_BLOCK} + removed)"
+    far = f"left(form, start) || substr(form, start + 1 + {_BLOCK} + removed)"
+    same_gapped_form = Window.partitionBy("start", "gap", "near", "far")
     return (
-        forms.selectExpr("*", "explode(sequence(0, length(form))) AS gap")
-        .selectExpr("node", "gap", f"stack(2, form, {one_removed}) AS rest")
-        .where("rest IS NOT NULL")
-        .selectExpr("node AS a", "gap", shortened)
-        .select("a", F.min("a").over(Window.partitionBy("gap", "rest")).alias("b"))
+        forms.withColumn("start", F.expr(f"explode(sequence(0, length(form), {_BLOCK}))"))
+        .withColumn("removed", F.expr("explode(array(0, 1))"))
+        .selectExpr("node", "start", "removed", f"{near} AS near", f"{far} AS far")
+        .withColumn("far", F.expr("IF(far = '', far, sha2(far, 256))"))
+        .withColumn("gap", F.expr(f"explode(sequence(0, least(length(near), {_BLOCK - 1})))"))
+        .where("gap + removed <= length(near)")
+        .withColumn("near", F.expr("left(near, gap) || substr(near, gap + 1 + removed)"))
+        .select(F.col("node").alias("a"), F.min("node").over(same_gapped_form).alias("b"))
     )

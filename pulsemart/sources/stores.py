@@ -173,7 +173,8 @@ class JdbcStore(TableStore):
         url: JDBC address of the database.
         properties: further options of Spark's JDBC source, such as ``user``, ``password`` or
             ``cascadeTruncate`` for tables with foreign keys.
-        connections: how many tasks talk to the database at once.
+        connections: how many tasks talk to the database at once. Reading over several needs
+            standard SQL's ``MOD`` and double-quoted names, as in PostgreSQL.
         batch_size: rows per insert.
     """
 
@@ -221,7 +222,7 @@ class JdbcStore(TableStore):
             for field in table.schema
             if isinstance(field.dataType, IntegralType)
         )
-        if not remainders:
+        if ways == 1 or not remainders:
             return table
         shares = [f"MOD({remainders}, {ways}) = {share}" for share in range(ways)]
         return self.spark.read.jdbc(self.url, name, predicates=shares, properties=self.properties)

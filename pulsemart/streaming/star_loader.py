@@ -14,7 +14,13 @@ from pulsemart.operators.dimensions import (
     support_dimension,
     time_dimension,
 )
-from pulsemart.plans.star import PROFILE_DIMENSIONS, StarSettings, build_fact
+from pulsemart.plans.star import (
+    PROFILE_DIMENSIONS,
+    StarSettings,
+    attach_keys,
+    exact_lookups,
+    unkeyed_facts,
+)
 from pulsemart.runtime.scratch import materialize
 from pulsemart.runtime.threads import concurrently
 from pulsemart.schema import DIM_SUPPORT, DIM_TIME, FACT, TABLE_NAMES, Dimension, Star
@@ -50,7 +56,7 @@ class StarLoader(StreamJob):
         members = concurrently(
             self.spark, lambda d: (d.name, self._extend(d, responses, batch_id)), PROFILE_DIMENSIONS
         )
-        facts = build_fact(responses, dict(members), self.settings)
+        facts = attach_keys(unkeyed_facts(responses, self.settings), exact_lookups(dict(members)))
         self._tables[FACT.name].replace_partition(batch_id, facts)
 
     def star(self) -> Star:

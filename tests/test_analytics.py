@@ -245,11 +245,23 @@ def test_spelling_groups_with_dense_links_chains_and_long_texts(spark, join_stra
     words = ["".join(draw.choices("aA😕b", k=draw.randint(4, 8))) for _ in range(400)]
     words += ["chain" + "n" * extra for extra in range(70)]
     words += ["w" * 2000 + ending for ending in ("", "x", "xyz")]
+    for length, place in itertools.product((128, 129, 300), (0, 126, 127, 128, 256, 299)):
+        for replacement, dropped in (("", 1), ("#", 1), ("#", 0), ("##", 1)):
+            text = "".join(draw.choices("abcdé", k=length))
+            words += [text, text[:place] + replacement + text[place + dropped :]]
     responses = sample_data.responses(spark, [{"industry": word} for word in words])
     found = spellings.spelling_groups(responses, "industry")
     assert rows_of(found) == groups_by_comparing_all_pairs(Counter(words))
 
 
+def test_a_typo_deep_inside_a_huge_answer_is_found(spark):
+    text = "".join(random.Random(0).choices("abcdé ", k=60_000))
+    words = [text, text, text[:40_000] + text[40_001:]]
+    responses = sample_data.responses(spark, [{"industry": word} for word in words])
+    groups = spellings.spelling_groups(responses, "industry").collect()
+    assert [(row.canonical == text, row.group_n) for row in groups] == [(True, 3)] * 2
+
+
 def test_stress_risk_is_the_maximum_likelihood_fit(spark, data_dir):
     people = sql_rows(
         data_dir,

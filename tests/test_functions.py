@@ -8,6 +8,8 @@ import itertools
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pulsemart.functions import categories, keys, parsing, scores
@@ -48,6 +50,22 @@ def test_numbers(check):
     )
 
 
+@settings(max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@given(
+    numbers=st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=20),
+    days=st.lists(st.dates(datetime.date(1678, 1, 1), datetime.date(2261, 12, 31)), min_size=20),
+)
+def test_any_number_and_day_is_read_back_from_its_text(check, numbers, days):
+    check(parsing.to_number, {number: [repr(number), f" {number:+.17e}"] for number in numbers})
+    check(parsing.to_date, {day: [str(day), f"{day.month}/{day.day}/{day.year}"] for day in days})
+
+
+def test_exactly_the_supported_years_are_read(spark):
+    days = spark.range(10_000).selectExpr("id", "lpad(id, 4, '0') || '-06-15' AS text")
+    years = days.where(F.isnotnull(parsing.to_date(F.col("text")))).collect()
+    assert sorted(row.id for row in years) == list(range(1678, 2262))
+
+
 def test_whole_numbers_round_halves_away_from_zero(check):
     check(
         parsing.to_whole_number,
