@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemart.jobs.extract import RawInput, extract
+from pulsemart.jobs.extract import Extraction, RawInput, extract
 from pulsemart.jobs.load import LOAD_REPORT_DDL, load_star_or_csv
 from pulsemart.jobs.validate import deliver_verdict
 from pulsemart.operators.ordinals import with_row_idx
@@ -17,7 +17,6 @@ from pulsemart.runtime.frames import small_table
 from pulsemart.runtime.scratch import materialize, scratch_scope
 from pulsemart.runtime.threads import side_by_side
 from pulsemart.schema import FACT, Star
-from pulsemart.sources.deliveries import ParsedFiles
 from pulsemart.sources.stores import CsvStore, ParquetStore, TableStore
 from pulsemart.surveys import REMOTE_WORK
 
@@ -36,8 +35,8 @@ def run_etl(
     Args:
         spark: the session.
         raw: where the surveys' CSV files are.
-        output_dir: gets ``csv`` with a copy of each table, ``audit`` with the validation report
-            and the set-aside records, and ``warehouse`` with the star unless a store is given.
+        output_dir: gets ``csv`` with a copy of each table, ``audit`` with what was read, set
+            aside and validated, and ``warehouse`` with the star unless a store is given.
         store: where to load the star. If it fails, the CSV copies are all that is written.
         settings: how to build the star.
 
@@ -48,12 +47,12 @@ def run_etl(
     csv_copies = CsvStore(spark, filesystem.join(output_dir, "csv"))
     audit = CsvStore(spark, filesystem.join(output_dir, "audit"))
     with scratch_scope(spark):
-        parsed = extract(spark, raw)
+        extraction = extract(spark, raw, stage=True)
         # Validation only warns, so the build need not wait for it.
         _, star = side_by_side(
             spark,
-            lambda: _audit(parsed, audit),
-            lambda: _transform(parsed.of(REMOTE_WORK.dataset).records, settings),
+            lambda: _audit(extraction, audit),
+            lambda: _transform(extraction.parsed.datasets[REMOTE_WORK.dataset], settings),
         )
         if not star:
             log.error("There are no remote-work records, so nothing was loaded")
@@ -61,7 +60,9 @@ def run_etl(
         return load_star_or_csv(star, store, csv_copies)
 
 
-def _audit(parsed: ParsedFiles, audit: TableStore) -> None:
+def _audit(extraction: Extraction, audit: TableStore) -> None:
+    parsed = extraction.parsed
+    audit.replace("extraction_summary", extraction.summary())
     audit.replace("validation_report", deliver_verdict(check_files_together(parsed)))
     audit.replace("set_aside_records", parsed.set_aside)
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.quality.suites import missing_columns, missing_names
-from pulsemart.sources.deliveries import HEADER, RECORD, SET_ASIDE, ParsedFiles, parse_deliveries
+from pulsemart.runtime.scratch import materialize
+from pulsemart.sources.deliveries import ParsedFiles, parse_deliveries
 from pulsemart.sources.raw_folder import read_raw_files, survey_locations
 from pulsemart.surveys import SURVEYS
 
@@ -19,8 +21,42 @@ RawInput = str | Mapping[str, str] | DataFrame
 """A raw folder, a location for each dataset, or a DataFrame with one delivered file per row."""
 
 
-def extract(spark: SparkSession, raw: RawInput) -> ParsedFiles:
-    """Parse the files once, into scratch. A file that lacks columns is read all the same.
+@dataclass(frozen=True)
+class Extraction:
+    """What the extraction hands on.
+
+    Attributes:
+        parsed: the files' rows; its ``datasets`` are both surveys' records by name.
+        inventory: one row per file, with its numbers of ``records`` and of ``set_aside`` ones.
+    """
+
+    parsed: ParsedFiles
+    inventory: DataFrame
+
+    def summary(self) -> DataFrame:
+        """One row per survey with its files, kept and set-aside records, and incomplete files."""
+        counts = ("files", "records", "set_aside", "incomplete_files")
+
+        def row_of(dataset: str) -> str:
+            own = (f"zeroifnull(SUM(IF(dataset = '{dataset}', {n}, 0))) AS {n}" for n in counts)
+            total = "zeroifnull(SUM(records)) AS total_records"
+            return f"struct('{dataset}' AS dataset, {', '.join(own)}, {total})"
+
+        rows = ", ".join(row_of(survey.dataset) for survey in SURVEYS)
+        return (
+            self.inventory.withColumn("files", F.lit(1))
+            .withColumn("incomplete_files", (F.size(missing_names()) > 0).cast("int"))
+            .selectExpr(f"inline(array({rows}))")
+        )
+
+
+def extract(spark: SparkSession, raw: RawInput, *, stage: bool = False) -> Extraction:
+    """Take stock of the files. One that lacks expected columns is read all the same.
+
+    Args:
+        spark: the session.
+        raw: where the files are.
+        stage: parse the records once, into scratch. This pays off if several steps read them.
 
     Raises:
         FileNotFoundError: if either survey's location is missing.
@@ -29,40 +65,17 @@ def extract(spark: SparkSession, raw: RawInput) -> ParsedFiles:
         parsed = parse_deliveries(raw)
     else:
         parsed = read_raw_files(spark, raw if isinstance(raw, Mapping) else survey_locations(raw))
-    staged = parsed.staged()
-    warn_of_missing_columns(missing_columns(staged.files))
-    return staged
+    if stage:
+        parsed = parsed.staged()
+    inventory = materialize(parsed.inventory(), "inventory")
+    warn_of_missing_columns(missing_columns(inventory))
+    return Extraction(parsed, inventory)
 
 
 def warn_of_missing_columns(missing: DataFrame) -> None:
-    """Log one warning per dataset, naming each expected column that some of its files lack."""
+    """Log one warning per dataset, naming each expected column and how many files lack it."""
     counts = sorted(missing.groupBy("dataset", "column_name").count().collect())
     for survey in SURVEYS:
         lacking = [f"{name} ({n})" for dataset, name, n in counts if dataset == survey.dataset]
         if lacking:
             log.warning("%s files lack expected columns: %s", survey.dataset, ", ".join(lacking))
-
-
-def extraction_summary(parsed: ParsedFiles) -> DataFrame:
-    """One row per survey with its files, kept and set-aside records, and incomplete files."""
-    conditions = {
-        "files": f"kind = '{HEADER}'",
-        "records": f"kind = '{RECORD}'",
-        "set_aside": f"kind = '{SET_ASIDE}'",
-        "incomplete_files": "incomplete",
-    }
-    datasets = [survey.dataset for survey in SURVEYS]
-
-    def summary(dataset: str) -> str:
-        counts = (
-            f"COUNT_IF(dataset = '{dataset}' AND {condition}) AS {name}"
-            for name, condition in conditions.items()
-        )
-        total = f"COUNT_IF({conditions['records']}) AS total_records"
-        return f"struct('{dataset}' AS dataset, {', '.join(counts)}, {total})"
-
-    return (
-        parsed.rows.where(F.col("dataset").isin(datasets))
-        .withColumn("incomplete", F.expr(conditions["files"]) & (F.size(missing_names()) > 0))
-        .selectExpr(f"inline(array({', '.join(map(summary, datasets))}))")
-    )

@@ -1,9 +1,4 @@
-"""Gapless numbering in a global order, without sending the rows through one task.
-
-The rows are sorted into ranges and written to scratch, so that the sampled range bounds cannot
-shift between the steps that follow. Each range is then numbered by itself and moved by the total
-of the ranges before it.
-"""
+"""Gapless numbering in a global order, without sending the rows through one task."""
 
 from __future__ import annotations
 
@@ -16,44 +11,45 @@ from pulsemart.runtime.scratch import materialize
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
-) -> DataFrame:
-    """Add a bigint column that counts the rows from ``start`` in an order without ties."""
-    ranged = _in_ranges(rows, order)
-    ranges = ranged.groupBy("_range").agg(F.count(F.lit(1)), F.min("_position")).collect()
-    shifts = [0] * (max((index for index, _, _ in ranges), default=0) + 1)
-    for index, size, first_position in sorted(ranges):
-        shifts[index] = start - first_position
-        start += size
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_range]"
-    return ranged.withColumn(name, F.expr(f"_position + {shift}")).drop("_range", "_position")
-
-
-def running_offsets(
-    rows: DataFrame, order: Sequence[str], size: str, name: str, within: Sequence[str]
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 1,
+    size: str | None = None,
 ) -> DataFrame:
-    """Add the sum of ``size`` over the earlier rows of the same ``within`` group."""
-    ranged = _in_ranges(rows, [*within, *order])
-    by_range = [*within, "_range"]
-    earlier_ranges = total_before(size, Window.partitionBy(*within).orderBy("_range"))
-    range_offsets = (
-        ranged.groupBy(*by_range)
-        .agg(F.sum(size).alias(size))
-        .select(*by_range, earlier_ranges.alias("_range_offset"))
-    )
-    earlier_rows = total_before(size, Window.partitionBy(*by_range).orderBy("_position"))
-    return ranged.join(range_offsets, by_range).select(
-        *rows.columns, (F.col("_range_offset") + earlier_rows).alias(name)
+    """Add a bigint column that counts the rows.
+
+    The rows are sorted into ranges, numbered within each, and written to scratch so that the
+    sampled range bounds can no longer shift. Each range is then moved up by the total of the
+    ranges before it; only those totals, one per partition, are collected.
+
+    Args:
+        rows: the rows to number.
+        order: a sort order without ties.
+        name: name of the new column.
+        start: the first row's number.
+        size: a column that says how many numbers each row takes up, if not one.
+    """
+    ranged = (
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
+    if size:
+        in_range = Window.partitionBy("_range").orderBy(name)
+        ranged = ranged.withColumn(name, total_before(size, in_range))
+    ranged = materialize(ranged, "ranges")
+
+    ranges = sorted(ranged.groupBy("_range").agg(F.min(name), F.sum(size or F.lit(1))).collect())
+    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
+    for index, first_number, total in ranges:
+        shifts[index] = start - first_number
+        start += total
+    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_range]")
+    return ranged.withColumn(name, F.col(name) + shift).drop("_range")
 
 
 def total_before(value: Column | str, window: WindowSpec) -> Column:
     """The sum over the rows that precede each row in the window; 0 for the first."""
     preceding = window.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(preceding), F.lit(0))
-
-
-def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places)
-    return materialize(ranged, "ranges")

@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.operators.lookup import Lookup, look_up
-from pulsemart.operators.numbering import running_offsets
-from pulsemart.runtime.scratch import materialize
+from pulsemart.operators.numbering import number_rows
 from pulsemart.surveys import ROW_IDX
 
 
 def with_row_idx(records: DataFrame) -> DataFrame:
-    """Number each dataset's records from 0 without gaps, by ``file_id`` and then ``record_no``.
+    """Number one survey's records from 0 without gaps, by ``file_id`` and then ``record_no``.
 
     Only one row per file is sorted: a record's position is its number within its file plus the
     records of all earlier files. The records are read more than once, so stage parsed ones first.
     """
-    sizes = records.groupBy("dataset", "file_id").count()
-    offsets = running_offsets(sizes, ["file_id"], "count", "_offset", within=["dataset"])
-    by_file = Lookup(materialize(offsets.select("file_id", "_offset"), "offsets"), ["file_id"])
+    sizes = records.groupBy("file_id").count()
+    offsets = number_rows(sizes, ["file_id"], "_offset", start=0, size="count").drop("count")
     return (
-        look_up(records, by_file, spread_by=["record_no"])
+        look_up(records, Lookup(offsets, ["file_id"]), spread_by=["record_no"])
         .withColumn(ROW_IDX, F.expr("_offset + record_no"))
         .drop("_offset")
     )

@@ -12,14 +12,14 @@ from pulsemart.functions.measures import formulas, parts_of, sums
 from pulsemart.operators.numbering import number_rows
 from pulsemart.operators.totals import (
     Conditions,
-    dimensions_of,
+    dimension_of,
     label_facts,
     match_flags,
     restrict,
 )
 from pulsemart.runtime.frames import fits_broadcast
 from pulsemart.runtime.scratch import materialize
-from pulsemart.schema import Star
+from pulsemart.schema import FACT, Star
 
 ROW_NO = "row_no"
 
@@ -77,10 +77,11 @@ class Report:
 
     def _numbered(self, star: Star, rows: DataFrame) -> DataFrame:
         order = [_sort_key(name) for name in dict.fromkeys([*self.order, *self.by])]
-        # One window may number the groups only when the limit or the dimensions' size bounds them.
+        sources = {dimension_of(attribute) or FACT for attribute in self.by}
+        # One window may number the groups only if the limit or their sources' size bounds them.
         if self.limit is not None:
             rows = rows.orderBy(*order).limit(self.limit)
-        elif not all(fits_broadcast(star[d.name]) for d in dimensions_of(self.by)):
+        elif not all(fits_broadcast(star[table.name]) for table in sources):
             return number_rows(rows, order, ROW_NO)
         return rows.withColumn(ROW_NO, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 

@@ -33,7 +33,7 @@ def check_tables(datasets: Mapping[str, DataFrame], suites: Suites = SUITES) ->
         layout = {"dataset": F.lit(dataset), "column_count": F.lit(len(answers))}
         return _verdicts(rows.withColumns(layout), {dataset: suites[dataset]}, ["dataset"])
 
-    return _judge(union_all(verdicts(*item) for item in datasets.items()), suites, ["dataset"])
+    return _combine(union_all(verdicts(*item) for item in datasets.items()), suites, ["dataset"])
 
 
 def check_each_file(parsed: ParsedFiles, suites: Suites = SUITES) -> DataFrame:
@@ -72,7 +72,7 @@ def missing_names() -> Column:
 def _check_files(rows: DataFrame, suites: Suites, identity: Column, by: Sequence[str]) -> DataFrame:
     rows = rows.where(F.col("dataset").isin(*suites))
     rows = rows.withColumn("identity", F.when(F.col("kind") == RECORD, identity))
-    return _judge(_verdicts(rows, suites, by), suites, by)
+    return _combine(_verdicts(rows, suites, by), suites, by)
 
 
 def _verdicts(rows: DataFrame, suites: Suites, by: Sequence[str]) -> DataFrame:
@@ -96,7 +96,7 @@ def _verdicts(rows: DataFrame, suites: Suites, by: Sequence[str]) -> DataFrame:
     return rows.select(*by, "identity", *by_rule)
 
 
-def _judge(verdicts: DataFrame, suites: Suites, by: Sequence[str]) -> DataFrame:
+def _combine(verdicts: DataFrame, suites: Suites, by: Sequence[str]) -> DataFrame:
     every_row = {rule.name: rule.every_row for rules in suites.values() for rule in rules}
     combined = [
         F.expr(f"{'BOOL_AND' if every else 'BOOL_OR'}({name}) AS {name}")

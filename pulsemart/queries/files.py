@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.jobs.etl import run_etl
-from pulsemart.jobs.extract import extract, extraction_summary
+from pulsemart.jobs.extract import extract
 from pulsemart.operators.conform import SCORE_QUESTIONS, Answers, conform, score_responses
 from pulsemart.operators.ordinals import with_row_idx
 from pulsemart.plans.star import PROFILE_ATTRIBUTES
+from pulsemart.runtime.frames import union_all
 from pulsemart.runtime.scratch import materialize, scratch_folder
+from pulsemart.runtime.threads import concurrently
 from pulsemart.sources.deliveries import parse_deliveries
 from pulsemart.sources.tables import read_deliveries
-from pulsemart.surveys import ASKED, REMOTE_WORK, ROW_IDX, TECH_SURVEY, Survey
+from pulsemart.surveys import ASKED, REMOTE_WORK, ROW_IDX, SURVEYS, TECH_SURVEY, Survey
 
 _RECORD_KEY = ("file_id", "record_no")
 
@@ -26,7 +28,7 @@ def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extraction alone and count each survey's files and records."""
-    return extraction_summary(extract(spark, read_deliveries(spark, data_dir)))
+    return extract(spark, read_deliveries(spark, data_dir)).summary()
 
 
 def csv_scan_remote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,9 @@ def set_aside_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's position in its survey across all files, and the pseudonym that follows."""
     ages = _records(spark, data_dir).select(*_RECORD_KEY, "dataset", ASKED, "age")
-    records = with_row_idx(materialize(ages, "records"))
+    staged = materialize(ages, "records")
+    by_survey = [staged.where(F.col("dataset") == survey.dataset) for survey in SURVEYS]
+    records = union_all(concurrently(spark, with_row_idx, by_survey))
     return conform(records, "employee_id", keep=(*_RECORD_KEY, "dataset", ROW_IDX))
 
 

@@ -40,14 +40,17 @@ class ParsedFiles:
 
     @property
     def files(self) -> DataFrame:
+        """One row per file, with its layout."""
         return self.rows.where(f"kind = '{HEADER}'").select(*FILE_COLUMNS, "column_count", ASKED)
 
     @property
     def records(self) -> DataFrame:
+        """The kept records, with their answers."""
         return self.rows.where(f"kind = '{RECORD}'").drop("kind", "text")
 
     @property
     def set_aside(self) -> DataFrame:
+        """The records with surplus fields, as text."""
         return self.rows.where(f"kind = '{SET_ASIDE}'").select(*FILE_COLUMNS, "record_no", "text")
 
     @property
@@ -55,6 +58,13 @@ class ParsedFiles:
         """Each survey's kept records by dataset name."""
         return {survey.dataset: self.of(survey.dataset).records for survey in SURVEYS}
 
+    def inventory(self) -> DataFrame:
+        """One row per file with what it ``asked`` and its ``records`` and ``set_aside`` counts."""
+        return self.rows.groupBy(*FILE_COLUMNS, ASKED).agg(
+            F.expr(f"COUNT_IF(kind = '{RECORD}') AS records"),
+            F.expr(f"COUNT_IF(kind = '{SET_ASIDE}') AS set_aside"),
+        )
+
     def of(self, dataset: str) -> ParsedFiles:
         """The files of one survey."""
         return ParsedFiles(self.rows.where(F.col("dataset") == dataset))

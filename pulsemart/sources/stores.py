@@ -79,7 +79,7 @@ class FolderStore(TableStore):
         Raises:
             FileExistsError: if something else is there, as after a mistyped root.
         """
-        path, record = self.path(name), self.path(f"_claimed_{name}")
+        path, record = self.path(name), filesystem.join(self.root, "_claimed", name)
         if not filesystem.exists(self.spark, record):
             if filesystem.exists(self.spark, path):
                 raise FileExistsError(f"{path} was not made by this library and is left alone.")

@@ -156,7 +156,7 @@ def test_each_answer_is_written_in_full_and_in_order(spark, tmp_path, archive, a
 
 
 def test_extraction_warns_of_missing_columns_and_hands_on_both_surveys(spark, raw_dir, caplog):
-    datasets = extract(spark, raw_dir).datasets
+    datasets = extract(spark, raw_dir).parsed.datasets
     assert {name: rows.count() for name, rows in datasets.items()} == {
         "remote_work": 3, "tech_survey": 1
     }

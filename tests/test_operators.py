@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pulsemart.operators.best_match import best_matches
 from pulsemart.operators.components import connected_components
 from pulsemart.operators.lookup import Lookup, look_up
-from pulsemart.operators.numbering import number_rows, running_offsets
+from pulsemart.operators.numbering import number_rows
 from pulsemart.runtime.frames import fits_broadcast, small_table
 from pulsemart.runtime.scratch import materialize
 from tests.comparison import plan_of, rows_of, setting
@@ -39,16 +39,11 @@ def test_numbering_follows_any_sort_order(spark, many_partitions):
     assert dict(numbered.collect()) == {None: 1, "é": 2, "a": 3, "B": 4}
 
 
-def test_running_offsets_restart_in_each_group(spark, many_partitions):
-    draw = random.Random(0)
-    rows = [(draw.choice("aab"), place, draw.randrange(5)) for place in range(500)]
-    so_far, expected = Counter(), []
-    for group, place, size in rows:
-        expected.append((group, place, size, so_far[group]))
-        so_far[group] += size
-    sizes = small_table(spark, rows, "group string, place int, size bigint").repartition(3)
-    offsets = running_offsets(sizes, ["place"], "size", "offset", ["group"])
-    assert rows_of(offsets) == sorted(expected)
+def test_rows_can_take_up_several_numbers_or_none(spark, many_partitions):
+    sizes = random.Random(0).choices(range(5), k=500)
+    rows = small_table(spark, enumerate(sizes), "place int, size bigint").repartition(3)
+    numbered = number_rows(rows, ["place"], "offset", start=0, size="size")
+    assert rows_of(numbered) == [(i, size, sum(sizes[:i])) for i, size in enumerate(sizes)]
 
 
 def test_lookups_match_nulls_and_keep_unmatched_rows(spark, join_strategy):
