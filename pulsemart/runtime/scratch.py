@@ -34,11 +34,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
-    """Compute the rows once into a scratch table and return that table."""
+def materialize(rows: DataFrame, label: str = "rows", **options: str) -> DataFrame:
+    """Compute the rows once into a scratch table, with any Parquet options, and return it."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(path)
+    rows.write.options(**options).mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

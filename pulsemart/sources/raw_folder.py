@@ -37,6 +37,9 @@ LINES_PER_CHUNK = 4096
 _FILE = ["dataset", "path"]
 _CHUNK = [*_FILE, "chunk"]
 
+# A reader holds thousands of rows at once, so with rows this long it holds a whole row group.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 1024 * 1024)}
+
 
 def survey_locations(raw_dir: str) -> dict[str, str]:
     """Where a raw folder keeps each survey's files: in a subfolder named after the dataset."""
@@ -51,7 +54,8 @@ def read_raw_files(
 ) -> ParsedFiles:
     """Read every file under each dataset's location, which is a folder or a single file.
 
-    ``file_id`` is that of ``list_raw_files``.
+    ``file_id`` is that of ``list_raw_files``. A file that arrives after the listing is left for the
+    next run.
     """
     # A file with nothing but a byte-order mark has no lines, so it must be read whole to be seen.
     large_file_bytes = max(large_file_bytes, len(codecs.BOM_UTF8))
@@ -65,7 +69,7 @@ def read_raw_files(
         physical_lines = _read_text(spark, locations, is_large, lineSep="\n")
         pieces = _whole_record_pieces(_chunks(physical_lines, lines_per_chunk))
         lines = lines.unionByName(_lines_of_pieces(pieces, file_ids))
-    return parse_lines(lines)
+    return parse_lines(lines.where("file_id IS NOT NULL"))
 
 
 def list_raw_files(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
@@ -114,7 +118,7 @@ def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
         .groupBy(*_CHUNK)
         .agg(_concatenated(F.concat("content", F.lit("\n")), "line").alias("content"))
     )
-    return materialize(chunks, "chunks")
+    return materialize(chunks, "chunks", **_SMALL_ROW_GROUPS)
 
 
 def _whole_record_pieces(chunks: DataFrame) -> DataFrame:
@@ -130,7 +134,7 @@ def _whole_record_pieces(chunks: DataFrame) -> DataFrame:
         .groupBy(*_CHUNK)
         .agg(_concatenated(F.col("content"), "origin").alias("content"))
     )
-    return materialize(pieces, "pieces")
+    return materialize(pieces, "pieces", **_SMALL_ROW_GROUPS)
 
 
 def _carry_overs(chunks: DataFrame) -> DataFrame:

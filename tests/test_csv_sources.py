@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import random
 
@@ -147,6 +148,24 @@ def test_files_are_numbered_by_dataset_and_path(spark, tmp_path):
     ]
 
 
+def test_a_file_that_arrives_after_the_listing_is_left_alone(spark, tmp_path, monkeypatch):
+    def list_then_deliver(*arguments):
+        listing = list_raw_files(*arguments)
+        (tmp_path / "raw" / "late.csv").write_text("Age\n2\n")
+        return listing
+
+    monkeypatch.setattr("pulsemart.sources.raw_folder.list_raw_files", list_then_deliver)
+    parsed = read_raw_files(spark, write_files(tmp_path / "raw", ["Age\n1\n"]))
+    assert rows_of(parsed.records.select("age")) == [("1",)]
+
+
+def test_compressed_files_are_read(spark, tmp_path):
+    (tmp_path / "survey.csv.gz").write_bytes(gzip.compress(b'Age,comments\n1,"a\nb"\n2,c\n'))
+    for large_file_bytes in (10, 10_000):
+        parsed = read_raw_files(spark, {"tech_survey": str(tmp_path)}, large_file_bytes)
+        assert rows_of(parsed.records.select("age", "comments")) == [("1", "a\nb"), ("2", "c")]
+
+
 def test_a_missing_location_fails(spark, tmp_path):
     write_files(tmp_path / "remote_work", ["Age\n"])
     with pytest.raises(FileNotFoundError, match="tech_survey"):
