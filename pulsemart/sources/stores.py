@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -250,10 +252,17 @@ class JdbcStore(TableStore):
         return self._reader().option("dbtable", name).load()
 
 
-def in_memory_database(spark: SparkSession, name: str) -> str:
-    """The address of a Derby database inside the session's own JVM, for trying loads locally."""
+@contextmanager
+def in_memory_database(spark: SparkSession) -> Iterator[str]:
+    """The address of a new Derby database inside the session's own JVM, for local trial loads."""
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    return f"jdbc:derby:memory:{name};create=true"
+    address = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    try:
+        yield f"{address};create=true"
+    finally:
+        # Derby answers a successful drop with an error.
+        with suppress(Py4JJavaError):
+            spark.read.jdbc(f"{address};drop=true", "anything")
 
 
 def sql_string(text: str) -> str:

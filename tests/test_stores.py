@@ -47,7 +47,8 @@ def catalog(spark, tmp_path):
 
 @pytest.fixture
 def database(spark):
-    return JdbcStore(spark, in_memory_database(spark, uuid.uuid4().hex), batch_size=2)
+    with in_memory_database(spark) as address:
+        yield JdbcStore(spark, address, batch_size=2)
 
 
 @pytest.fixture(params=[ParquetStore, CsvStore, "catalog", "database"])
@@ -93,6 +94,12 @@ def test_a_table_name_cannot_leave_its_folder(spark, tmp_path, rows, name):
         ParquetStore(spark, tmp_path).replace(name, rows)
 
 
+def test_a_trial_database_is_gone_afterwards(spark, rows):
+    with in_memory_database(spark) as address:
+        JdbcStore(spark, address).replace("things", rows)
+    assert not JdbcStore(spark, address).exists("things")
+
+
 def test_a_database_table_keeps_its_definition(database, rows):
     database.replace("things", rows.select("text", "id"))
     database.replace("things", rows)
