@@ -70,26 +70,33 @@ class Answers:
         return self.if_asked(question, self[question], self.first_asked(*others))
 
     def work_mode(self) -> Column:
+        """The work location as written, else whether the respondent works remotely."""
         recoded = recode_yes_no(self["remote_work"], "Remote", "In-Person")
         return self.if_asked("work_location", fill_unknown(self["work_location"]), recoded)
 
     def industry(self) -> Column:
+        """The industry as written, else whether the employer is a tech company."""
         recoded = recode_yes_no(self["tech_company"], "Tech", "Non-Tech")
         return self.if_asked("industry", fill_unknown(self["industry"]), recoded)
 
     def role(self) -> Column:
+        """The employment status, else the job title, as written."""
         return fill_unknown(self.first_asked("employment_status", "job_title"))
 
     def company_size(self) -> Column:
+        """The band of either head-count question."""
         return categories.company_size_band(self.first_asked("company_size", "no_employees"))
 
     def weekly_hours(self) -> Column:
+        """The hours rounded to a whole number, however implausible."""
         return to_whole_number(self["hours_worked_per_week"])
 
     def gender(self) -> Column:
+        """Male, Female or Other."""
         return categories.normalize_gender(self["gender"])
 
     def age_band(self) -> Column:
+        """The band of the age."""
         return categories.age_band(self["age"])
 
     def region(self) -> Column:
@@ -97,12 +104,15 @@ class Answers:
         return fill_unknown(self.if_asked("country", self["state"], self["region"]))
 
     def country(self) -> Column:
+        """The country as written."""
         return fill_unknown(self["country"])
 
     def has_support(self) -> Column:
+        """Whether any of the support questions was affirmed."""
         return categories.affirms(*(self[q] for q in SUPPORT_QUESTIONS if q in self))
 
     def record_date(self) -> Column:
+        """The day of submission; null if it is missing or unreadable."""
         return to_date(self.first_asked("submitted_at", "timestamp", "date"))
 
     def employee_id(self, salt: str = "") -> Column:

@@ -10,6 +10,7 @@ from pulsemart.functions.vocabulary import SUPPORT_KINDS
 from pulsemart.operators.conform import conform
 from pulsemart.operators.lookup import Lookup
 from pulsemart.operators.numbering import number_rows
+from pulsemart.runtime.frames import union_all
 from pulsemart.schema import DIM_SUPPORT, DIM_TIME, Dimension
 from pulsemart.surveys import ROW_IDX
 
@@ -50,17 +51,32 @@ def next_id(stored: DataFrame, dimension: Dimension) -> int:
 
 def known_members(profiles: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The rows of a stored dimension that list one of the ``first_appearances``."""
-    return _join_on_profile(stored, profiles, dimension, "left_semi").select(*dimension.columns)
+    sought = profiles.selectExpr(*(f"{name} AS _sought_{name}" for name in dimension.attributes))
+    same_profile = " AND ".join(f"{name} <=> _sought_{name}" for name in dimension.attributes)
+    return stored.join(sought, F.expr(same_profile), "left_semi").select(*dimension.columns)
 
 
 def new_members(
     profiles: DataFrame, stored: DataFrame, dimension: Dimension, first_id: int
 ) -> DataFrame:
-    """Rows for the ``first_appearances`` that a stored dimension lacks.
+    """Dimension rows for the profiles that a stored dimension lacks, in order of first appearance.
 
+    Grouping both sides together takes one shuffle, and repeats on either side merge before it.
     The result no longer depends on ``stored``, so it can be appended to the same table.
+
+    Args:
+        profiles: ``row_idx`` and the dimension's attributes, with or without repeats.
+        stored: the dimension so far.
+        dimension: which dimension it is.
+        first_id: id for the first new row.
     """
-    unseen = _join_on_profile(profiles, stored, dimension, "left_anti")
+    listed = stored.selectExpr(*dimension.attributes, "TRUE AS _listed")
+    unseen = (
+        union_all([profiles, listed])
+        .groupBy(*dimension.attributes)
+        .agg(F.min(ROW_IDX).alias(ROW_IDX), F.count("_listed").alias("_listed"))
+        .where("_listed = 0")
+    )
     return _with_ids(unseen, dimension, first_id)
 
 
@@ -70,13 +86,5 @@ def exact_matches(stored: DataFrame, dimension: Dimension) -> Lookup:
     return Lookup(ids, dimension.natural_key)
 
 
-def _join_on_profile(
-    rows: DataFrame, others: DataFrame, dimension: Dimension, how: str
-) -> DataFrame:
-    others = others.selectExpr(*(f"{name} AS _other_{name}" for name in dimension.attributes))
-    same_profile = " AND ".join(f"{name} <=> _other_{name}" for name in dimension.attributes)
-    return rows.join(others, F.expr(same_profile), how)
-
-
 def _with_ids(profiles: DataFrame, dimension: Dimension, first_id: int) -> DataFrame:
     return number_rows(profiles, [ROW_IDX], dimension.key, first_id).select(*dimension.columns)

@@ -37,10 +37,12 @@ class Table:
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """The column names, in order."""
         return tuple(field.name for field in self.fields)
 
     @property
     def ddl(self) -> str:
+        """The schema as Spark reads it."""
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
 
@@ -52,10 +54,12 @@ class Dimension(Table):
 
     @property
     def key(self) -> str:
+        """The id column."""
         return self.columns[0]
 
     @property
     def attributes(self) -> tuple[str, ...]:
+        """All columns but the id."""
         return self.columns[1:]
 
 

@@ -55,6 +55,7 @@ class TableStore(ABC):
         return {name for (name,) in self.read(_PENDING).collect()}
 
     def set_pending(self, names: Collection[str]) -> None:
+        """Record these, and no others, as the tables of unfinished loads."""
         self.replace(_PENDING, small_table(self.spark, [(name,) for name in names], "name string"))
 
 

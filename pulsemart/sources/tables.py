@@ -58,6 +58,7 @@ class LazyStar(Mapping[str, DataFrame]):
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps a table."""
     return filesystem.join(data_dir, f"{table}.parquet")
 
 
