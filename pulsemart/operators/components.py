@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.operators.lookup import Lookup, look_up
-from pulsemart.runtime.scratch import materialize
+from pulsemart.runtime.scratch import materialize, release
 from pulsemart.runtime.threads import concurrently
 
 
@@ -29,10 +29,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges = materialize(_merge_targets(links, seed), "merges")
         contracted = _distinct_links(_follow(links, merges, "a", "b"))
         if labels is None:
+            spent = [links]
             links, labels = materialize(contracted, "links"), merges
         else:
+            spent = [links, merges, labels]
             relabelled = _follow(labels, merges, "component")
             links, labels = concurrently(links.sparkSession, materialize, [contracted, relabelled])
+        release(*spent)
     return links.toDF("node", "component") if labels is None else labels
 
 

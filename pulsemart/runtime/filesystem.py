@@ -23,12 +23,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text file, creating its folder if needed."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to every process and library."""
+    files, location = resolve(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
+def write_note(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """Write a short file, creating its folder if needed."""
     files, location = resolve(spark, path)
     stream = files.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from pulsemart.runtime import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -39,7 +41,23 @@ def materialize(rows: DataFrame, label: str = "rows", **options: str) -> DataFra
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     rows.write.options(**options).mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _remove(table.sparkSession, _folder_of.pop(table))
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished jobs now, between two phases of a long job.
+
+    It drops them when their plans are garbage collected, by default as late as every half hour.
+    """
+    spark._jvm.System.gc()
 
 
 @contextmanager
@@ -55,9 +73,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            files, location = filesystem.resolve(spark, path)
-            files.delete(location, True)
-            files.cancelDeleteOnExit(location)
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    files, location = filesystem.resolve(spark, path)
+    files.delete(location, True)
+    files.cancelDeleteOnExit(location)
 
 
 def _shared_root(spark: SparkSession) -> str:
