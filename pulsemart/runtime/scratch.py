@@ -24,12 +24,18 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new shared folder that lasts until the enclosing scope or the application ends."""
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """Make a new shared folder that lasts until the application ends."""
     path = filesystem.join(_shared_root(spark), f"pulsemart-{label}-{uuid.uuid4().hex}")
     files, location = filesystem.resolve(spark, path)
     files.mkdirs(location)
     files.deleteOnExit(location)
+    return path
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new shared folder that lasts until the enclosing scope or the application ends."""
+    path = lasting_folder(spark, label)
     made = _made_in_scope.get()
     if made is not None:
         made.append(path)
