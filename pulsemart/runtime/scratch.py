@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -20,6 +20,8 @@ from pulsemart.runtime import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -44,12 +46,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str = "rows", **options: str) -> DataFrame:
     """Compute the rows once into a scratch table, with any Parquet options, and return it."""
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, label), **options)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what a function returns, and remove all the scratch that it made on the way."""
     path = scratch_folder(spark, label)
-    rows.write.options(**options).mode("append").parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _folder_of[table] = path
-    return table
+    with scratch_scope(spark):
+        return _store(build(), path)
 
 
 def release(*tables: DataFrame) -> None:
@@ -66,6 +70,21 @@ def release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove each job's shuffle files when it ends, not at a later garbage collection.
+
+    For a long run of steps that each store their result: the disks then hold one step's shuffle at
+    a time. It changes no plan and no result, for these jobs or for others in the session.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends.
@@ -82,6 +101,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, path)
 
 
+def _store(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).mode("append").parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folder_of[table] = path
+    return table
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     files, location = filesystem.resolve(spark, path)
     files.delete(location, True)

@@ -8,7 +8,13 @@ import pytest
 
 from pulsemart.runtime import filesystem
 from pulsemart.runtime.frames import across_cores
-from pulsemart.runtime.scratch import materialize, scratch_folder, scratch_scope
+from pulsemart.runtime.scratch import (
+    materialize,
+    materialize_alone,
+    release,
+    scratch_folder,
+    scratch_scope,
+)
 from pulsemart.runtime.threads import concurrently
 
 
@@ -35,6 +41,23 @@ def test_a_scope_removes_its_own_folders_and_no_others(spark):
     assert filesystem.exists(spark, outside)
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(3, numPartitions=1)))
+        return steps[0]
+
+    result = materialize_alone(spark, build, "result")
+    assert result.count() == 3
+    release(result)
+    assert not any(filesystem.exists(spark, table.inputFiles()[0]) for table in (*steps, result))
+
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(tmp_path / "theirs")))
+
+
 def test_concurrent_results_keep_their_order_and_failures_surface(spark):
     assert concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
