@@ -1,63 +1,55 @@
 """Recurring themes in free-text comments.
 
-This is the meaning extraction method (Chung and Pennebaker, 2008): words that tend to appear in
-the same comments load on the same rotated principal component, and each such set of words is a
-theme. Unlike a topic model it has no random start and needs a fixed, small number of passes. Spark
-computes the word correlations over all comments; only that matrix, whose size is set by the
-vocabulary, is factored in NumPy.
+Words that stand near each other in a comment are linked, and a theme is a community of that graph,
+less the words that are about as much at home in the others. Every recurring word takes part, there
+are as many themes as the graph has communities, and a comment's cost is linear in its length. A
+vocabulary that makes up over two thirds of all words is background rather than a theme.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.stat import Correlation
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemart.functions.measures import percentage
+from pulsemart.operators.communities import find_communities
 from pulsemart.operators.conform import conform
-from pulsemart.runtime.frames import small_table
-from pulsemart.runtime.scratch import materialize
+from pulsemart.operators.lookup import Lookup, look_up
+from pulsemart.operators.numbering import number_rows
+from pulsemart.runtime.scratch import materialize, materialize_alone
+from pulsemart.surveys import ROW_IDX
 
-VOCABULARY_SIZE = 500
 MIN_COMMENTS_PER_WORD = 3
-MAX_THEMES = 12
 KEYWORDS_SHOWN = 8
 
-MIN_LOADING = 0.25
-"""A word belongs to a theme if it correlates with it at least this much."""
+NEIGHBOURS = 10
+"""Each word is linked to this many words after it, stop words not counted."""
+
+MIN_LOYALTY = 0.25
+"""A word belongs to a theme if its links favour that theme by at least this much over chance."""
 
 _WORD = r"\p{L}[\p{L}\p{M}]{2,}"
 
 
-def themes_by_work_mode(responses: DataFrame, theme_count: int | None = None) -> DataFrame:
+def themes_by_work_mode(responses: DataFrame) -> DataFrame:
     """Each theme's share of the comments in each work mode, against its share overall.
 
-    A comment counts once, for the theme of which it uses the most words. Theme 0 stands for the
-    comments that have words but none of any theme.
-
-    Args:
-        responses: responses with a ``comments`` column.
-        theme_count: how many themes to look for; by default as many as stand out.
+    A comment counts once, for the theme of which it uses the most words; the larger theme wins a
+    tie. Theme 0 stands for the comments that have words but none of any theme.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("comments"), F.lit(_WORD), 0))
-    commented = responses.where(F.rlike("comments", F.lit(_WORD))).withColumn("words", words)
-    comments = materialize(conform(commented, "work_mode", keep=("words",)), "comments")
-    themes = find_themes(comments, theme_count)
-    themed = comments.groupBy(_dominant(themes).alias("theme"), "work_mode")
-    counts = materialize(themed.agg(F.expr("COUNT(*) AS comments")), "themes")
-
-    sizes = dict(counts.groupBy("theme").sum("comments").collect())
-    keywords = [None, *(", ".join(theme[:KEYWORDS_SHOWN]) for theme in themes)]
-    overall = small_table(
-        responses.sparkSession,
-        ((theme, keywords[theme], size, sum(sizes.values())) for theme, size in sizes.items()),
-        "theme int, keywords string, in_theme bigint, in_all bigint",
-    )
+    commented = responses.where(F.rlike("comments", F.lit(_WORD))).withColumn("words", _words())
+    comments = materialize(conform(commented, "work_mode", keep=(ROW_IDX, "words")), "comments")
+    themes = materialize_alone(responses.sparkSession, lambda: find_themes(comments), "themes")
+
+    counts = _dominant_themes(comments, themes).groupBy("theme", "work_mode").count()
+    counts = materialize(counts.withColumnRenamed("count", "comments"), "counts")
+    sizes = counts.groupBy("theme").agg(F.sum("comments").alias("in_theme"))
+    described = materialize(sizes.join(_keywords(themes), "theme", "left"), "themes")
     return (
-        counts.withColumn("in_mode", F.sum("comments").over(Window.partitionBy("work_mode")))
-        .join(F.broadcast(overall), "theme")
+        look_up(counts, Lookup(described, ["theme"]), spread_by=["work_mode"])
+        .withColumn("in_mode", F.sum("comments").over(Window.partitionBy("work_mode")))
+        .withColumn("in_all", F.lit(comments.count()).cast("long"))
         .selectExpr(
             "theme",
             "keywords",
@@ -70,68 +62,58 @@ def themes_by_work_mode(responses: DataFrame, theme_count: int | None = None) ->
     )
 
 
-def find_themes(comments: DataFrame, theme_count: int | None = None) -> list[list[str]]:
-    """The words of each theme, strongest first, from the distinct ``words`` of each comment."""
-    vocabulary = _commonest_words(comments)
-    if len(vocabulary) < 2:
-        return []
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "presence")
-    (correlations,) = Correlation.corr(vectorizer.transform(comments), "presence").first()
-    loadings = _loadings(correlations.toArray(), theme_count)
-
-    needed = np.maximum(loadings.max(axis=1), MIN_LOADING)
-    themes = []
-    for theme in loadings.T:
-        strongest_first = np.argsort(-theme, kind="stable")
-        themes.append([vocabulary[word] for word in strongest_first if theme[word] >= needed[word]])
-    return [words for words in themes if len(words) > 1]
-
-
-def _loadings(correlations: np.ndarray, theme_count: int | None) -> np.ndarray:
-    """How strongly each word (row) goes with each theme (column), the strongest theme first."""
-    # Negative correlations would fold two themes that exclude each other into one component.
-    strengths, directions = np.linalg.eigh(np.fmax(correlations, 0))
-    strengths, directions = np.maximum(strengths[::-1], 0), directions[:, ::-1]
-    count = theme_count or _steepest_drop(strengths)
-    loadings = _varimax(directions[:, :count] * np.sqrt(strengths[:count]))
-    loadings *= np.sign((loadings**3).sum(axis=0))
-    return loadings[:, np.argsort(-(loadings**2).sum(axis=0))].round(9)
-
-
-def _commonest_words(comments: DataFrame) -> list[str]:
-    stop_words = _word_array(StopWordsRemover.loadDefaultStopWords("english"))
-    commonest = (
-        comments.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") >= MIN_COMMENTS_PER_WORD)
-        .where(~F.array_contains(stop_words, F.col("word")))
-        .orderBy(F.desc("count"), "word")
-    )
-    return [word for word, _ in commonest.take(VOCABULARY_SIZE)]
-
-
-def _steepest_drop(strengths: np.ndarray) -> int:
-    """How many components precede the elbow. One no stronger than a single word is noise."""
-    leading = np.maximum(strengths[: MAX_THEMES + 1], 1)
-    return int(np.argmax(leading[:-1] / leading[1:])) + 1
+def find_themes(comments: DataFrame) -> DataFrame:
+    """Each ``word`` of a theme, with its ``theme`` (1 is the most used) and its ``strength``.
 
-
-def _varimax(loadings: np.ndarray, steps: int = 200) -> np.ndarray:
-    """Rotate components so that each word loads on as few of them as possible."""
-    rotated = loadings
-    for _ in range(steps):
-        gradient = rotated**3 - rotated * (rotated**2).mean(axis=0)
-        left, _, right = np.linalg.svd(loadings.T @ gradient)
-        rotated = loadings @ left @ right
-    return rotated
+    Args:
+        comments: ``row_idx`` and the comment's distinct ``words`` in order of first use.
+    """
+    mentions = comments.select(F.explode("words").alias("word")).groupBy("word").count()
+    recurring = mentions.where(F.col("count") >= MIN_COMMENTS_PER_WORD)
+    recurring = materialize(recurring.select("word", F.xxhash64("word").alias("node")), "words")
+
+    members = find_communities(_links(comments, recurring)).where(F.col("loyalty") >= MIN_LOYALTY)
+    members = members.join(recurring.hint("merge"), "node")
+    members = materialize(members.withColumn("strength", F.expr("degree * loyalty")), "members")
+    communities = members.groupBy("community").agg(F.sum("degree").alias("use"), F.count("*"))
+    communities = communities.toDF("community", "use", "n_words").where("n_words > 1")
+    numbers = Lookup(number_rows(communities, [F.desc("use"), "community"], "theme"), ["community"])
+    themed = look_up(members, numbers, spread_by=["node"]).where("theme IS NOT NULL")
+    return themed.selectExpr("word", "INT(theme)", "strength")
+
+
+def _words() -> Column:
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    return F.array_except(F.regexp_extract_all(F.lower("comments"), F.lit(_WORD), 0), stop_words)
+
+
+def _links(comments: DataFrame, recurring: DataFrame) -> DataFrame:
+    """In how many comments one recurring word closely follows another."""
+    following = f"slice(words, place + 2, {NEIGHBOURS})"
+    pairs = (
+        f"flatten(transform(words, (word, place) -> transform({following}, "
+        "near -> struct(xxhash64(word) AS a, xxhash64(near) AS b))))"
+    )
+    links = comments.select(F.inline(F.expr(pairs))).groupBy("a", "b").count()
+    ends = (Lookup(recurring.selectExpr(f"node AS {e}", f"TRUE AS has_{e}"), [e]) for e in "ab")
+    known = look_up(materialize(links, "links"), *ends, spread_by=["a", "b"])
+    return known.where("has_a AND has_b").selectExpr("a", "b", "count AS weight")
 
 
-def _dominant(themes: list[list[str]]) -> Column:
-    hits = (F.size(F.array_intersect("words", _word_array(words))) for words in themes)
-    votes = F.array(F.lit(0), *hits)
-    return (F.array_position(votes, F.array_max(votes)) - 1).cast("int")
+def _dominant_themes(comments: DataFrame, themes: DataFrame) -> DataFrame:
+    used = comments.select(ROW_IDX, "work_mode", F.explode_outer("words").alias("word"))
+    best = "MIN(IF(theme IS NULL, NULL, struct(-count, theme))).theme"
+    return (
+        look_up(used, Lookup(themes.drop("strength"), ["word"]), spread_by=[ROW_IDX])
+        .groupBy(ROW_IDX, "work_mode", "theme")
+        .count()
+        .groupBy(ROW_IDX, "work_mode")
+        .agg(F.expr(f"zeroifnull({best}) AS theme"))
+    )
 
 
-def _word_array(words: list[str]) -> Column:
-    return F.split(F.lit(" ".join(words)), " ")
+def _keywords(themes: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("strength"), "word"))
+    listed = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", ")
+    shown = themes.withColumn("place", place).where(F.col("place") <= KEYWORDS_SHOWN)
+    return shown.groupBy("theme").agg(listed.alias("keywords"))
