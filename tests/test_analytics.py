@@ -22,6 +22,7 @@ from pulsemart.analytics import (
 from pulsemart.queries import analytics, answers_sql, star_sql
 from pulsemart.queries.answers_sql import CONFORMED_REMOTE
 from pulsemart.queries.reports_sql import WITH_WORK, WITH_WORK_AND_DEMOGRAPHICS
+from pulsemart.runtime.frames import small_table
 from pulsemart.sources.tables import read_survey
 from pulsemart.surveys import REMOTE_WORK, TECH_SURVEY
 from tests import sample_data
@@ -313,10 +314,22 @@ def test_the_treatment_model_ranks_held_out_respondents_well(spark, medium_dir):
     accuracy = np.mean([*(yes >= 0.5), *(no < 0.5)])
     brier_score = np.mean([*((1 - yes) ** 2), *(no**2)])
     assert rows_of(model.quality()) == [
-        pytest.approx((len(held_out), area, accuracy, brier_score), abs=0.002)
+        pytest.approx((len(held_out), area, accuracy, brier_score), abs=1e-9)
     ]
 
 
+def test_the_area_under_the_curve_is_exact_for_many_distinct_scores(spark):
+    draw = np.random.default_rng(0)
+    scores = draw.integers(30_000, size=20_000) / 30_000
+    labels = draw.random(len(scores)) < scores
+    yes, no = scores[labels], scores[~labels]
+    area = sum(np.sum(score > no) + np.sum(score == no) / 2 for score in yes) / len(yes) / len(no)
+    rows = zip(scores.tolist(), labels.tolist(), strict=True)
+    table = small_table(spark, rows, "probability double, label boolean")
+    assert len(set(scores)) > 5000
+    assert risk.area_under_curve(table) == pytest.approx(area, abs=1e-9)
+
+
 def test_the_treatment_model_scores_everyone(spark, data_dir):
     rows = rows_of(analytics.treatment_model(spark, data_dir))
     assert [row[:2] for row in rows] == sql_rows(
@@ -387,6 +400,25 @@ def test_planted_themes_are_found_with_their_shares(spark):
     assert rows_of(found) == rows_of(themes.themes_by_work_mode(responses.repartition(3)))
 
 
+@pytest.mark.parametrize(("n_themes", "n_words"), [(15, 8), (8, 100)])
+def test_neither_themes_nor_their_words_are_limited_in_number(spark, n_themes, n_words):
+    # The comments are made up. A word's first letter gives its theme away.
+    draw, letters = random.Random(0), "abcdefghijklmnopqrstuvwxyz"
+
+    def comment(letter):
+        numbers = draw.sample(range(n_words), 4)
+        words = [f"{letter}q{letters[n // 26]}{letters[n % 26]}" for n in numbers]
+        return " ".join([*words, draw.choice(["honestly", "lately", "really"])])
+
+    rows = [{"comments": comment(letter)} for letter in letters[:n_themes] for _ in range(200)]
+    rambling = " ".join("".join(draw.choices(letters, k=9)) for _ in range(5000))
+    responses = sample_data.responses(spark, [*rows, {"comments": rambling}], TECH_SURVEY)
+    found = themes.themes_by_work_mode(responses).where("theme > 0").collect()
+    initials = ["".join({word[0] for word in row.keywords.split(", ")}) for row in found]
+    assert sorted(initials) == list(letters[:n_themes])
+    assert all(row.comments > 0.98 * 200 for row in found)
+
+
 @pytest.mark.parametrize("comments", [[], ["hello"], ["same words everywhere"] * 5])
 def test_too_few_comments_give_no_theme(spark, comments):
     responses = sample_data.responses(spark, [{"comments": text} for text in comments], TECH_SURVEY)
