@@ -18,10 +18,14 @@ _BUCKETS_PER_PARTITION = 32
 
 
 class Lookup(NamedTuple):
-    """A table with at most one row per value of the ``on`` columns."""
+    """A table with at most one row per value of the ``on`` columns.
+
+    ``demand`` may give the ``count`` of rows that seek each key, where an earlier step knows it.
+    """
 
     table: DataFrame
     on: Sequence[str]
+    demand: DataFrame | None = None
 
 
 def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> DataFrame:
@@ -32,33 +36,34 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> Data
     table's rows for those keys repeated to meet them.
 
     Args:
-        rows: the rows to extend. They are read once more for each table too large to broadcast.
+        rows: the rows to extend. To find hot keys, they are read once more for each table that is
+            too large to broadcast and comes without its ``demand``.
         lookups: the tables and their keys.
         spread_by: columns that tell the rows of one key apart. Their hash picks a row's task, so
             a retried task sends every row the same way again.
     """
     joined = rows
-    for table, on in lookups:
+    for table, on, demand in lookups:
         same_key = [f"{c} {'<=>' if rows.schema[c].nullable else '='} _table_{c}" for c in on]
         renames = {name: f"_table_{name}" for name in on}
-        is_small = _is_small(table)
-        if not is_small and (hot := _hot_buckets(rows, on)) is not None:
+        small = is_small(table)
+        if not small and (hot := _hot_buckets(rows, on, demand)) is not None:
             salt = F.pmod(F.xxhash64(*spread_by), "_ways").cast("int")
             joined = _with_ways(joined, on, hot).withColumn("_salt", salt).drop("_ways")
             every_salt = F.explode(F.expr("sequence(0, _ways - 1)"))
             table = _with_ways(table, on, hot).withColumn("_table_salt", every_salt).drop("_ways")
             same_key.append("_salt = _table_salt")
-        table = table.withColumnsRenamed(renames).hint("broadcast" if is_small else "merge")
+        table = table.withColumnsRenamed(renames).hint("broadcast" if small else "merge")
         joined = joined.join(table, F.expr(" AND ".join(same_key)), "left")
         joined = joined.drop(*renames.values(), "_salt", "_table_salt")
     return joined
 
 
-def _is_small(table: DataFrame) -> bool:
+def is_small(table: DataFrame) -> bool:
     """Whether the table's files are small and so is its text, which may compress without limit."""
     if not fits_broadcast(table):
         return False
-    texts = [name for name, data_type in table.dtypes if data_type == "string"]
+    texts = [name for name, data_type in table.dtypes if data_type in ("string", "binary")]
     if not texts:
         return True
     row_bytes = " + ".join(f"zeroifnull(octet_length(`{name}`))" for name in texts)
@@ -76,13 +81,14 @@ def _bucket(rows: DataFrame, on: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(_BUCKETS_PER_PARTITION * _partitions(rows)))
 
 
-def _hot_buckets(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
+def _hot_buckets(rows: DataFrame, on: Sequence[str], demand: DataFrame | None) -> DataFrame | None:
     """The key buckets with over half a partition's share of rows, and how many ways to split each.
 
     Counting hash buckets instead of keys bounds both the shuffle and its result by the number of
     partitions, however many keys there are.
     """
-    counts = rows.groupBy(_bucket(rows, on)).count().collect()
+    sought = rows.select(*on, F.lit(1).alias("count")) if demand is None else demand
+    counts = sought.groupBy(_bucket(rows, on)).sum("count").collect()
     share = max(1.0, sum(count for _, count in counts) / (2 * _partitions(rows)))
     hot = [(bucket, math.ceil(count / share)) for bucket, count in counts if count > share]
     return small_table(rows.sparkSession, hot, "_bucket bigint, _ways int") if hot else None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from pulsemart.functions.categories import hours_band
 from pulsemart.functions.measures import aliased, sums
 from pulsemart.functions.vocabulary import KNOWN_HOURS_BANDS
-from pulsemart.runtime.frames import fits_broadcast
+from pulsemart.operators.lookup import is_small
+from pulsemart.runtime.threads import concurrently
 from pulsemart.schema import DIM_WORK, DIMENSIONS, FACT, Dimension, Star
 
 DERIVED_ATTRIBUTES: dict[str, tuple[Dimension, Callable[[], Column]]] = {
@@ -47,15 +49,16 @@ def match_flags(attributes: Collection[str]) -> list[str]:
 def label_facts(star: Star, attributes: Sequence[str], parts: Mapping[str, str]) -> DataFrame:
     """Rows whose part columns add up to those of the fact, with the attributes beside them.
 
-    A dimension that Spark is going to broadcast is joined to the facts as they stream by. Before
-    joining a larger one, the facts are summed per key, which happens mostly map-side: the join
-    then sees a few rows per key, even for a key that holds a third of all facts.
+    A dimension that proves to be small is broadcast to the facts as they stream by. Before a
+    shuffle join with a larger one, the facts are summed per key, which happens mostly map-side: the
+    join then sees a few rows per key, even for a key that holds a third of all facts.
 
     Facts without a dimension row stay; see ``match_flags`` and ``restrict``.
     """
     attributes = list(dict.fromkeys(attributes))
     labels = {d: _labels(star, d, attributes) for d in dimensions_of(attributes)}
-    small = [dimension for dimension, table in labels.items() if fits_broadcast(table)]
+    verdicts = concurrently(star[FACT.name].sparkSession, is_small, labels.values())
+    small = list(compress(labels, verdicts))
     large = [dimension for dimension in labels if dimension not in small]
 
     grain = [d.key for d in labels] + [name for name in attributes if dimension_of(name) is None]
@@ -63,7 +66,8 @@ def label_facts(star: Star, attributes: Sequence[str], parts: Mapping[str, str])
     for dimension in small + large:
         if dimension in large:
             facts = facts.groupBy(*(c for c in facts.columns if c not in parts)).agg(*sums(parts))
-        facts = facts.join(labels[dimension], dimension.key, "left").drop(dimension.key)
+        table = labels[dimension].hint("merge" if dimension in large else "broadcast")
+        facts = facts.join(table, dimension.key, "left").drop(dimension.key)
     return facts
 
 

@@ -11,11 +11,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.functions.measures import MEASURES, formulas
-from pulsemart.operators.totals import dimensions_of
+from pulsemart.operators.totals import dimension_of, dimensions_of
 from pulsemart.plans.report import Report
 from pulsemart.plans.standard_reports import KPI_BY_WORK_MODE, KPI_GENDER_GAP, KPI_GLOBAL
 from pulsemart.runtime.frames import union_all
-from pulsemart.schema import FACT
+from pulsemart.schema import FACT, Dimension
 
 KPI_VIEWS = {
     "v_kpi_global": KPI_GLOBAL,
@@ -47,17 +47,26 @@ def read_views(spark: SparkSession, database: str | None = None) -> DataFrame:
 
 
 def _select(report: Report, relation: Callable[[str], str]) -> str:
-    """A view cannot know its tables' future size, so it always sums per key before it joins."""
-    dimensions = dimensions_of(report.attributes)
-    keys = [dimension.key for dimension in dimensions]
+    """A view cannot know its tables' future size, so its plan must be safe at any.
+
+    A dimension that gives only attributes limited to a few listed values has narrow rows, whose
+    size Spark judges well; it is joined first. One that gives free text is never broadcast, and the
+    facts are summed per key before they meet it.
+    """
+    wide = dimensions_of([name for name in report.by if name not in report.where])
+    narrow = [dimension for dimension in dimensions_of(report.attributes) if dimension not in wide]
+
+    def step(columns: list[str], source: str, dimensions: list[Dimension], hint: str = "") -> str:
+        joins = " ".join(f"JOIN {relation(d.name)} {d.name} USING ({d.key})" for d in dimensions)
+        tests = [f"{a} {test}" for a, test in report.where.items() if dimension_of(a) in dimensions]
+        selected, where = ", ".join(columns), " AND ".join(tests) or "TRUE"
+        return f"SELECT {hint} {selected} FROM {source} {joins} WHERE {where} GROUP BY ALL"
+
+    grain = [d.key for d in wide] + [name for name in report.by if dimension_of(name) not in wide]
     first_sums = [f"SUM({sql}) AS {name}" for name, sql in report.parts.items()]
-    rows = f"SELECT {', '.join([*keys, *first_sums])} FROM {relation(FACT.name)} GROUP BY ALL"
-    if dimensions:
+    rows = step(grain + first_sums, relation(FACT.name), narrow)
+    if wide:
         second_sums = [f"SUM({name}) AS {name}" for name in report.parts]
-        joins = " ".join(f"JOIN {relation(d.name)} USING ({d.key})" for d in dimensions)
-        conditions = " AND ".join(f"{a} {test}" for a, test in report.where.items()) or "TRUE"
-        rows = (
-            f"SELECT {', '.join([*report.by, *second_sums])} FROM ({rows}) {joins} "
-            f"WHERE {conditions} GROUP BY ALL"
-        )
+        by_shuffle = f"/*+ MERGE({', '.join(dimension.name for dimension in wide)}) */"
+        rows = step([*report.by, *second_sums], f"({rows})", wide, by_shuffle)
     return f"SELECT {', '.join([*report.by, *formulas(report.measures)])} FROM ({rows})"
