@@ -12,13 +12,7 @@ from pulsemart.operators.conform import Answers, conform
 from pulsemart.operators.lookup import Lookup, look_up
 from pulsemart.operators.totals import totals
 from pulsemart.plans.standard_reports import MEN_AND_WOMEN, MIN_INDUSTRY_SAMPLE
-from pulsemart.plans.star import (
-    PROFILE_ATTRIBUTES,
-    PROFILE_DIMENSIONS,
-    best_match_lookups,
-    profile_dimensions,
-    raw_probes,
-)
+from pulsemart.plans.star import PROFILE_ATTRIBUTES, PROFILE_DIMENSIONS, Census, KeyMode, raw_probes
 from pulsemart.runtime.frames import union_all
 from pulsemart.runtime.scratch import materialize
 from pulsemart.runtime.threads import concurrently
@@ -101,15 +95,13 @@ def compare_key_modes(responses: DataFrame, year: int = DEFAULT_YEAR) -> DataFra
     An exact key always leads to the response's own attributes, so it need not be looked up: the
     keys differ just when the best match's attributes differ from the response's.
     """
-    dimensions = profile_dimensions(responses)
-    winners = dict(zip(PROFILE_DIMENSIONS, best_match_lookups(responses, dimensions), strict=True))
+    census = Census(responses, KeyMode.BEST_MATCH)
 
     def best_attributes(dimension: Dimension) -> Lookup:
-        ids, probes = winners[dimension]
-        names = {name: f"best_{name}" for name in dimension.attributes}
-        members = dimensions[dimension.name].withColumnsRenamed(names)
+        rows, (ids, probes, demand) = census.dimension(dimension)
+        members = rows.withColumnsRenamed({name: f"best_{name}" for name in dimension.attributes})
         described = look_up(ids, Lookup(members, [dimension.key]), spread_by=probes)
-        return Lookup(materialize(described, "winners"), probes)
+        return Lookup(materialize(described, "winners"), probes, demand)
 
     def differs(*attributes: str) -> str:
         return " OR ".join(f"{name} IS DISTINCT FROM best_{name}" for name in attributes)

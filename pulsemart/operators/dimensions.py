@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsemart.functions.keys import DEFAULT_YEAR, month_id
 from pulsemart.functions.vocabulary import SUPPORT_KINDS
 from pulsemart.operators.conform import conform
-from pulsemart.operators.lookup import Lookup
+from pulsemart.operators.lookup import Lookup, is_small
 from pulsemart.operators.numbering import number_rows
 from pulsemart.runtime.frames import union_all
 from pulsemart.schema import DIM_SUPPORT, DIM_TIME, Dimension
@@ -40,7 +40,7 @@ def first_appearances(responses: DataFrame, dimension: Dimension) -> DataFrame:
 
 def build_dimension(responses: DataFrame, dimension: Dimension) -> DataFrame:
     """The work or demographics dimension, with ids from 1 in order of first appearance."""
-    return _with_ids(first_appearances(responses, dimension), dimension, first_id=1)
+    return with_ids(first_appearances(responses, dimension), dimension)
 
 
 def next_id(stored: DataFrame, dimension: Dimension) -> int:
@@ -53,6 +53,7 @@ def known_members(profiles: DataFrame, stored: DataFrame, dimension: Dimension)
     """The rows of a stored dimension that list one of the ``first_appearances``."""
     sought = profiles.selectExpr(*(f"{name} AS _sought_{name}" for name in dimension.attributes))
     same_profile = " AND ".join(f"{name} <=> _sought_{name}" for name in dimension.attributes)
+    sought = sought.hint("broadcast" if is_small(sought) else "merge")
     return stored.join(sought, F.expr(same_profile), "left_semi").select(*dimension.columns)
 
 
@@ -77,7 +78,7 @@ def new_members(
         .agg(F.min(ROW_IDX).alias(ROW_IDX), F.count("_listed").alias("_listed"))
         .where("_listed = 0")
     )
-    return _with_ids(unseen, dimension, first_id)
+    return with_ids(unseen, dimension, first_id)
 
 
 def exact_matches(stored: DataFrame, dimension: Dimension) -> Lookup:
@@ -86,5 +87,6 @@ def exact_matches(stored: DataFrame, dimension: Dimension) -> Lookup:
     return Lookup(ids, dimension.natural_key)
 
 
-def _with_ids(profiles: DataFrame, dimension: Dimension, first_id: int) -> DataFrame:
+def with_ids(profiles: DataFrame, dimension: Dimension, first_id: int = 1) -> DataFrame:
+    """Dimension rows from distinct profiles, numbered in the order of their ``row_idx``."""
     return number_rows(profiles, [ROW_IDX], dimension.key, first_id).select(*dimension.columns)

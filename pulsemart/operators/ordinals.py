@@ -10,16 +10,20 @@ from pulsemart.operators.numbering import number_rows
 from pulsemart.surveys import ROW_IDX
 
 
-def with_row_idx(records: DataFrame) -> DataFrame:
+def with_row_idx(records: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Number one survey's records from 0 without gaps, by ``file_id`` and then ``record_no``.
 
     Only one row per file is sorted: a record's position is its number within its file plus the
-    records of all earlier files. The records are read more than once, so stage parsed ones first.
+    records of all earlier files.
+
+    Args:
+        records: the records.
+        sizes: each ``file_id`` with its ``count`` of records. Without it, they are read once more.
     """
-    sizes = records.groupBy("file_id").count()
-    offsets = number_rows(sizes, ["file_id"], "_offset", start=0, size="count").drop("count")
+    sizes = records.groupBy("file_id").count() if sizes is None else sizes
+    files = number_rows(sizes, ["file_id"], "_offset", start=0, size="count")
     return (
-        look_up(records, Lookup(offsets, ["file_id"]), spread_by=["record_no"])
+        look_up(records, Lookup(files.drop("count"), ["file_id"], files), spread_by=["record_no"])
         .withColumn(ROW_IDX, F.expr("_offset + record_no"))
         .drop("_offset")
     )

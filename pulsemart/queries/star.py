@@ -23,7 +23,7 @@ from pulsemart.plans.star import (
     KeyMode,
     StarSettings,
 )
-from pulsemart.runtime.scratch import scratch_folder
+from pulsemart.runtime.scratch import materialize, scratch_folder
 from pulsemart.schema import DIM_DEMOGRAPHICS, DIM_WORK, FACT
 from pulsemart.sources.stores import ParquetStore
 from pulsemart.sources.tables import read_archive, read_survey
@@ -88,7 +88,8 @@ def best_match_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "company_size": "company_size",
     }
     profiles = read_archive(spark, data_dir)[DIM_WORK.name]
-    winners = best_matches(probes, profiles, DIM_WORK.key, compare)
+    demand = materialize(probes.groupBy(*compare.values()).count(), "probes")
+    winners = best_matches(demand, profiles, DIM_WORK.key, compare)._replace(demand=demand)
     return look_up(probes, winners, spread_by=[ROW_IDX]).select(ROW_IDX, DIM_WORK.key, "score")
 
 
