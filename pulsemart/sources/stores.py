@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager, suppress
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import IntegralType, StructType
@@ -44,6 +45,12 @@ class TableStore(ABC):
     def exists(self, name: str) -> bool:
         """Whether the table has ever been written."""
 
+    def make_room(self, tables: Mapping[str, DataFrame]) -> None:
+        """Get ready to replace these tables, given referring ones first. Failure changes nothing.
+
+        Only a store that enforces links between its tables has anything to do.
+        """
+
     def count(self, name: str) -> int:
         """The number of rows read back from the table; 0 if there is no such table."""
         return self.read(name).count() if self.exists(name) else 0
@@ -127,7 +134,8 @@ class ParquetStore(FolderStore):
 class CsvStore(FolderStore):
     """UTF-8 CSV with a header, for people and desktop tools.
 
-    Any text reads back unchanged, except that empty text becomes null.
+    Any text reads back unchanged, except that empty text becomes null. Values may hold line breaks,
+    so a file cannot be read in splits; the files are kept short instead.
     """
 
     file_format = "csv"
@@ -137,6 +145,7 @@ class CsvStore(FolderStore):
         "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
+        "maxRecordsPerFile": "500000",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
@@ -174,8 +183,7 @@ class JdbcStore(TableStore):
     Args:
         spark: the session.
         url: JDBC address of the database.
-        properties: further options of Spark's JDBC source, such as ``user``, ``password`` or
-            ``cascadeTruncate`` for tables with foreign keys.
+        properties: further options of Spark's JDBC source, such as ``user`` and ``password``.
         connections: how many tasks talk to the database at once. Reading over several needs
             standard SQL's ``MOD`` and double-quoted names, as in PostgreSQL.
         batch_size: rows per insert.
@@ -203,19 +211,68 @@ class JdbcStore(TableStore):
         A task that is lost just after its commit is run again and doubles its rows. The count
         reveals that, and the table is then filled anew.
         """
-        if self.exists(name):
-            rows = rows.select(self._table(name).columns)
+        rows = self._fitted(name, rows)
         expected = rows.count()
-        options = {**self.properties, "truncate": "true", "batchsize": str(self.batch_size)}
+        options = {**self.properties, "batchsize": str(self.batch_size)}
         writers = max(1, min(self.connections, expected // self.batch_size))
         for _ in range(self.MAX_ATTEMPTS):
-            rows.repartition(writers).write.jdbc(self.url, name, "overwrite", options)
+            self.make_room({name: rows})
+            rows.repartition(writers).write.jdbc(self.url, name, "append", options)
             stored = self.count(name)
             if stored == expected:
                 return
             log.warning("%s holds %d rows instead of %d", name, stored, expected)
         raise RuntimeError(f"{name} has the wrong row count after {self.MAX_ATTEMPTS} attempts.")
 
+    def make_room(self, tables: Mapping[str, DataFrame]) -> None:
+        """Empty the tables in one transaction, once it is clear that the new rows fit them.
+
+        ``TRUNCATE`` is used where it can be rolled back and the database allows it. It is usually
+        refused for a table that foreign keys refer to, which is then emptied with ``DELETE``.
+        """
+        names = [name for name in tables if self.exists(name)]
+        for name in names:
+            self._fitted(name, tables[name])
+        with self.transaction() as connection:
+            statement, features = connection.createStatement(), connection.getMetaData()
+            for name in names:
+                if features.supportsDataDefinitionAndDataManipulationTransactions():
+                    before = connection.setSavepoint()
+                    try:
+                        statement.executeUpdate(f"TRUNCATE TABLE {name}")
+                    except Py4JJavaError:
+                        connection.rollback(before)
+                statement.executeUpdate(f"DELETE FROM {name}")
+
+    @contextmanager
+    def transaction(self) -> Iterator[JavaObject]:
+        """A JDBC connection whose statements all take effect when the block ends, or none."""
+        jvm = self.spark._jvm
+        if "driver" in self.properties:
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(
+                self.properties["driver"]
+            )
+        properties = jvm.java.util.Properties()
+        properties.putAll(self.properties)
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def foreign_keys(self, name: str) -> set[str]:
+        """The names of the foreign keys that the database lists for a table."""
+        with self.transaction() as connection:
+            catalog = connection.getMetaData()
+            stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            listed, names = catalog.getImportedKeys(None, None, stored_name), set()
+            while listed.next():
+                names.add(listed.getString("FK_NAME"))
+        return names
+
     def read(self, name: str) -> DataFrame:
         """Read over several connections, split by all whole-number columns against skew."""
         table = self._table(name)
@@ -246,6 +303,9 @@ class JdbcStore(TableStore):
         (rows,) = self._reader().option("query", f"SELECT COUNT(*) AS n FROM {name}").load().first()
         return int(rows)
 
+    def _fitted(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(self._table(name).columns) if self.exists(name) else rows
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, **self.properties)
 

@@ -7,11 +7,14 @@ import itertools
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
-from pulsemart.jobs.catalog import describe_tables, recreate_tables
-from pulsemart.jobs.load import write_star
+from pulsemart.jobs.catalog import create_keyed_tables, describe_tables, recreate_tables
+from pulsemart.jobs.load import load_star_or_csv, read_star, write_star
 from pulsemart.jobs.refresh import store_star
+from pulsemart.plans.star import build_star
 from pulsemart.plans.views import publish_views, read_views
 from pulsemart.runtime.frames import small_table
 from pulsemart.schema import FACT, TABLES
@@ -119,6 +122,42 @@ def test_rows_doubled_by_a_repeated_task_are_loaded_anew(database, rows, monkeyp
     assert rows_of(database.read("things")) == rows_of(rows)
 
 
+def star_of(spark, *ages):
+    return build_star(sample_data.responses(spark, [{"age": age} for age in ages]))
+
+
+def test_a_database_that_enforces_keys_can_be_reloaded(spark, database, tmp_path):
+    create_keyed_tables(database, text_type="CLOB")
+    for ages, profiles in [(["20", "30", "40"], 3), (["50"] * 4, 1)]:
+        report = load_star_or_csv(star_of(spark, *ages), database, CsvStore(spark, tmp_path))
+        assert [(row.sink, row.n) for row in report.collect()] == [
+            ("primary", n) for n in (12, 1, profiles, 5, len(ages))
+        ]
+    assert len(database.foreign_keys(FACT.name)) == 4
+
+
+def test_a_refused_load_leaves_the_database_whole_and_readable(spark, database):
+    create_keyed_tables(database, text_type="CLOB")
+    star = star_of(spark, "20", "30")
+    write_star(star, database)
+    with pytest.raises(AnalysisException):
+        write_star({**star, "dim_time": star["dim_time"].drop("half")}, database)
+
+    with database.transaction() as connection:
+        statement = connection.createStatement()
+        statement.executeUpdate('CREATE TABLE plans (id BIGINT REFERENCES dim_time ("time_id"))')
+        statement.executeUpdate("INSERT INTO plans VALUES (49)")
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        write_star(star, database)
+    assert [rows.count() for rows in read_star(database).values()] == [12, 1, 2, 5, 2]
+
+
+def test_a_long_csv_table_is_written_as_several_files(spark, tmp_path):
+    store = CsvStore(spark, tmp_path)
+    store.replace("numbers", spark.range(600_000, numPartitions=1))
+    assert len(store.read("numbers").inputFiles()) == 2
+
+
 @pytest.mark.parametrize("filled", [False, True])
 def test_the_schema_job_leaves_five_empty_commented_tables(spark, catalog, small_dir, filled):
     if filled:
