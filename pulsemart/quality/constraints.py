@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.runtime.frames import union_all
@@ -28,6 +28,11 @@ def row_constraint_violations(star: Star) -> DataFrame:
     return union_all(count_violations(table) for table in TABLES if table.name in star)
 
 
+def breaks_row_constraint(table: Table) -> Column:
+    """Whether a row breaks any null, range or length constraint of its table. Never null."""
+    return F.expr(f"({' OR '.join(broken for *_, broken in _row_constraints(table))}) IS TRUE")
+
+
 def key_clashes(star: Star) -> DataFrame:
     """How often each dimension's surrogate and natural key repeat. As in SQL, nulls never clash."""
 
