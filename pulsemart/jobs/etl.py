@@ -11,6 +11,7 @@ from pulsemart.jobs.load import LOAD_REPORT_DDL, load_star_or_csv
 from pulsemart.jobs.validate import deliver_verdict
 from pulsemart.operators.ordinals import with_row_idx
 from pulsemart.plans.star import DEFAULT_SETTINGS, StarSettings, build_star
+from pulsemart.quality.constraints import row_constraint_violations
 from pulsemart.quality.suites import check_files_together
 from pulsemart.runtime import filesystem
 from pulsemart.runtime.frames import small_table
@@ -50,14 +51,13 @@ def run_etl(
         extraction = extract(spark, raw, stage=True)
         # Validation only warns, so the build need not wait for it.
         _, star = side_by_side(
-            spark,
-            lambda: _audit(extraction, audit),
-            lambda: _transform(extraction.parsed.datasets[REMOTE_WORK.dataset], settings),
+            spark, lambda: _audit(extraction, audit), lambda: _transform(extraction, settings)
         )
         if not star:
             log.error("There are no remote-work records, so nothing was loaded")
             return small_table(spark, [], LOAD_REPORT_DDL)
-        return load_star_or_csv(star, store, csv_copies)
+        # The build has made the keys sound, so only single rows can break a constraint.
+        return load_star_or_csv(star, store, csv_copies, check=row_constraint_violations)
 
 
 def _audit(extraction: Extraction, audit: TableStore) -> None:
@@ -67,9 +67,12 @@ def _audit(extraction: Extraction, audit: TableStore) -> None:
     audit.replace("set_aside_records", parsed.set_aside)
 
 
-def _transform(records: DataFrame, settings: StarSettings) -> Star:
-    if records.isEmpty():
+def _transform(extraction: Extraction, settings: StarSettings) -> Star:
+    files = extraction.inventory.where(f"dataset = '{REMOTE_WORK.dataset}' AND records > 0")
+    if files.isEmpty():
         return {}
-    # Both of these come out of a join and are read several times, so each is computed only once.
-    star = build_star(materialize(with_row_idx(records), "responses"), settings)
+    records = extraction.parsed.datasets[REMOTE_WORK.dataset]
+    sizes = files.selectExpr("file_id", "records AS count")
+    star = build_star(with_row_idx(records, sizes), settings)
+    # The fact is checked, loaded and copied, and so is computed only once.
     return {**star, FACT.name: materialize(star[FACT.name], "fact")}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +10,23 @@ from pyspark.sql import functions as F
 
 from pulsemart.quality.suites import missing_columns, missing_names
 from pulsemart.runtime.scratch import materialize
-from pulsemart.sources.deliveries import ParsedFiles, parse_deliveries
-from pulsemart.sources.raw_folder import read_raw_files, survey_locations
-from pulsemart.surveys import SURVEYS
+from pulsemart.sources.deliveries import (
+    FILE_COLUMNS,
+    ParsedFiles,
+    delivered_lines,
+    parse_deliveries,
+    parse_lines,
+)
+from pulsemart.sources.raw_folder import RawFolder, list_raw_files, read_raw_files, survey_locations
+from pulsemart.sources.stores import FolderStore
+from pulsemart.surveys import ASKED, SURVEYS, Survey
 
 log = logging.getLogger(__name__)
 
-RawInput = str | Mapping[str, str] | DataFrame
-"""A raw folder, a location for each dataset, or a DataFrame with one delivered file per row."""
+RawInput = str | RawFolder | DataFrame
+"""A raw folder, by its path or in full, or a DataFrame with one delivered file per row."""
+
+_SKIPPED_NAMES_LOGGED = 20
 
 
 @dataclass(frozen=True)
@@ -28,10 +36,19 @@ class Extraction:
     Attributes:
         parsed: the files' rows; its ``datasets`` are both surveys' records by name.
         inventory: one row per file, with its numbers of ``records`` and of ``set_aside`` ones.
+        listing: all the files of a raw folder, read or skipped.
     """
 
     parsed: ParsedFiles
     inventory: DataFrame
+    listing: DataFrame | None = None
+
+    def per_file(self) -> DataFrame:
+        """Every file found in a raw folder, with its counts; they are null if it was skipped."""
+        missing = F.size(missing_names()).cast("long")
+        counts = self.inventory.withColumn("missing_columns", missing).drop(ASKED)
+        files = self.listing.select(*FILE_COLUMNS, "file_name", "status")
+        return files.join(counts, list(FILE_COLUMNS), "left").drop("file_id")
 
     def summary(self) -> DataFrame:
         """One row per survey with its files, kept and set-aside records, and incomplete files."""
@@ -50,26 +67,46 @@ class Extraction:
         )
 
 
-def extract(spark: SparkSession, raw: RawInput, *, stage: bool = False) -> Extraction:
+def extract(
+    spark: SparkSession, raw: RawInput, *, stage: bool = False, count_answers: bool = False
+) -> Extraction:
     """Take stock of the files. One that lacks expected columns is read all the same.
 
     Args:
         spark: the session.
         raw: where the files are.
         stage: parse the records once, into scratch. This pays off if several steps read them.
+        count_answers: add the number of each file's ``answers`` to the inventory.
 
     Raises:
         FileNotFoundError: if either survey's location is missing.
     """
     if isinstance(raw, DataFrame):
-        parsed = parse_deliveries(raw)
+        listing, parsed = None, parse_deliveries(raw, spread=stage)
     else:
-        parsed = read_raw_files(spark, raw if isinstance(raw, Mapping) else survey_locations(raw))
+        folder = raw if isinstance(raw, RawFolder) else RawFolder(survey_locations(raw))
+        listing = list_raw_files(spark, folder)
+        _warn_of_skipped_files(listing)
+        parsed = read_raw_files(folder, listing)
     if stage:
         parsed = parsed.staged()
-    inventory = materialize(parsed.inventory(), "inventory")
+    inventory = materialize(parsed.inventory(count_answers), "inventory")
     warn_of_missing_columns(missing_columns(inventory))
-    return Extraction(parsed, inventory)
+    return Extraction(parsed, inventory, listing)
+
+
+def scan_survey(deliveries: DataFrame, survey: Survey, set_aside: FolderStore) -> DataFrame:
+    """One survey's kept records. The others replace the table ``<dataset>_set_aside`` of a store.
+
+    The files are cut into lines once, into scratch. Both outputs come from there, in splits that
+    spread even a very large file, and only the answers that are used get picked out.
+    """
+    own = deliveries.where(F.col("dataset") == survey.dataset)
+    parsed = parse_lines(materialize(delivered_lines(own), "lines"))
+    name = f"{survey.dataset}_set_aside"
+    set_aside.replace(name, parsed.set_aside)
+    log.info("Records with surplus fields are in %s", set_aside.path(name))
+    return parsed.records.select("file_id", "record_no", *survey.answers)
 
 
 def warn_of_missing_columns(missing: DataFrame) -> None:
@@ -79,3 +116,10 @@ def warn_of_missing_columns(missing: DataFrame) -> None:
         lacking = [f"{name} ({n})" for dataset, name, n in counts if dataset == survey.dataset]
         if lacking:
             log.warning("%s files lack expected columns: %s", survey.dataset, ", ".join(lacking))
+
+
+def _warn_of_skipped_files(listing: DataFrame) -> None:
+    skipped = listing.where("status = 'skipped'")
+    if first := skipped.orderBy("file_id").take(_SKIPPED_NAMES_LOGGED):
+        names = ", ".join(f"{file.dataset}/{file.file_name}" for file in first)
+        log.warning("Skipping %d hidden or otherwise named files: %s", skipped.count(), names)

@@ -16,8 +16,8 @@ from pulsemart.functions.keys import array_fingerprint, fingerprint
 from pulsemart.operators.conform import Answers, answer_columns
 from pulsemart.quality.rules import SUITES, Suites
 from pulsemart.runtime.frames import small_table, union_all
-from pulsemart.sources.deliveries import FILE_COLUMNS, RECORD, ParsedFiles
-from pulsemart.surveys import HEADER_NAMES, SURVEYS, was_asked
+from pulsemart.sources.deliveries import FILE_COLUMNS, PLAIN_QUESTIONS, RECORD, ParsedFiles
+from pulsemart.surveys import SURVEYS, was_asked
 
 
 def check_tables(datasets: Mapping[str, DataFrame], suites: Suites = SUITES) -> DataFrame:
@@ -33,23 +33,32 @@ def check_tables(datasets: Mapping[str, DataFrame], suites: Suites = SUITES) ->
         layout = {"dataset": F.lit(dataset), "column_count": F.lit(len(answers))}
         return _verdicts(rows.withColumns(layout), {dataset: suites[dataset]}, ["dataset"])
 
-    return _combine(union_all(verdicts(*item) for item in datasets.items()), suites, ["dataset"])
+    stacked = union_all(verdicts(*item) for item in datasets.items())
+    return _combine(stacked, suites, ["dataset"]).drop("observed")
 
 
 def check_each_file(parsed: ParsedFiles, suites: Suites = SUITES) -> DataFrame:
     """One row per file and rule that its header allows. Duplicates go by all its columns."""
-    return _check_files(parsed.rows, suites, array_fingerprint(F.col("cells")), FILE_COLUMNS)
+    identity = array_fingerprint(F.col("cells"))
+    return _check_files(parsed.rows, suites, identity, FILE_COLUMNS).drop("observed")
 
 
 def check_files_together(parsed: ParsedFiles, suites: Suites = SUITES) -> DataFrame:
-    """One row per dataset and rule over all of the dataset's files, even if it has none.
+    """One row per dataset and rule, with all of its files, if any, judged as one table.
 
-    Every file must have enough columns, a rule applies if any file has its column, and duplicates
-    are judged on the known questions, since the files share no other layout.
+    That table has a column for every name in any header, null where a file lacks it. ``observed``
+    counts what the rule looks at: records, columns, surplus copies, answers or violations. The
+    headers are read first, so stage the files.
     """
-    names = [(dataset,) for dataset in suites]
-    rows = union_all([parsed.rows, small_table(parsed.rows.sparkSession, names, "dataset string")])
-    return _check_files(rows, suites, fingerprint(*HEADER_NAMES), ["dataset"])
+    names = parsed.rows.select("dataset", F.explode("header")).distinct()
+    widths = dict(names.groupBy("dataset").count().collect())
+    width = F.coalesce(*(F.when(F.col("dataset") == d, widths.get(d, 0)) for d in suites))
+
+    datasets = small_table(parsed.rows.sparkSession, [(d,) for d in suites], "dataset string")
+    rows = union_all([parsed.rows, datasets]).withColumn("column_count", width)
+    identity = array_fingerprint(F.concat(F.array(*PLAIN_QUESTIONS), "other_cells"))
+    observed = F.when(F.col("rule") == "min_columns", width).otherwise(F.col("observed"))
+    return _check_files(rows, suites, identity, ["dataset"]).withColumn("observed", observed)
 
 
 def missing_columns(files: DataFrame) -> DataFrame:
@@ -97,29 +106,30 @@ def _verdicts(rows: DataFrame, suites: Suites, by: Sequence[str]) -> DataFrame:
 
 
 def _combine(verdicts: DataFrame, suites: Suites, by: Sequence[str]) -> DataFrame:
+    """A rule for every row counts the rows that break it, any other the rows that meet it."""
     every_row = {rule.name: rule.every_row for rules in suites.values() for rule in rules}
-    combined = [
-        F.expr(f"{'BOOL_AND' if every else 'BOOL_OR'}({name}) AS {name}")
-        for name, every in every_row.items()
-        if name in verdicts.columns
-    ]
+    names = [name for name in every_row if name in verdicts.columns]
+    counts = (f"SUM(INT({'NOT ' * every_row[name]}{name})) AS {name}" for name in names)
+    wants_none = F.col("rule").isin("no_duplicates", *filter(every_row.get, names))
+    passed = (F.col("observed") == 0) == wants_none
     group = Window.partitionBy(*by)
     return (
         verdicts.groupBy(*by, "identity")
-        .agg(F.count("identity").alias("copies"), *combined)
+        .agg(F.count("identity").alias("copies"), *map(F.expr, counts))
         .groupBy(*by)
         .agg(
-            F.expr("MAX(copies) > 0 AS has_rows"),
-            F.expr("MAX(copies) < 2 AS no_duplicates"),
-            *combined,
+            F.expr("SUM(copies) AS has_rows"),
+            F.expr("SUM(copies) - COUNT(identity) AS no_duplicates"),
+            *(F.sum(name).alias(name) for name in names),
         )
-        .unpivot(list(by), None, "rule", "passed")
-        .where("passed IS NOT NULL")
+        .unpivot(list(by), None, "rule", "observed")
+        .where("observed IS NOT NULL")
         .select(
             *by,
             "rule",
-            F.expr("IF(passed, 'PASS', 'FAIL') AS status"),
-            F.count_if("passed").over(group).alias("rules_passed"),
-            F.count("passed").over(group).alias("rules_total"),
+            "observed",
+            F.when(passed, "PASS").otherwise("FAIL").alias("status"),
+            F.count_if(passed).over(group).alias("rules_passed"),
+            F.count("rule").over(group).alias("rules_total"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.jobs.etl import run_etl
-from pulsemart.jobs.extract import extract
+from pulsemart.jobs.extract import extract, scan_survey
 from pulsemart.operators.conform import SCORE_QUESTIONS, Answers, conform, score_responses
 from pulsemart.operators.ordinals import with_row_idx
 from pulsemart.plans.star import PROFILE_ATTRIBUTES
@@ -14,9 +14,12 @@ from pulsemart.runtime.frames import union_all
 from pulsemart.runtime.scratch import materialize, scratch_folder
 from pulsemart.runtime.threads import concurrently
 from pulsemart.sources.deliveries import parse_deliveries
+from pulsemart.sources.stores import ParquetStore
 from pulsemart.sources.tables import read_deliveries
 from pulsemart.surveys import ASKED, REMOTE_WORK, ROW_IDX, SURVEYS, TECH_SURVEY, Survey
 
+SET_ASIDE_SETTING = "spark.pulsemart.setAside.dir"
+
 _RECORD_KEY = ("file_id", "record_no")
 
 
@@ -31,14 +34,21 @@ def extract_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract(spark, read_deliveries(spark, data_dir)).summary()
 
 
-def csv_scan_remote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all remote-work files as one table, whatever each file's layout."""
-    return _scan(spark, data_dir, REMOTE_WORK)
+def csv_scan_remote(spark: SparkSession, data_dir: str, set_aside_dir: str = "") -> DataFrame:
+    """The records of all remote-work files as one table, whatever each file's layout.
+
+    Records with surplus fields go to ``remote_work_set_aside`` in ``set_aside_dir``, else in the
+    folder of the setting ``spark.pulsemart.setAside.dir``, else in scratch. The place is logged.
+    """
+    return _scan(spark, data_dir, REMOTE_WORK, set_aside_dir)
+
 
+def csv_scan_tech(spark: SparkSession, data_dir: str, set_aside_dir: str = "") -> DataFrame:
+    """The records of all tech-survey files as one table, with multi-line comments intact.
 
-def csv_scan_tech(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all tech-survey files as one table, with multi-line comments intact."""
-    return _scan(spark, data_dir, TECH_SURVEY)
+    Records with surplus fields go to ``tech_survey_set_aside``, as for ``csv_scan_remote``.
+    """
+    return _scan(spark, data_dir, TECH_SURVEY, set_aside_dir)
 
 
 def set_aside_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +82,6 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_deliveries(read_deliveries(spark, data_dir)).records
 
 
-def _scan(spark: SparkSession, data_dir: str, survey: Survey) -> DataFrame:
-    """Stage one survey's files, which keeps the set-aside records too, and return the others."""
-    deliveries = read_deliveries(spark, data_dir).where(F.col("dataset") == survey.dataset)
-    return parse_deliveries(deliveries).staged().records.select(*_RECORD_KEY, *survey.answers)
+def _scan(spark: SparkSession, data_dir: str, survey: Survey, folder: str) -> DataFrame:
+    folder = folder or spark.conf.get(SET_ASIDE_SETTING, "") or scratch_folder(spark, "set-aside")
+    return scan_survey(read_deliveries(spark, data_dir), survey, ParquetStore(spark, folder))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsemart.jobs import repair
 from pulsemart.jobs.catalog import row_counts
 from pulsemart.jobs.extract import warn_of_missing_columns
 from pulsemart.jobs.validate import deliver_verdict, quarantine
 from pulsemart.quality import constraints, profiles, suites
 from pulsemart.runtime.scratch import materialize, scratch_folder
+from pulsemart.schema import FACT
 from pulsemart.sources.deliveries import parse_deliveries, parse_headers
 from pulsemart.sources.stores import ParquetStore
 from pulsemart.sources.tables import (
@@ -27,6 +29,12 @@ def validate_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliver_verdict(suites.check_tables(read_surveys(spark, data_dir)))
 
 
+def validate_files_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch run's validation report: each survey's delivered files judged as one table."""
+    parsed = parse_deliveries(read_deliveries(spark, data_dir), spread=True).staged()
+    return deliver_verdict(suites.check_files_together(parsed))
+
+
 def dq_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected columns that each delivered file lacks. They are logged as warnings too."""
     files = parse_headers(read_deliveries(spark, data_dir))
@@ -37,7 +45,7 @@ def dq_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_suite_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each rule on each delivered file alone."""
-    return suites.check_each_file(parse_deliveries(read_deliveries(spark, data_dir)))
+    return suites.check_each_file(parse_deliveries(read_deliveries(spark, data_dir), spread=True))
 
 
 def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +90,14 @@ def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.missing_foreign_keys(read_archive(spark, data_dir))
 
 
+def repair_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the archive; every fact as read back from the repaired star or the quarantine."""
+    repaired, held_back = (ParquetStore(spark, scratch_folder(spark, "repair")) for _ in range(2))
+    repair.repair_star(read_archive(spark, data_dir), repaired, held_back)
+    kept = repaired.read(FACT.name).selectExpr("*", f"'{repair.KEPT}' AS outcome")
+    return held_back.read(FACT.name).unionByName(kept)
+
+
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count of each table of the archive, to hold against what a load was given."""
     return row_counts(read_archive(spark, data_dir))

@@ -90,6 +90,50 @@ DQ_SUITE_PER_FILE = f"""{PARSED_FILES}
         GROUP BY file_id, dataset, header)
     WHERE passed IS NOT NULL"""
 
+
+def _joint_rule(rule: str, name: str, counted: str, verdict: str, remote_only: bool = True) -> str:
+    return f"""
+        SELECT dataset, '{rule}', observed, observed {verdict} FROM (
+            SELECT dataset,
+                (SELECT count(*) FROM records WHERE dataset = n.dataset AND {counted}) AS observed
+            FROM names n
+            WHERE name = '{name}' AND (dataset = 'remote_work' OR NOT {remote_only}))"""
+
+
+def _jointly_answered(name: str, remote_only: bool = True) -> str:
+    return _joint_rule(f"has_{name.lower()}", name, f"{cell(name)} IS NOT NULL", "> 0", remote_only)
+
+
+_HOURS_NAME = "Hours_Worked_Per_Week"
+_JOINT_RULES = (
+    _jointly_answered("Work_Location"),
+    _jointly_answered("Mental_Health_Condition"),
+    _jointly_answered("Age"),
+    _jointly_answered("Gender", remote_only=False),
+    _joint_rule("age_in_range", "Age", bad_age(cell("Age")), "= 0", remote_only=False),
+    _joint_rule("hours_in_range", _HOURS_NAME, bad_hours(cell(_HOURS_NAME)), "= 0"),
+)
+
+VALIDATE_FILES_TOGETHER = f"""{PARSED_FILES},
+    names AS (SELECT DISTINCT dataset, unnest(header) AS name FROM files),
+    aligned AS (
+        SELECT dataset, list(cells[list_position(header, name)] ORDER BY name) AS record
+        FROM records JOIN names USING (dataset) GROUP BY dataset, row_idx
+    ), sizes AS (
+        SELECT dataset,
+            (SELECT count(*) FROM aligned WHERE dataset = d.dataset) AS n,
+            (SELECT count(*) FROM names WHERE dataset = d.dataset) AS width,
+            (SELECT count(DISTINCT record) FROM aligned WHERE dataset = d.dataset) AS unlike
+        FROM (VALUES ('remote_work'), ('tech_survey')) d(dataset)
+    ), outcomes AS (
+        SELECT dataset, unnest(['has_rows', 'min_columns', 'no_duplicates']) AS rule,
+            unnest([n, width, n - unlike]) AS observed,
+            unnest([n > 0, width >= IF(dataset = 'remote_work', 10, 15), n = unlike]) AS passed
+        FROM sizes UNION ALL {" UNION ALL ".join(_JOINT_RULES)})
+    SELECT dataset, rule, observed, status, rules_passed, rules_total, all_passed FROM (
+        SELECT dataset, observed, {_tally("dataset")}, bool_and(passed) OVER () AS all_passed
+        FROM outcomes)"""
+
 DQ_DUPLICATES = " UNION ALL ".join(
     f"""SELECT '{survey.dataset}' AS dataset, min(row_idx) AS first_row_idx,
         max(row_idx) AS last_row_idx, count(*) AS copies
@@ -216,6 +260,37 @@ DQ_FOREIGN_KEYS = " UNION ALL ".join(
     for table, (key, _) in _KEYS.items()
 )
 
+
+def _valid(table: str) -> str:
+    tests = [
+        *(f"{column} IS NOT NULL" for column in _REQUIRED[table].split()),
+        *(f"COALESCE({c}, 1) BETWEEN 1 AND {top}" for c, top in _HIGHEST.get(table, {}).items()),
+        *(f"length(COALESCE({c}, '')) <= {top}" for c, top in _LONGEST.get(table, {}).items()),
+    ]
+    return " AND ".join(tests)
+
+
+def _survivors(table: str, key: str, natural_key: str) -> str:
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in natural_key.split(", "))
+    return f"""LEFT JOIN (
+        SELECT {key},
+            IF({complete}, min({key}) OVER (PARTITION BY {natural_key}), {key}) AS new_{key}
+        FROM {table} WHERE {_valid(table)}) USING ({key})"""
+
+
+_IDS = ("work_id", "demo_id", "time_id", "support_id")
+
+REPAIR_STAR = f"""
+    SELECT employee_id, {", ".join(f"IF(outcome = 'kept', new_{i}, {i}) AS {i}" for i in _IDS)},
+        stress, balance, productivity, wellbeing, has_support, satisfaction, record_date, outcome,
+        outcome = 'kept' AND ({" OR ".join(f"new_{i} != f.{i}" for i in _IDS)}) AS rekeyed
+    FROM (
+        SELECT *, CASE WHEN NOT ({_valid("archive_fact")}) THEN 'invalid'
+            WHEN {" OR ".join(f"new_{i} IS NULL" for i in _IDS)} THEN 'orphan'
+            ELSE 'kept' END AS outcome
+        FROM archive_fact
+        {" ".join(_survivors(table, *keys) for table, keys in _KEYS.items())}) f"""
+
 LOAD_COUNTS = """
     SELECT 'dim_time' AS table_name, count(*) AS n FROM archive_time
     UNION ALL SELECT 'dim_work', count(*) FROM archive_work

@@ -43,7 +43,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 _UP_TO_CLOSING_QUOTE = r'(?:[^"]+|"")*+"'
 _QUOTED_FIELD = rf'(?<![^,\n])"{_UP_TO_CLOSING_QUOTE}'
 _QUOTE_WITHIN_FIELD = r'(?<=[^,\n])"'
-_RECORD = rf'(?:[^"\r\n]+|{_QUOTED_FIELD}|"|\r(?!\n))++'
+_RECORD = rf'(?:[^"\r\n]+|{_QUOTED_FIELD}|"|\r(?!\n|\z))++'
 _FIELD_AND_COMMA = rf'((?:"{_UP_TO_CLOSING_QUOTE})?+[^,]*),'
 
 
@@ -54,7 +54,10 @@ def without_byte_order_mark(text: Column) -> Column:
 
 
 def records(text: Column) -> Column:
-    """The text of each record without its line ending. Empty lines are no records."""
+    """The text of each record without its line ending. Empty lines are no records.
+
+    The last line may lack its line feed, so a carriage return at the very end is a line ending.
+    """
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 

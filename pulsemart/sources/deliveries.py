@@ -13,11 +13,14 @@ from pulsemart.runtime.scratch import materialize
 from pulsemart.sources import csv_text
 from pulsemart.surveys import ASKED, HEADER_NAMES, SURVEYS
 
-LARGE_FILE_BYTES = 8 * 1024 * 1024
-"""The records of a larger file are spread over the cluster rather than left to one task."""
+RECORDS_PER_RUN = 1024
+"""When records are spread over the cluster, this many neighbours stay together."""
 
 FILE_COLUMNS = ("file_id", "dataset")
 
+PLAIN_QUESTIONS = {question: name for question, (name, *more) in HEADER_NAMES.items() if not more}
+"""The questions that only one header name stands for, with that name."""
+
 HEADER = "header"
 RECORD = "record"
 SET_ASIDE = "set_aside"
@@ -31,9 +34,10 @@ class ParsedFiles:
         rows: one row per file (``kind`` is ``header``, even for an empty file), per kept record
             (``record``) and per record with more fields than its header (``set_aside``). Each
             has its ``file_id`` and ``dataset``, the header's ``column_count``, the ``asked``
-            questions and a ``record_no`` that counts from 0 per file and kind. Kept records have an
-            answer column for every known question and all their ``cells``, unknown columns too.
-            Set-aside records have their ``text``.
+            questions and a ``record_no`` that counts from 0 per file and kind. Header rows have the
+            ``header`` names. Kept records have an answer column for every known question, all their
+            ``cells``, and ``other_cells``: the names and values, in name order, of the filled
+            columns that are not ``PLAIN_QUESTIONS``. Set-aside records have their ``text``.
     """
 
     rows: DataFrame
@@ -58,12 +62,17 @@ class ParsedFiles:
         """Each survey's kept records by dataset name."""
         return {survey.dataset: self.of(survey.dataset).records for survey in SURVEYS}
 
-    def inventory(self) -> DataFrame:
-        """One row per file with what it ``asked`` and its ``records`` and ``set_aside`` counts."""
-        return self.rows.groupBy(*FILE_COLUMNS, ASKED).agg(
+    def inventory(self, count_answers: bool = False) -> DataFrame:
+        """One row per file with what it ``asked`` and its ``records`` and ``set_aside`` counts.
+
+        Counting its ``answers``, the values that are not null, means splitting every record too.
+        """
+        counts = self.rows.groupBy(*FILE_COLUMNS, ASKED).agg(
             F.expr(f"COUNT_IF(kind = '{RECORD}') AS records"),
             F.expr(f"COUNT_IF(kind = '{SET_ASIDE}') AS set_aside"),
+            F.expr("zeroifnull(SUM(answer_count)) AS answers"),
         )
+        return counts if count_answers else counts.drop("answers")
 
     def of(self, dataset: str) -> ParsedFiles:
         """The files of one survey."""
@@ -74,22 +83,31 @@ class ParsedFiles:
         return ParsedFiles(materialize(self.rows.drop("cells"), "parsed"))
 
 
-def parse_deliveries(
-    deliveries: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES
-) -> ParsedFiles:
-    """Read rows that each hold a whole file in ``content``. A large file's records are spread."""
-    is_large = F.octet_length("content") > large_file_bytes
-    large = deliveries.where(is_large)
-    lines = split_lines(across_cores(deliveries, "file_id").where(~is_large))
-    if not large.isEmpty():
-        lines = lines.unionByName(split_lines(large).repartition("file_id", "record_no"))
+def parse_deliveries(deliveries: DataFrame, spread: bool = False) -> ParsedFiles:
+    """Read rows that each hold a whole file in ``content``, in one scan.
+
+    Args:
+        deliveries: the files.
+        spread: shuffle the records before their fields are split, so that a very large file is
+            not left to one task. For steps that go on to write or shuffle all records anyway.
+    """
+    lines = delivered_lines(deliveries)
+    if spread:
+        lines = lines.repartition("file_id", F.expr(f"record_no DIV {RECORDS_PER_RUN}"))
     return parse_lines(lines)
 
 
 def parse_headers(deliveries: DataFrame) -> DataFrame:
     """The ``files`` of ``parse_deliveries``, without cutting up any record."""
     header = csv_text.first_record(csv_text.without_byte_order_mark(F.col("content")))
-    return parse_lines(split_lines(deliveries.withColumn("content", header))).files
+    line = F.concat(header, F.lit("\r\n"))
+    return parse_lines(split_lines(deliveries.withColumn("content", line))).files
+
+
+def delivered_lines(deliveries: DataFrame) -> DataFrame:
+    """``split_lines`` for whole files, which may begin with a byte-order mark."""
+    unmarked = csv_text.without_byte_order_mark(F.col("content"))
+    return split_lines(across_cores(deliveries, "file_id").withColumn("content", unmarked))
 
 
 def split_lines(files: DataFrame, keep: Sequence[str] = FILE_COLUMNS) -> DataFrame:
@@ -106,13 +124,16 @@ def split_lines(files: DataFrame, keep: Sequence[str] = FILE_COLUMNS) -> DataFra
     wanted = ", ".join(_name_in_header(*names) for names in HEADER_NAMES.values())
     positions = f"transform(array({wanted}), name -> INT(array_position(_header, name)) - 1)"
     asked = f"concat_ws(',', filter(array{tuple(HEADER_NAMES)}, (name, i) -> positions[i] >= 0))"
-    text = csv_text.without_byte_order_mark(F.col("content"))
+    others = (
+        f"transform(sort_array(array_except(_header, array{tuple(PLAIN_QUESTIONS.values())})), "
+        "name -> struct(name AS name, INT(array_position(_header, name)) - 1 AS position))"
+    )
     return (
-        files.select(*keep, csv_text.records(text).alias("_lines"))
+        files.select(*keep, csv_text.records(F.col("content")).alias("_lines"))
         .withColumn("_header", F.coalesce(csv_text.fields(F.get("_lines", 0)), F.array()))
         .selectExpr("*", "size(_header) AS column_count", f"{positions} AS positions")
         .withColumn("_kept", F.filter("_lines", lambda line: csv_text.has_at_most(line, width)))
-        .selectExpr("*", "size(_kept) AS _kept_count", f"{asked} AS {ASKED}")
+        .selectExpr("*", "size(_kept) AS _kept_count", f"{asked} AS {ASKED}", f"{others} AS others")
         .select("*", F.posexplode_outer(kept_first).alias("_place", "text"))
         .selectExpr(
             *keep,
@@ -123,6 +144,8 @@ def split_lines(files: DataFrame, keep: Sequence[str] = FILE_COLUMNS) -> DataFra
             "column_count",
             ASKED,
             "positions",
+            "others",
+            "IF(_place > 0, NULL, _header) AS header",
             "text",
         )
     )
@@ -135,6 +158,8 @@ def parse_lines(lines: DataFrame) -> ParsedFiles:
         f"get(_values, get(positions, {place})) AS `{question}`"
         for place, question in enumerate(HEADER_NAMES)
     )
+    named = "transform(others, other -> array(other.name, get(_values, other.position)))"
+    other_cells = f"flatten(filter({named}, cell -> cell[1] IS NOT NULL))"
     return ParsedFiles(
         lines.withColumn("_fields", F.when(F.col("kind") == RECORD, csv_text.fields(F.col("text"))))
         .withColumn("_values", F.expr(values))
@@ -144,7 +169,10 @@ def parse_lines(lines: DataFrame) -> ParsedFiles:
             "record_no",
             "column_count",
             ASKED,
+            "header",
             *answers,
+            "array_size(array_compact(_values)) AS answer_count",
+            f"{other_cells} AS other_cells",
             "concat(_values, array_repeat(STRING(NULL), column_count - size(_values))) AS cells",
             f"IF(kind = '{SET_ASIDE}', text, NULL) AS text",
         )

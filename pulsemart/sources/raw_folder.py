@@ -8,22 +8,23 @@ from outside quotes, and those few flags per chunk settle where the records real
 
 from __future__ import annotations
 
-import codecs
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsemart.operators.lookup import Lookup, look_up
-from pulsemart.operators.numbering import number_rows, total_before
+from pulsemart.operators.numbering import total_before
 from pulsemart.runtime import filesystem
-from pulsemart.runtime.frames import union_all
+from pulsemart.runtime.frames import small_table, union_all
 from pulsemart.runtime.scratch import materialize
 from pulsemart.sources import csv_text
 from pulsemart.sources.deliveries import (
     FILE_COLUMNS,
     HEADER,
-    LARGE_FILE_BYTES,
     RECORD,
     SET_ASIDE,
     ParsedFiles,
@@ -32,8 +33,15 @@ from pulsemart.sources.deliveries import (
 )
 from pulsemart.surveys import SURVEYS
 
+CSV_PATTERNS = ("*.csv", "*.csv.gz", "*.csv.bz2")
+
+LARGE_FILE_BYTES = 8 * 1024 * 1024
 LINES_PER_CHUNK = 4096
 
+_LISTING_DDL = (
+    "file_id bigint, dataset string, path string, file_name string, size bigint, status string"
+)
+
 _FILE = ["dataset", "path"]
 _CHUNK = [*_FILE, "chunk"]
 
@@ -41,73 +49,117 @@ _CHUNK = [*_FILE, "chunk"]
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 1024 * 1024)}
 
 
-def survey_locations(raw_dir: str) -> dict[str, str]:
-    """Where a raw folder keeps each survey's files: in a subfolder named after the dataset."""
-    return {survey.dataset: filesystem.join(raw_dir, survey.dataset) for survey in SURVEYS}
+@dataclass(frozen=True)
+class RawFolder:
+    """Where the survey files are.
 
+    Attributes:
+        locations: for each dataset a folder, which is searched at any depth, or a single file.
+        patterns: what the names of survey files in a folder look like.
+    """
 
-def read_raw_files(
-    spark: SparkSession,
-    locations: Mapping[str, str],
-    large_file_bytes: int = LARGE_FILE_BYTES,
-    lines_per_chunk: int = LINES_PER_CHUNK,
-) -> ParsedFiles:
-    """Read every file under each dataset's location, which is a folder or a single file.
+    locations: Mapping[str, str]
+    patterns: tuple[str, ...] = CSV_PATTERNS
 
-    ``file_id`` is that of ``list_raw_files``. A file that arrives after the listing is left for the
-    next run.
-    """
-    # A file with nothing but a byte-order mark has no lines, so it must be read whole to be seen.
-    large_file_bytes = max(large_file_bytes, len(codecs.BOM_UTF8))
-    listing = list_raw_files(spark, locations)
-    file_ids = Lookup(listing.drop("size"), _FILE)
-    is_large = F.col("_metadata.file_size") > large_file_bytes
-
-    whole = _read_text(spark, locations, ~is_large, wholetext="true")
-    lines = split_lines(look_up(whole, file_ids, spread_by=["path"]))
-    if not listing.where(F.col("size") > large_file_bytes).isEmpty():
-        physical_lines = _read_text(spark, locations, is_large, lineSep="\n")
-        pieces = _whole_record_pieces(_chunks(physical_lines, lines_per_chunk))
-        lines = lines.unionByName(_lines_of_pieces(pieces, file_ids))
-    return parse_lines(lines.where("file_id IS NOT NULL"))
+
+def survey_locations(raw_dir: str) -> dict[str, str]:
+    """Where a raw folder keeps each survey's files: in a subfolder named after the dataset."""
+    return {survey.dataset: filesystem.join(raw_dir, survey.dataset) for survey in SURVEYS}
 
 
-def list_raw_files(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
-    """The ``dataset``, ``path`` and ``size`` of every file, with a ``file_id`` in that order.
+def list_raw_files(spark: SparkSession, raw: RawFolder) -> DataFrame:
+    """Every file's ``dataset``, ``path``, ``file_name`` and ``size``, numbered in that order.
 
-    As in any Spark scan, files of zero bytes and names that start with ``_`` or ``.`` are skipped.
+    Its ``status`` is ``read``, or ``skipped`` if its name fits no pattern or it is hidden from
+    Spark by a leading ``_`` or ``.`` in its own name or a subfolder's.
 
     Raises:
         FileNotFoundError: if a location does not exist.
     """
-    for dataset, location in locations.items():
+    found = []
+    for dataset, location in raw.locations.items():
         if not filesystem.exists(spark, location):
             raise FileNotFoundError(f"No input for {dataset} at {location}")
-    listing = union_all(
-        spark.read.load(location, "binaryFile", recursiveFileLookup=True).select(
-            F.lit(dataset).alias("dataset"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("length").alias("size"),
-        )
-        for dataset, location in locations.items()
-    )
-    return number_rows(listing, _FILE, "file_id")
+        patterns = _patterns(spark, raw, location)
+        for path, name, size, is_hidden in _files_below(spark, location):
+            is_read = not is_hidden and any(fnmatchcase(name, pattern) for pattern in patterns)
+            found.append((dataset, path, name, size, "read" if is_read else "skipped"))
+    numbered = ((number, *file) for number, file in enumerate(sorted(found), start=1))
+    return materialize(small_table(spark, numbered, _LISTING_DDL), "listing")
+
+
+def read_raw_files(
+    raw: RawFolder,
+    listing: DataFrame,
+    large_file_bytes: int = LARGE_FILE_BYTES,
+    lines_per_chunk: int = LINES_PER_CHUNK,
+) -> ParsedFiles:
+    """Read the files that a listing marks as read, empty ones included.
+
+    A file that has arrived since the listing is left for the next run. The two sizes decide how the
+    work is split, and never what is read.
+    """
+    spark = listing.sparkSession
+    wanted = listing.where("status = 'read'")
+    file_ids = Lookup(wanted.select(*_FILE, "file_id"), _FILE)
+    size = F.col("_metadata.file_size")
+
+    whole = _read_text(spark, raw, size.between(1, large_file_bytes), wholetext="true")
+    whole = whole.withColumn("content", csv_text.without_byte_order_mark(F.col("content")))
+    lines = [split_lines(look_up(whole, file_ids, spread_by=["path"]))]
+    blank = wanted.where("size = 0")
+    large = wanted.where(F.col("size") > large_file_bytes)
+    if not large.isEmpty():
+        # Reading by lines drops a byte-order mark by itself.
+        physical_lines = _read_text(spark, raw, size > large_file_bytes, lineSep="\n")
+        pieces = _whole_record_pieces(_chunks(physical_lines, lines_per_chunk))
+        lines.append(_lines_of_pieces(pieces, file_ids))
+        blank = blank.unionByName(large.join(pieces, _FILE, "left_anti"))
+    lines.append(split_lines(blank.withColumn("content", F.lit(""))))
+    return parse_lines(union_all(lines).where("file_id IS NOT NULL"))
+
+
+def _files_below(spark: SparkSession, location: str) -> Iterator[tuple[str, str, int, bool]]:
+    """Each file's URI, name and size, and whether it is hidden. Spark's scans omit some of them."""
+    files, top = filesystem.resolve(spark, location)
+    folders = [(top, False)]
+    while folders:
+        folder, in_hiding = folders.pop()
+        for entry in files.listStatus(folder):
+            path = entry.getPath()
+            uri = path.toUri().toString().replace(":///", ":/", 1)
+            name = unquote(uri.rpartition("/")[2])
+            is_hidden = in_hiding or name.startswith(("_", "."))
+            if entry.isDirectory():
+                folders.append((path, is_hidden))
+            else:
+                yield uri, name, entry.getLen(), is_hidden
+
+
+def _patterns(spark: SparkSession, raw: RawFolder, location: str) -> tuple[str, ...]:
+    """A file that is named as a location is read whatever it is called."""
+    files, path = filesystem.resolve(spark, location)
+    return raw.patterns if files.getFileStatus(path).isDirectory() else ("*",)
 
 
 def _read_text(
-    spark: SparkSession, locations: Mapping[str, str], file_filter: Column, **options: str
+    spark: SparkSession, raw: RawFolder, file_filter: Column, **options: str
 ) -> DataFrame:
-    return union_all(
-        spark.read.load(location, "text", recursiveFileLookup=True, **options)
-        .where(file_filter)
-        .select(
-            F.lit(dataset).alias("dataset"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("content"),
+    def read(dataset: str, location: str) -> DataFrame:
+        names = "{" + ",".join(_patterns(spark, raw, location)) + "}"
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names, **options)
+        return (
+            reader.load(location, "text")
+            .where(file_filter)
+            .select(
+                F.lit(dataset).alias("dataset"),
+                F.expr("replace(_metadata.file_path, ':///', ':/') AS path"),
+                F.col("_metadata.file_block_start").alias("split_start"),
+                F.col("value").alias("content"),
+            )
         )
-        for dataset, location in locations.items()
-    )
+
+    return union_all(read(*item) for item in raw.locations.items())
 
 
 def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:

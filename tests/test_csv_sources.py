@@ -8,13 +8,13 @@ import io
 import random
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from pulsemart.operators.ordinals import with_row_idx
 from pulsemart.sources.csv_text import NULL_SPELLINGS
 from pulsemart.sources.deliveries import parse_deliveries, parse_headers
-from pulsemart.sources.raw_folder import list_raw_files, read_raw_files, survey_locations
+from pulsemart.sources.raw_folder import RawFolder, list_raw_files, read_raw_files, survey_locations
 from pulsemart.sources.tables import DELIVERIES_DDL
 from tests import sample_data
 from tests.comparison import rows_of, setting
@@ -35,6 +35,11 @@ def write_files(folder, contents):
     return {"remote_work": str(folder)}
 
 
+def read_files(spark, locations, **sizes):
+    raw = RawFolder(locations)
+    return read_raw_files(raw, list_raw_files(spark, raw), **sizes)
+
+
 def cells_by_python(contents):
     """Each kept record as the standard library's reader sees it."""
     for file_id, content in enumerate(contents, start=1):
@@ -54,9 +59,9 @@ def awkward_contents():
     return [row["content"] for row in sample_data.awkward_deliveries(random.Random(3), 30)]
 
 
-@pytest.mark.parametrize("large_file_bytes", [10**9, 500])
-def test_records_are_those_of_the_standard_reader(spark, awkward_contents, large_file_bytes):
-    parsed = parse_deliveries(deliveries(spark, *awkward_contents), large_file_bytes)
+@pytest.mark.parametrize("spread", [False, True])
+def test_records_are_those_of_the_standard_reader(spark, awkward_contents, spread):
+    parsed = parse_deliveries(deliveries(spark, *awkward_contents), spread)
     assert cells_by_spark(parsed) == list(cells_by_python(awkward_contents))
 
 
@@ -107,13 +112,30 @@ def test_headers_alone_describe_the_same_files(spark, awkward_contents):
     assert rows_of(parse_headers(files)) == rows_of(parse_deliveries(files).files)
 
 
+def test_the_records_of_a_large_delivery_can_be_spread(spark):
+    records = parse_deliveries(deliveries(spark, "Age\n" + "30\n" * 40_000), spread=True).records
+    shares = records.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert max(count for _, count in shares.collect()) < 12_000
+
+
 def test_a_folder_reads_like_the_same_deliveries(spark, tmp_path, awkward_contents):
-    contents = [content for content in awkward_contents if content]
-    parsed = read_raw_files(spark, write_files(tmp_path / "raw", contents))
+    contents = [*awkward_contents, ""]
+    parsed = read_files(spark, write_files(tmp_path / "raw é%", contents))
     expected = parse_deliveries(deliveries(spark, *contents))
     assert rows_of(parsed.rows) == rows_of(expected.rows)
 
 
+@settings(max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.text('a,"\n\r\N{BYTE ORDER MARK}', max_size=40), min_size=80, max_size=80))
+@example(["Age,Gender\n30,M\r", "\r", "a\r\r", '"a\r'])
+@example(["\ufeff", "\ufeff\ufeffAge\n1", "\n\ufeffAge\n1"])
+def test_a_file_reads_the_same_whatever_counts_as_large(spark, tmp_path_factory, contents):
+    locations = write_files(tmp_path_factory.mktemp("any") / "raw", contents)
+    in_splits = read_files(spark, locations, large_file_bytes=0, lines_per_chunk=1)
+    assert rows_of(in_splits.rows) == rows_of(read_files(spark, locations).rows)
+
+
 @pytest.mark.parametrize("lines_per_chunk", [1, 3])
 def test_large_files_read_in_splits_give_the_same_rows(
     spark, tmp_path, awkward_contents, lines_per_chunk
@@ -130,9 +152,7 @@ def test_large_files_read_in_splits_give_the_same_rows(
     ]
     locations = write_files(tmp_path / "raw", contents)
     with setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
-        parsed = read_raw_files(
-            spark, locations, large_file_bytes=2, lines_per_chunk=lines_per_chunk
-        )
+        parsed = read_files(spark, locations, large_file_bytes=2, lines_per_chunk=lines_per_chunk)
     assert rows_of(parsed.rows) == rows_of(parse_deliveries(deliveries(spark, *contents)).rows)
 
 
@@ -140,7 +160,7 @@ def test_files_are_numbered_by_dataset_and_path(spark, tmp_path):
     write_files(tmp_path / "remote_work" / "nested", ["Age\n", "Age\n"])
     (tmp_path / "tech.csv").write_text("Age\n")
     locations = {**survey_locations(str(tmp_path)), "tech_survey": str(tmp_path / "tech.csv")}
-    listing = list_raw_files(spark, locations).orderBy("file_id").collect()
+    listing = list_raw_files(spark, RawFolder(locations)).orderBy("file_id").collect()
     assert [(row.dataset, row.path[-8:]) for row in listing] == [
         ("remote_work", "0000.csv"),
         ("remote_work", "0001.csv"),
@@ -148,25 +168,21 @@ def test_files_are_numbered_by_dataset_and_path(spark, tmp_path):
     ]
 
 
-def test_a_file_that_arrives_after_the_listing_is_left_alone(spark, tmp_path, monkeypatch):
-    def list_then_deliver(*arguments):
-        listing = list_raw_files(*arguments)
-        (tmp_path / "raw" / "late.csv").write_text("Age\n2\n")
-        return listing
-
-    monkeypatch.setattr("pulsemart.sources.raw_folder.list_raw_files", list_then_deliver)
-    parsed = read_raw_files(spark, write_files(tmp_path / "raw", ["Age\n1\n"]))
-    assert rows_of(parsed.records.select("age")) == [("1",)]
+def test_a_file_that_arrives_after_the_listing_is_left_alone(spark, tmp_path):
+    raw = RawFolder(write_files(tmp_path / "raw", ["Age\n1\n"]))
+    listing = list_raw_files(spark, raw)
+    (tmp_path / "raw" / "late.csv").write_text("Age\n2\n")
+    assert rows_of(read_raw_files(raw, listing).records.select("age")) == [("1",)]
 
 
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "survey.csv.gz").write_bytes(gzip.compress(b'Age,comments\n1,"a\nb"\n2,c\n'))
-    for large_file_bytes in (10, 10_000):
-        parsed = read_raw_files(spark, {"tech_survey": str(tmp_path)}, large_file_bytes)
+    for size in (10, 10_000):
+        parsed = read_files(spark, {"tech_survey": str(tmp_path)}, large_file_bytes=size)
         assert rows_of(parsed.records.select("age", "comments")) == [("1", "a\nb"), ("2", "c")]
 
 
 def test_a_missing_location_fails(spark, tmp_path):
     write_files(tmp_path / "remote_work", ["Age\n"])
     with pytest.raises(FileNotFoundError, match="tech_survey"):
-        read_raw_files(spark, survey_locations(str(tmp_path)))
+        read_files(spark, survey_locations(str(tmp_path)))

@@ -21,10 +21,13 @@ from pulsemart.jobs.refresh import (
     merge_profiles,
     refresh_dashboard,
 )
+from pulsemart.jobs.repair import repair_star
 from pulsemart.plans.standard_reports import ANALYTICAL_QUESTIONS
 from pulsemart.plans.star import denormalize
+from pulsemart.quality.constraints import broken_constraints
 from pulsemart.queries import reports_sql
 from pulsemart.schema import DIM_WORK, DIMENSIONS, FACT, TABLE_NAMES
+from pulsemart.sources.raw_folder import RawFolder, survey_locations
 from pulsemart.sources.stores import CsvStore, JdbcStore, ParquetStore
 from pulsemart.sources.tables import read_archive
 from tests import sample_data
@@ -163,6 +166,56 @@ def test_extraction_warns_of_missing_columns_and_hands_on_both_surveys(spark, ra
     assert "Work_Location (1)" in caplog.text
 
 
+def test_every_file_of_a_raw_folder_is_accounted_for(spark, raw_dir, tmp_path, caplog):
+    for name, content in {"empty.csv": "", "_d.csv": "Age\n1\n", "readme.txt": "Age\n1\n"}.items():
+        (tmp_path / "raw" / "remote_work" / name).write_text(content)
+    extraction = extract(spark, raw_dir, count_answers=True)
+    assert rows_of(extraction.per_file()) == [
+        ("remote_work", "_d.csv", "skipped", None, None, None, None),
+        ("remote_work", "a.csv", "read", 2, 0, 8, 10),
+        ("remote_work", "b.csv", "read", 1, 1, 2, 13),
+        ("remote_work", "empty.csv", "read", 0, 0, 0, 13),
+        ("remote_work", "readme.txt", "skipped", None, None, None, None),
+        ("tech_survey", "c.csv", "read", 1, 0, 2, 24),
+    ]
+    assert rows_of(extraction.summary())[0] == ("remote_work", 3, 3, 1, 3, 4)
+    assert "remote_work/_d.csv, remote_work/readme.txt" in caplog.text
+
+    texts_only = extract(spark, RawFolder(survey_locations(raw_dir), ("*.txt",)))
+    assert rows_of(texts_only.parsed.records.select("age")) == [("1",)]
+
+
+def test_repair_merges_repoints_and_quarantines(spark, tmp_path, archive, join_strategy):
+    profile = dict.fromkeys(DIM_WORK.attributes[:4], "x") | {"weekly_hours": 40}
+    variants = {5: {}, 3: {}, 6: {"role": None}, 7: {"role": None}, 8: {"work_mode": "x" * 21}}
+    sound = dict.fromkeys(FACT.columns[1:8], 1) | {"wellbeing": 5.0, "has_support": True}
+    facts = [{"work_id": work_id} for work_id in (3, 5, 5, 7, 8, 9, None)]
+    damaged = sample_data.star(
+        spark,
+        dim_time=[dict.fromkeys(["time_id", "year", "month", "quarter", "half"], 1)],
+        dim_work=[profile | changes | {"work_id": i} for i, changes in variants.items()],
+        dim_demographics=[{"demo_id": 1, "gender": "Other", "age_band": "65+"}],
+        dim_support=[{"support_id": 1, "support_type": "Coach", "available": True}],
+        fact_wellbeing=[
+            sound | {"employee_id": "e"} | fact for fact in [*facts, {"work_id": 5, "stress": 6}]
+        ],
+    )
+    repaired, quarantine = (ParquetStore(spark, tmp_path / name) for name in ("good", "bad"))
+    for star in (archive, damaged):
+        repair_star(star, repaired, quarantine)
+        assert broken_constraints(read_star(repaired)).isEmpty()
+    assert rows_of(repaired.read(DIM_WORK.name).select("work_id")) == [(3,), (6,), (7,)]
+    assert rows_of(repaired.read(FACT.name).select("work_id", "rekeyed")) == [
+        (3, False), (3, True), (3, True), (7, False)
+    ]
+    assert rows_of(quarantine.read(DIM_WORK.name).select("work_id", "outcome")) == [
+        (5, "merged"), (8, "invalid")
+    ]
+    assert rows_of(quarantine.read(FACT.name).select("work_id", "outcome")) == [
+        (5, "invalid"), (8, "orphan"), (9, "orphan"), (None, "invalid")
+    ]
+
+
 def test_the_batch_run_from_a_raw_folder(spark, raw_dir, tmp_path):
     output = tmp_path / "out"
     for _ in range(2):
@@ -197,5 +250,5 @@ def test_the_batch_run_falls_back_on_csv(spark, raw_dir, tmp_path):
 def test_without_remote_work_records_no_table_is_written(spark, raw_dir, tmp_path):
     (tmp_path / "none").mkdir()
     locations = {"remote_work": str(tmp_path / "none"), "tech_survey": f"{raw_dir}/tech_survey"}
-    assert run_etl(spark, locations, str(tmp_path / "out")).isEmpty()
+    assert run_etl(spark, RawFolder(locations), str(tmp_path / "out")).isEmpty()
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["audit"]

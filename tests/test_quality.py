@@ -78,7 +78,10 @@ def test_a_survey_without_files_fails_validation(spark):
     parsed = parse_deliveries(sample_data.frame(spark, DELIVERIES_DDL, []))
     checks = check_files_together(parsed).where("status = 'FAIL'")
     assert rows_of(checks.select("dataset", "rule")) == [
-        ("remote_work", "has_rows"), ("tech_survey", "has_rows")
+        ("remote_work", "has_rows"),
+        ("remote_work", "min_columns"),
+        ("tech_survey", "has_rows"),
+        ("tech_survey", "min_columns"),
     ]
 
 
