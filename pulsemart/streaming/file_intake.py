@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemart.runtime import filesystem
 from pulsemart.runtime.scratch import materialize
 from pulsemart.runtime.threads import concurrently
 from pulsemart.sources.deliveries import parse_deliveries
@@ -63,7 +62,8 @@ class FileIntake(StreamJob):
 
         changes = materialize(self._changes_of_winner(batch_id), "changes")
         winners = batch.join(changes.select("winner.file_id"), "file_id", "left_semi")
-        records = parse_deliveries(winners).records.drop("cells").withColumn("shard", shard)
+        records = parse_deliveries(winners, spread=True).records.withColumn("shard", shard)
+        records = records.drop("header", "cells", "other_cells", "answer_count")
         # Without this, every task would write a small file into every shard.
         gathered = records.hint("rebalance", "shard") if shards > 1 else records
         self._records.replace_partitions(gathered)
@@ -105,21 +105,13 @@ class FileIntake(StreamJob):
         )
 
     def _remove(self, losers: DataFrame, batch_id: int) -> None:
-        """Rewrite the losers' shards without them.
-
-        The records that stay are saved first and reused if the batch runs again, because a crash
-        in the middle of replacing a partition can leave that partition missing.
-        """
+        """Rewrite the losers' shards without them."""
         shards = _shards_of(losers)
         if not shards:
             return
-        saved_by = self.store.path("_survivors_batch")
-        if filesystem.read_note(self.spark, saved_by) != str(batch_id):
-            affected = self._records.read().where(F.col("shard").isin(*shards))
-            self.store.replace("_survivors", affected.join(losers, "file_id", "left_anti"))
-            filesystem.write_note(self.spark, saved_by, str(batch_id))
-        survivors = self.store.read("_survivors")
-        self._records.replace_partitions(survivors)
+        affected = self._records.read().where(F.col("shard").isin(*shards))
+        survivors = affected.join(losers, "file_id", "left_anti")
+        survivors = self._records.rewrite_partitions(survivors, batch_id)
 
         emptied = shards - _shards_of(survivors)
         nothing = survivors.limit(0)

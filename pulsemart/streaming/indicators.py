@@ -36,67 +36,73 @@ _STATE_ON_DISK = {
 }
 
 
-class MonthlyIndicators(StreamJob):
+class StatefulJob(StreamJob):
+    """A job whose batches are the rows of its state that have changed.
+
+    Args:
+        spark: the session.
+        root: folder for its tables and its progress.
+        state_partitions: how many ways the state is split; one per core by default. Every batch
+            saves every partition, and the number is fixed by the job's first start.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None) -> None:
+        super().__init__(spark, root)
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+
+    def query_settings(self) -> dict[str, str]:
+        return {_PARTITIONS: str(self.state_partitions)}
+
+
+class MonthlyIndicators(StatefulJob):
     """The headline indicators by month of submission and work mode, from raw responses.
 
-    The state is one row of sums per month and work mode. Only changed months are rewritten.
+    The state is one row of sums per month and work mode. A batch emits only the rows that it
+    changes, and only their months are read and rewritten.
     """
 
     MEASURES = ("n", *HEADLINE_MEASURES)
+    GROUP = ("month_start", "work_mode")
 
-    output_mode = "complete"
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None) -> None:
+        super().__init__(spark, root, state_partitions)
         ddl = f"work_mode string, {ddl_of(self.MEASURES)}"
         self._months = PartitionedTable(self.store, "monthly_kpis", ddl, "month_start", "date")
 
-    def query_settings(self) -> dict[str, str]:
-        """Responses are summed before the shuffle, so few partitions do however many arrive."""
-        return {_PARTITIONS: "4"}
-
     def plan(self, stream: DataFrame) -> DataFrame:
         parts = parts_of(self.MEASURES)
         attributes = Answers(stream).attributes("record_date", "work_mode", "has_support")
         return (
             score_responses(stream, *attributes)
+            .where("record_date IS NOT NULL")
             .selectExpr("trunc(record_date, 'MONTH') AS month_start", "work_mode", *aliased(parts))
-            .groupBy("month_start", "work_mode")
+            .groupBy(*self.GROUP)
             .agg(*sums(parts))
-            .selectExpr("month_start", "work_mode", *formulas(self.MEASURES))
+            .selectExpr(*self.GROUP, *formulas(self.MEASURES))
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        current = materialize(batch.where("month_start IS NOT NULL"), "months")
-        changed = current.subtract(self.result())
-        rows = current.join(changed, "month_start", "left_semi")
-        self._months.replace_partitions(rows.hint("rebalance", "month_start"))
+        changed = materialize(batch, "months")
+        months = [month for (month,) in changed.select("month_start").distinct().collect()]
+        stored = self.result().where(F.col("month_start").isin(list(map(str, months))))
+        unchanged = stored.join(changed.hint("merge"), list(self.GROUP), "left_anti")
+        rows = unchanged.unionByName(changed).hint("rebalance", "month_start")
+        self._months.rewrite_partitions(rows, batch_id)
 
     def result(self) -> DataFrame:
         """The stored indicators. Responses without a readable date are in no month."""
-        return self._months.read().select("month_start", "work_mode", *self.MEASURES)
-
-
-class RepeatAwareJob(StreamJob):
-    """A job that remembers every distinct row and keeps running totals of its batches.
-
-    Args:
-        spark: the session.
-        root: folder for its tables and its progress.
-        state_partitions: how many ways the remembered rows are split; one per core by default.
-            Every batch saves every partition, and the number is fixed by the job's first start.
-    """
+        return self._months.read().select(*self.GROUP, *self.MEASURES)
 
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None) -> None:
-        super().__init__(spark, root)
-        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+class RepeatAwareJob(StatefulJob):
+    """A job that remembers every distinct row and keeps running totals of its batches."""
 
     def query_settings(self) -> dict[str, str]:
         """The state grows with the stream, so by default it is on disk and saved as changes."""
         on_disk = {name: self.spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-        return {**on_disk, _PARTITIONS: str(self.state_partitions)}
+        return {**on_disk, **super().query_settings()}
 
     @staticmethod
     def first_sightings(stream: DataFrame) -> DataFrame:

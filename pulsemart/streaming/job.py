@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -50,15 +50,14 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, or without one until the waiting input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
-            self.plan(stream)
+        return (
+            self.plan(_in_own_session(stream, self.query_settings()))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.store.path("_progress"))
             .foreachBatch(self._apply_and_tidy)
             .trigger(**trigger)
+            .start()
         )
-        with _overridden(self.spark, self.query_settings()):
-            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Work off the waiting input and stop."""
@@ -69,17 +68,17 @@ class StreamJob(ABC):
             self.apply_batch(batch, batch_id)
 
 
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the block. A query keeps those that it was started with."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The stream in a copy of its session with further settings, which other jobs never see."""
+    shared = stream.sparkSession
+    own = shared.newSession()
+    initial = own.conf.getAll
+    for name, value in {**shared.conf.getAll, **settings}.items():
+        if initial.get(name) != value:
+            own.conf.set(name, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        shared.catalog.dropGlobalTempView(view)

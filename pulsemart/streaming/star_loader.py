@@ -14,6 +14,7 @@ from pulsemart.operators.dimensions import (
     support_dimension,
     time_dimension,
 )
+from pulsemart.operators.lookup import is_small
 from pulsemart.plans.star import (
     PROFILE_DIMENSIONS,
     StarSettings,
@@ -25,9 +26,11 @@ from pulsemart.runtime.scratch import materialize
 from pulsemart.runtime.threads import concurrently
 from pulsemart.schema import DIM_SUPPORT, DIM_TIME, FACT, TABLE_NAMES, Dimension, Star
 from pulsemart.streaming.job import StreamJob
-from pulsemart.streaming.tables import BATCH_ID, PartitionedTable, StreamTable
+from pulsemart.streaming.tables import BATCH_ID, BatchHistory, PartitionedTable, StreamTable
 from pulsemart.surveys import ROW_IDX
 
+_RANGES = 64
+
 
 class StarLoader(StreamJob):
     """Adds unseen profiles to the dimensions and then appends each response's fact, exactly once.
@@ -47,6 +50,8 @@ class StarLoader(StreamJob):
             PartitionedTable(self.store, FACT.name, f"{ROW_IDX} bigint, {FACT.ddl}"),
         ]
         self._tables = {table.name: table for table in tables}
+        consulted = {FACT.name: [ROW_IDX], **{d.name: d.columns for d in PROFILE_DIMENSIONS}}
+        self._history = {n: BatchHistory(self._tables[n], names) for n, names in consulted.items()}
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
@@ -70,7 +75,7 @@ class StarLoader(StreamJob):
         The stored dimension soon dwarfs a batch, so it is only scanned against the batch's
         profiles; all further joins are with the few rows found.
         """
-        stored = self._before(dimension.name, batch_id)
+        stored = self._history[dimension.name].before(batch_id)
         profiles = materialize(first_appearances(responses, dimension), "profiles")
         known = materialize(known_members(profiles, stored, dimension), "members")
         added = new_members(profiles, known, dimension, next_id(stored, dimension))
@@ -80,16 +85,26 @@ class StarLoader(StreamJob):
     def _not_yet_loaded(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Leave out responses that the sender has delivered before, going by ``row_idx``.
 
-        Positions mostly rise, so the batch's lowest lets Parquet skip nearly all stored facts.
-        The answers are shuffled only if the positions alone show a repeat.
+        The batch's ranges of positions let Parquet skip nearly all stored ones, even if a few rows
+        are very late. A batch that is small enough is also broadcast against the rest. The answers
+        are shuffled only if the positions alone show a repeat.
         """
-        (lowest,) = batch.agg(F.min(ROW_IDX)).first()
-        loaded = self._before(FACT.name, batch_id).where(F.col(ROW_IDX) >= F.lit(lowest))
-        positions = batch.select(ROW_IDX).union(loaded.select(ROW_IDX))
-        if positions.groupBy(ROW_IDX).count().where("count > 1").isEmpty():
+        positions = materialize(batch.select(ROW_IDX), "positions")
+        loaded = self._history[FACT.name].before(batch_id).where(_within_ranges_of(positions))
+        if is_small(positions):
+            loaded = loaded.join(F.broadcast(positions), ROW_IDX, "left_semi")
+        if positions.union(loaded).groupBy(ROW_IDX).count().where("count > 1").isEmpty():
             return batch
         unseen = batch.dropDuplicates([ROW_IDX]).join(loaded, ROW_IDX, "left_anti")
         return materialize(unseen, "responses")
 
-    def _before(self, name: str, batch_id: int) -> DataFrame:
-        return self._tables[name].read().where(F.col(BATCH_ID) < batch_id)
+
+def _within_ranges_of(positions: DataFrame) -> str:
+    """A condition of at most ``_RANGES`` tight ranges that together hold all of the positions."""
+    ends = [F.min(ROW_IDX), F.max(ROW_IDX)]
+    lowest, highest = positions.agg(*ends).first()
+    if lowest is None:
+        return "FALSE"
+    slot = F.expr(f"{ROW_IDX} DIV {(highest - lowest) // (_RANGES - 1) + 1}")
+    ranges = positions.groupBy(slot).agg(*ends).collect()
+    return " OR ".join(f"({ROW_IDX} >= {low} AND {ROW_IDX} <= {high})" for _, low, high in ranges)

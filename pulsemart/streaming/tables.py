@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from pulsemart.runtime import filesystem
-from pulsemart.runtime.frames import small_table
+from pulsemart.runtime.frames import estimated_bytes, small_table
 from pulsemart.sources.stores import ParquetStore
 
 BATCH_ID = "batch_id"
 
+BATCHES_PER_MERGE = 8
+
+_FILE_BYTES = 128 * 1024 * 1024
+
 
 class StreamTable:
     """A table with a declared schema, so that it can be read before its first batch."""
@@ -50,3 +56,60 @@ class PartitionedTable(StreamTable):
         """Replace the partitions that the rows fall in and leave the others."""
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.store.claim(self.name), mode="overwrite", partitionBy=self.partition)
+
+    def rewrite_partitions(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """``replace_partitions`` for rows that come partly from this table. Returns them as saved.
+
+        They are saved first and reused if the batch runs again, because a crash in the middle of
+        replacing a partition can leave that partition missing.
+        """
+        copy = f"_{self.name}_rewritten"
+        saved_by = self.store.path(f"{copy}_by")
+        if filesystem.read_note(self.store.spark, saved_by) != str(batch_id):
+            self.store.replace(copy, rows)
+            filesystem.write_note(self.store.spark, saved_by, str(batch_id))
+        saved = self.store.read(copy)
+        self.replace_partitions(saved)
+        return saved
+
+
+class BatchHistory:
+    """Some columns of a table's earlier batches, readable from a few folders however many they are.
+
+    Every eight batches are copied into one folder, every eight of those into one, and so on. The
+    table itself stays as it is, so that its readers never see a compaction under way.
+    """
+
+    def __init__(self, table: PartitionedTable, columns: Sequence[str]) -> None:
+        self._table = table
+        self._columns = columns
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of all batches before this one."""
+        folders, size = [], 1
+        while batch_id:
+            if batch_id % (size * BATCHES_PER_MERGE):
+                batch_id -= size
+                folders.append(self._folder(batch_id, size))
+            else:
+                size *= BATCHES_PER_MERGE
+        return self._read(folders)
+
+    def _folder(self, first: int, size: int) -> str:
+        """Where ``size`` batches from ``first`` are kept. They are merged on first use."""
+        store, name = self._table.store, self._table.name
+        if size == 1:
+            return filesystem.join(store.path(name), f"{BATCH_ID}={first}")
+        folder = filesystem.join(store.claim(f"_{name}_history"), f"{first}-{first + size - 1}")
+        done = filesystem.join(folder, "_merged")
+        if not filesystem.exists(store.spark, done):
+            step = size // BATCHES_PER_MERGE
+            rows = self._read([self._folder(at, step) for at in range(first, first + size, step)])
+            n_files = 1 + estimated_bytes(rows) // _FILE_BYTES
+            rows.coalesce(n_files).write.parquet(folder, mode="overwrite")
+            filesystem.write_note(store.spark, done, "")
+        return folder
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        reader = self._table.store.spark.read.schema(self._table.ddl)
+        return reader.parquet(*folders).select(*self._columns)

@@ -12,15 +12,17 @@ from pyspark.errors import StreamingQueryException
 from pulsemart.plans.standard_reports import KPI_BY_WORK_MODE
 from pulsemart.plans.star import build_star, denormalize
 from pulsemart.schema import DIM_WORK, DIMENSIONS, FACT
+from pulsemart.sources.stores import ParquetStore
 from pulsemart.sources.tables import DELIVERIES_DDL
 from pulsemart.streaming.file_intake import FileIntake
 from pulsemart.streaming.indicators import MonthlyIndicators, QualityMonitor, WorkModeIndicators
 from pulsemart.streaming.job import read_landing
 from pulsemart.streaming.star_loader import StarLoader
-from pulsemart.streaming.tables import PartitionedTable
+from pulsemart.streaming.tables import BatchHistory, PartitionedTable
 from pulsemart.surveys import REMOTE_WORK
 from tests import sample_data
 from tests.comparison import rows_of
+from tests.event_log import recorded
 
 
 @pytest.fixture
@@ -73,6 +75,43 @@ def test_the_streamed_star_equals_the_batch_star(spark, root, deliver, join_stra
     assert set(early_profiles) < set(rows_of(star[DIM_WORK.name]))
 
 
+def test_late_rows_do_not_make_a_batch_shuffle_the_history(spark, root, tmp_path):
+    loader, shuffled = StarLoader(spark, root), []
+    for number in range(20):
+        on_time = spark.range(1000 * (number + 1), 1000 * (number + 2), numPartitions=1)
+        batch = on_time.union(spark.range(number, number + 1, numPartitions=1)).toDF("row_idx")
+        with recorded(spark, tmp_path / f"log{number}") as activity:
+            loader.apply_batch(batch, number)
+        shuffled.append(activity.rows_shuffled())
+    assert max(shuffled) <= 1.05 * shuffled[1]
+
+    loader.apply_batch(spark.range(15, 25).toDF("row_idx"), 20)
+    assert loader.star()[FACT.name].count() == 20 * 1001 + 5
+
+
+def test_a_long_history_is_read_from_a_few_files(spark, root, monkeypatch):
+    monkeypatch.setattr("pulsemart.streaming.tables.BATCHES_PER_MERGE", 3)
+    table = PartitionedTable(ParquetStore(spark, root), "numbers", "id bigint")
+    for number in range(14):
+        table.replace_partition(number, spark.range(number, number + 1, numPartitions=1))
+    earlier = BatchHistory(table, ["id"]).before(13)
+    assert rows_of(earlier) == [(number,) for number in range(13)]
+    assert len(earlier.inputFiles()) == 3
+
+
+def test_a_stream_has_a_session_of_its_own(spark, root, deliver, no_broadcast, monkeypatch):
+    seen = []
+    job = MonthlyIndicators(spark, root, state_partitions=3)
+    job.apply_batch = lambda batch, _: seen.append((batch.count(), batch.sparkSession.conf.getAll))
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda *_: pytest.fail("The shared session was changed."))
+        deliver(job, REMOTE_WORK.ddl, [{"submitted_at": f"2024-0{m}-01"} for m in (1, 2)] + [{}])
+        deliver(job, REMOTE_WORK.ddl, [{"submitted_at": "2024-01-09"}])
+    assert [changed_rows for changed_rows, _ in seen] == [2, 1]
+    assert seen[0][1]["spark.sql.shuffle.partitions"] == "3"
+    assert seen[0][1]["spark.sql.autoBroadcastJoinThreshold"] == "-1"
+
+
 def test_repeated_facts_count_once_however_late(spark, root, deliver, join_strategy):
     archive = sample_data.awkward_tables()
     facts = archive["archive_fact"]
