@@ -115,7 +115,7 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "warc")
     warc.archive_pages(spark.read.parquet(table_path(sf_dir, "pages")), folder, min_revisit_bytes=0)
     columns = ["record_type", "payload_digest", "headers", "http_headers", "payload"]
-    records = warc.read_warc(spark, folder, columns).where("record_type IN ('response', 'revisit')")
+    records = warc.read_warc(spark, folder, columns, where="record_type IN ('response', 'revisit')")
     is_stored = F.col("record_type") == "response"
     stated_size = F.col("http_headers")["content-length"].cast("long")
     stated_digest = F.substring_index("payload_digest", ":", -1)

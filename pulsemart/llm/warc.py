@@ -27,29 +27,44 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def register_warc(spark: SparkSession) -> None:
-    """Make ``format("warc")`` available, and allow Python data sources to receive predicates."""
+    """Make ``format("warc")`` available, and allow Python data sources to receive predicates.
+
+    Spark 4.1 remembers the predicates that it last pushed into a loaded Python source, and applies
+    them to later queries that push none. So load anew for each query, or use ``read_warc``.
+    """
     supply_package(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Iterable[str] = tuple(COLUMN_TYPES)
+    spark: SparkSession,
+    path: str,
+    columns: Iterable[str] = tuple(COLUMN_TYPES),
+    where: Column | str = "TRUE",
 ) -> DataFrame:
-    """One row per record of a file, or of the files below a folder.
+    """One row per record of a file, or of the files below a folder. Safe for any number of queries.
 
-    Predicates on header columns, such as ``record_type = 'response'``, are tested before a
-    record's block is inflated. Spark does not tell a Python source which columns a query uses, so
-    name them here: without ``payload`` and the ``http_`` columns, no block is inflated at all.
+    Args:
+        spark: the session.
+        path: the file or folder.
+        columns: the columns to return, including those in ``where``. Without ``payload`` and the
+            ``http_`` columns, no block is inflated at all.
+        where: the records to return. Conditions on header columns, such as ``record_type =
+            'response'``, are pushed down and tested before a record's block is inflated.
     """
     register_warc(spark)
     split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     reader = spark.read.format("warc").schema(schema_of(columns)).option("partition_bytes", split)
-    return reader.load(filesystem.qualified(spark, path))
+    # No later predicate can pass a non-deterministic one, so every query pushes down the same.
+    fence = F.spark_partition_id() >= 0
+    return reader.load(filesystem.qualified(spark, path)).where(where).where(fence)
 
 
 def archive_pages(

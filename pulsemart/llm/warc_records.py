@@ -86,7 +86,8 @@ def scan_records(file: io.BufferedReader) -> Iterator[tuple[int, Record]]:
         member = io.BufferedReader(_GzipMember(file), _HEADER_READ_BYTES)
         while _enter_record(member) is not None:
             yield offset, (record := Record(member))
-            if size == member.tell() + record.unread + len(b"\r\n\r\n"):
+            # A block that was read is followed to the member's end, where its checksum is tested.
+            if record.unread and size == member.tell() + record.unread + len(b"\r\n\r\n"):
                 file.seek(offset + stored_size)
                 break
             while record.unread:
