@@ -49,8 +49,8 @@ class Island:
         emptiest bin and a few others. The items thus displaced are placed again by best fit.
         """
         loads = self.loads(donor)
-        chosen = (loads >= np.median(loads)) & (self.random.random(len(loads)) < self.random.random())
-        injected = chosen[donor]
+        drawn = self.random.random(len(loads)) < self.random.random()
+        injected = (drawn & (loads >= np.median(loads)))[donor]
 
         loads = self.loads(recipient)
         removed = np.zeros(len(loads), bool)

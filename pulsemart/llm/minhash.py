@@ -1,4 +1,4 @@
-"""b-bit MinHash (Li and König, 2010) of word shingles: what is done to the documents of one task."""
+"""b-bit MinHash (Li and König, 2010) of word shingles: the work within one task."""
 
 from __future__ import annotations
 
@@ -71,7 +71,8 @@ class MinHash:
 
         The signature holds one plane per kept bit, each with one bit of every minimum.
         """
-        salts = arrays.scramble(np.arange(1, self.n_minima + 1, dtype=np.uint64) + (self.seed << 32))
+        numbers = np.arange(1, self.n_minima + 1, dtype=np.uint64)
+        salts = arrays.scramble(numbers + (self.seed << 32))
         multipliers = salts.astype(np.uint32) | 1
         minima = np.full((len(sets), self.n_minima), 0xFFFFFFFF, np.uint32)
         for lowest, shingles in zip(minima, sets, strict=True):

@@ -94,7 +94,7 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
 
 
 def _stretches(pieces: DataFrame, length: int, reach: int, with_data: bool) -> DataFrame:
-    """Cut pieces of documents into stretches. Minimizers lie in a string's first ``reach`` bytes."""
+    """Cut pieces of text into stretches. Minimizers lie in a string's first ``reach`` bytes."""
     cut = partial(_cut_stretches, length=length, reach=reach, with_data=with_data)
     return map_slices(pieces, cut, f"{_STRETCH_DDL}, data binary" if with_data else _STRETCH_DDL)
 
@@ -138,13 +138,15 @@ def _collapse(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
     twins = Lookup(materialize(contents.where("n > 1"), "twins"), ["digest"])
     matched = look_up(stretches, twins, spread_by=["doc_id", "start"])
     copies = matched.where("n > 1").selectExpr("doc_id", "start", "start + length(data) AS end")
-    return copies, matched.where(F.coalesce("first", place) == place).select("doc_id", "start", "data")
+    distinct = matched.where(F.coalesce("first", place) == place)
+    return copies, distinct.select("doc_id", "start", "data")
 
 
 def _string_starts(bounds: np.ndarray, length: int) -> np.ndarray:
     """The positions that have ``length`` bytes left in their row."""
     fits = np.diff(bounds) >= length
-    return np.flatnonzero(arrays.covered(bounds[-1], bounds[:-1][fits], bounds[1:][fits] - length + 1))
+    firsts, lasts = bounds[:-1][fits], bounds[1:][fits] - length
+    return np.flatnonzero(arrays.covered(bounds[-1], firsts, lasts + 1))
 
 
 def _cut_stretches(batch: pa.RecordBatch, length: int, reach: int, with_data: bool) -> Columns:

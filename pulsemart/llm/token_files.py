@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pulsemart.llm.arrays import as_binaries
@@ -102,7 +101,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray:
     """One document's ids, read from just the bytes that hold them."""
     manifest = spark.read.parquet(filesystem.join(folder, MANIFEST))
-    entry = manifest.where(F.lit(doc_id).between(F.col("first_doc_id"), F.col("last_doc_id"))).first()
+    entry = manifest.where(f"{doc_id:d} BETWEEN first_doc_id AND last_doc_id").first()
     if entry is None:
         raise KeyError(doc_id)
     with _open(filesystem.qualified(spark, folder), entry["file"]) as stream:
