@@ -28,7 +28,7 @@ def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFra
     Args:
         rows: the rows to split. They keep their columns.
         wanted: a stored table, since it is counted first.
-        on: key columns, of the same types in both.
+        on: the key columns.
     """
     n_keys = wanted.count()
     if n_keys > _KEYS_PER_WORD_WHEN_CLOGGED * MAX_WORDS:
@@ -36,7 +36,7 @@ def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFra
     n_words = min(MAX_WORDS, n_keys // _KEYS_PER_WORD + 1)
 
     def place(table: DataFrame) -> tuple[Column, Column]:
-        hashed = F.xxhash64(*(table[name] for name in on))
+        hashed = F.xxhash64(*(table[name].cast(wanted.schema[name].dataType) for name in on))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
         return F.shiftrightunsigned(hashed, 6) % n_words, bit
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -77,7 +78,7 @@ def supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = filesystem.join(lasting_folder(spark, "package"), f"{package.name}-source.zip")
+    path = filesystem.join(lasting_folder(spark, "package"), f"{uuid.uuid4().hex}.zip")
     filesystem.write_note(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(filesystem.qualified(spark, path))
     _supplied.add(spark.sparkContext)

@@ -39,3 +39,10 @@ def test_dropping_keeps_one_whole_row_per_text_without_python(spark):
 def test_rows_that_share_an_id_count_once(spark):
     docs = corpus_of(spark, [(1, "b"), (1, "a"), (1, "b"), (2, "b"), (None, "b")])
     assert rows_of(exact_duplicates(docs)) == [(1, 2, 2, False), (2, 2, 2, True)]
+
+
+def test_ids_may_be_narrower_than_bigint(spark):
+    docs = corpus(spark, ["copy"] * 50).selectExpr("text", "INT(doc_id)", "map(1, 2) AS `a.b`")
+    kept = drop_exact_duplicates(docs.union(docs))
+    assert kept.dtypes == docs.dtypes
+    assert kept.collect() == [("copy", 49, {1: 2})]
