@@ -24,7 +24,8 @@ def text_statistics(text: Column | str) -> Column:
 
     ``word_chars`` counts the code points in words. ``n_lines`` counts the lines that hold a word,
     and ``n_dup_lines`` those of them that equal an earlier one. ``n_repeat_words`` counts the words
-    in any window of eight that the text has twice or more.
+    in any window of eight that the text has twice or more, and ``n_doubled_words`` those that equal
+    the word before them.
     """
     text = or_empty(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -38,7 +39,7 @@ def text_statistics(text: Column | str) -> Column:
             "n_dup_lines": F.size(lines) - _n_distinct(lines),
             "n_repeat_words": _n_repeat_words(words),
             "n_lines": F.size(lines),
-            "n_distinct_words": _n_distinct(words),
+            "n_doubled_words": F.size(F.filter(words, lambda w, i: w == F.get(words, i - 1))),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_digits": F.regexp_count(text, F.lit("[0-9]")),
         }
@@ -48,7 +49,11 @@ def text_statistics(text: Column | str) -> Column:
 
 
 def features_of(statistics: Column) -> dict[str, Column]:
-    """The ratios that learned rules set thresholds on. A ratio to nothing is 0."""
+    """The ratios that learned rules set thresholds on. A ratio to nothing is 0.
+
+    None drifts with the length of a text, as the share of distinct words would. Labelled examples
+    are mostly short, and a threshold on such a feature would reject long, sound documents.
+    """
 
     def ratio(count: str, total: str) -> Column:
         return statistics[count] / F.greatest(statistics[total], F.lit(1))
@@ -57,7 +62,7 @@ def features_of(statistics: Column) -> dict[str, Column]:
         "symbols_per_word": ratio("n_symbols", "n_words"),
         "capital_share": ratio("n_capitals", "word_chars"),
         "digit_share": ratio("n_digits", "word_chars"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
+        "doubled_word_share": ratio("n_doubled_words", "n_words"),
         "repeat_word_share": ratio("n_repeat_words", "n_words"),
         "dup_line_share": ratio("n_dup_lines", "n_lines"),
         "mean_word_length": ratio("word_chars", "n_words"),

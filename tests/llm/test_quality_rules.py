@@ -103,6 +103,9 @@ def test_learned_rules_hold_on_unseen_documents(spark, data_root):
     assert bad_kept < 0.05
     assert good_kept > 0.995
 
+    book = "\n".join(text_of(prose(line, 50)) for line in range(2000))
+    assert judge_quality(corpus(spark, [book]), rules).first().kept
+
 
 def test_odd_labels_are_ignored(spark):
     texts = [text_of(prose(i, 30)).upper() if i % 2 else text_of(prose(i, 30)) for i in range(30)]
