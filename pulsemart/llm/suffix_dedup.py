@@ -29,7 +29,7 @@ from pulsemart.llm.suffix_sort import MIN_DEPTH, SuffixSorter
 from pulsemart.llm.workers import Columns, map_groups, map_slices
 from pulsemart.operators.lookup import Lookup, look_up
 from pulsemart.runtime.frames import union_all
-from pulsemart.runtime.scratch import materialize, release, release_shuffles
+from pulsemart.runtime.scratch import materialize, release, short_lived_shuffles
 
 _STRETCH_DDL = "doc_id long, start long, size int, key long, n_minimizers int"
 _SPAN_DDL = "doc_id long, start long, end long"
@@ -38,7 +38,11 @@ _RESULT_DDL = (
     "kept binary"
 )
 
+PIECE_BYTES = 1 << 20
+"""Longer documents are searched in overlapping pieces, to bound the working arrays."""
+
 _NARROWING = 6
+"""By this factor the part of a string that may hold its minimizer shrinks, when a key is split."""
 
 
 def remove_repeated_bytes(
@@ -63,7 +67,8 @@ def remove_repeated_bytes(
     if length < MIN_DEPTH:
         raise ValueError(f"Repeats must be at least {MIN_DEPTH} bytes long.")
     texts = texts_by_id(docs).select("doc_id", F.col("text").cast("binary").alias("data"))
-    spans = _repeated_spans(texts, length, shard_bytes)
+    with short_lived_shuffles(docs.sparkSession):
+        spans = _repeated_spans(texts, length, shard_bytes)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     marked = sifted_join(texts, materialize(spans, "spans"), "doc_id", "left")
     return map_slices(marked, _cut_spans, _RESULT_DDL)
@@ -72,7 +77,7 @@ def remove_repeated_bytes(
 def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """Spans, possibly overlapping, whose union is what is to be removed."""
     reach = length - max(8, length // 4) + 1
-    stretches = _stretches(texts.withColumn("start", F.lit(0)), length, reach, with_data=False)
+    stretches = _stretches(_pieces(texts, length), length, reach, with_data=False)
     found = []
     while True:
         shared = _with_shared_key(stretches)
@@ -83,7 +88,6 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
         shards = _with_data(shared.where(~is_hot), texts).withColumn("key", shard)
         repeats = map_groups(shards, ["key"], partial(_shard_repeats, length=length), _SPAN_DDL)
         found.append(materialize(repeats, "repeats"))
-        release_shuffles(texts.sparkSession)
         if True not in volumes:
             return union_all(found)
 
@@ -93,6 +97,17 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
         stretches = _stretches(distinct, length, reach, with_data=True)
 
 
+def _pieces(texts: DataFrame, length: int) -> DataFrame:
+    """Pieces that between them hold every string of the length exactly once."""
+    last_start = F.length("data") - length
+    starts = F.sequence(F.lit(0), last_start, F.lit(PIECE_BYTES))
+    return (
+        texts.where(last_start >= 0)
+        .withColumn("start", F.explode(starts))
+        .withColumn("data", F.substr("data", F.col("start") + 1, F.lit(PIECE_BYTES + length - 1)))
+    )
+
+
 def _stretches(pieces: DataFrame, length: int, reach: int, with_data: bool) -> DataFrame:
     """Cut pieces of text into stretches. Minimizers lie in a string's first ``reach`` bytes."""
     cut = partial(_cut_stretches, length=length, reach=reach, with_data=with_data)

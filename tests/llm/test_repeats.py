@@ -105,7 +105,8 @@ def test_blockwise_sorting_gives_the_suffix_array(runs, depth):
 
 
 @pytest.mark.parametrize("length", [16, 400])
-def test_repeated_bytes_match_brute_force(spark, length):
+def test_repeated_bytes_match_brute_force(spark, monkeypatch, length):
+    monkeypatch.setattr("pulsemart.llm.suffix_dedup.PIECE_BYTES", 700)
     shared = text_of(prose("shared", 200))
     just_enough, too_short = shared[:length], shared[500:][: length - 1]
     planted = [f"1{just_enough}2", just_enough, f"3{too_short}4", f"55{too_short}66"]
