@@ -15,7 +15,7 @@ from pulsemart.llm.near_dedup import drop_near_duplicates
 from pulsemart.llm.quality_rules import drop_low_quality
 from pulsemart.llm.queries import SOURCE_WEIGHTS, learned_rules, packing_plan, read_documents
 from pulsemart.runtime import filesystem
-from pulsemart.runtime.scratch import release_shuffles, scratch_folder, scratch_scope
+from pulsemart.runtime.scratch import scratch_folder, scratch_scope, short_lived_shuffles
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         path = filesystem.join(folder, name)
-        with scratch_scope(spark):
+        with scratch_scope(spark), short_lived_shuffles(spark):
             stage(spark, docs, sf_dir).write.parquet(path)
-        release_shuffles(spark)
         docs = spark.read.parquet(path)
     return docs
