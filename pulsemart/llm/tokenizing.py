@@ -161,7 +161,8 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 def _may_end_in_space() -> np.ndarray:
     """For any two bytes, whether they may be the end of a white space character in UTF-8."""
     table = np.zeros((256, 256), bool)
-    for character in (*filter(str.isspace, map(chr, range(0x3001))), "᠎"):
+    spaces = filter(str.isspace, map(chr, range(0x10000)))
+    for character in (*spaces, "\N{MONGOLIAN VOWEL SEPARATOR}"):
         *leading, last = character.encode()
         table[leading[-1] if leading else slice(None), last] = True
     return table.ravel()

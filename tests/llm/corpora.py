@@ -17,8 +17,8 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "  two  spaces , and\n\n lines\r\n\tof it's odd's 'll 42nd...!? ",
-    "no-break  space  　 next\u0085 line \x1c sep ᠎ \x00 nul",
-    "İstanbul ΟΔΟΣ. Straße é J̌, ＡＢＣ ﬁn",
+    "no-break\u00a0 space\u2003 \u3000 next\u0085 line \x1c sep \u180e \x00 nul",
+    "İstanbul ΟΔΟΣ. Straße e\u0301 J\u030c, ＡＢＣ ﬁn",
     "漢字と仮名 😀👍🏽 \U0010fffd ▁mark▁▁ <s> </s> <unk>",
     "a <|endoftext|>  <|endoftext|>b, <|startoftext|>.",
     "a" * 3000,

@@ -22,7 +22,7 @@ from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus_of, prose, text_of
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0 ᠎  　.,:;!?'#19sStΣéà́▁漢😀",
+    *" \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2009\u2028\u3000.,:;!?'#19sStΣéà\u0301▁漢😀",
     *("  ", "the", "'ll", "<|endoftext|>", "<s>"),
 ]
 TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
