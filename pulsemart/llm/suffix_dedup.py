@@ -29,7 +29,7 @@ from pulsemart.llm.suffix_sort import MIN_DEPTH, SuffixSorter
 from pulsemart.llm.workers import Columns, map_groups, map_slices
 from pulsemart.operators.lookup import Lookup, look_up
 from pulsemart.runtime.frames import union_all
-from pulsemart.runtime.scratch import materialize, release, short_lived_shuffles
+from pulsemart.runtime.scratch import materialize, materialize_alone, release, short_lived_shuffles
 
 _STRETCH_DDL = "doc_id long, start long, size int, key long, n_minimizers int"
 _SPAN_DDL = "doc_id long, start long, end long"
@@ -67,11 +67,14 @@ def remove_repeated_bytes(
     if length < MIN_DEPTH:
         raise ValueError(f"Repeats must be at least {MIN_DEPTH} bytes long.")
     texts = texts_by_id(docs).select("doc_id", F.col("text").cast("binary").alias("data"))
+
+    def spans_by_document() -> DataFrame:
+        listed = F.collect_list(F.struct("start", "end")).alias("spans")
+        return _repeated_spans(texts, length, shard_bytes).groupBy("doc_id").agg(listed)
+
     with short_lived_shuffles(docs.sparkSession):
-        spans = _repeated_spans(texts, length, shard_bytes)
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marked = sifted_join(texts, materialize(spans, "spans"), "doc_id", "left")
-    return map_slices(marked, _cut_spans, _RESULT_DDL)
+        spans = materialize_alone(docs.sparkSession, spans_by_document, "spans")
+    return map_slices(sifted_join(texts, spans, "doc_id", "left"), _cut_spans, _RESULT_DDL)
 
 
 def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
