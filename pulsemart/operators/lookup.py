@@ -67,7 +67,7 @@ def is_small(table: DataFrame) -> bool:
     if not texts:
         return True
     row_bytes = " + ".join(f"zeroifnull(octet_length(`{name}`))" for name in texts)
-    (size,) = table.selectExpr(f"SUM({8 * len(table.columns)}L + {row_bytes})").first()
+    (size,) = table.coalesce(1).selectExpr(f"SUM({8 * len(table.columns)}L + {row_bytes})").first()
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
