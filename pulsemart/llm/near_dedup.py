@@ -1,16 +1,17 @@
 """Grouping near duplicates with b-bit MinHash, without ever listing the pairs of a group.
 
-Documents that agree in a band share a *bucket*. Candidates are compared in *tiles*: Spark groups of
-bounded size, which receive each text once and return only what is connected to what.
-
-1. Every document follows the most central member of its buckets, its *leader*, and is compared in
-   a tile with that leader and a block of its other followers. This is linear, and connects even a
-   huge group of copies.
-2. A bucket whose members are now all connected is done. In the others, the *strays* outside the
-   bucket's largest class are compared with all of its members, block against block. So no candidate
-   link is lost, whatever the size of a bucket.
-3. Many strays usually mean a passage that unrelated documents share. They are first put to an exact
-   linear test, which clears every document with too few shingles in common with the rest.
+Documents that agree in a band share a *bucket*. Candidates meet in *arenas*, where every *guest* is
+compared with all others. An arena is cut into *tiles* of two blocks: Spark groups of bounded size,
+which return only what is connected to what.
+
+1. Every document follows the most central member of its buckets, its *leader*, which is the only
+   guest of their arena. This is linear, and connects even a huge group of copies.
+2. A bucket whose members are now all connected is done. The others go to the arena of their largest
+   class, with all members outside that class as guests. So no candidate link is lost, whatever the
+   size of a bucket.
+
+A crowd of guests usually means a passage that unrelated documents share. It is first put to an
+exact linear test, which clears every document with too few shingles in common with the rest.
 """
 
 from __future__ import annotations
@@ -28,14 +29,13 @@ from pulsemart.llm.sieve import sift, sifted_join
 from pulsemart.llm.workers import Columns, map_groups, map_slices
 from pulsemart.operators.components import connected_components
 from pulsemart.operators.lookup import Lookup, look_up
-from pulsemart.runtime.scratch import materialize, release, release_shuffles
-from pulsemart.runtime.threads import side_by_side
+from pulsemart.runtime.scratch import materialize, release, short_lived_shuffles
 
 BLOCK_DOCS = 256
 """The documents in a block. Longer ones count as several, so a block's text is bounded too."""
 
-CROWD = 32
-"""With more strays than this, a bucket's members take the linear test."""
+CROWD_BLOCKS = 4
+"""With more blocks of guests than this, the linear test costs less than comparing them all."""
 
 _SHINGLES_PER_DOC = 2048
 
@@ -50,8 +50,9 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """
     texts = texts_by_id(docs)
     sketches = _sketches(texts, minhash)
+    linked = _components(texts, sketches, minhash)
     component = F.coalesce("component_id", "doc_id")
-    return sketches.join(_components(texts, sketches, minhash).hint("merge"), "doc_id", "left").select(
+    return sketches.join(linked.hint("merge"), "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -79,120 +80,149 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """``doc_id`` and ``component_id`` of the documents that have a link."""
-    members = _bucket_members(sketches)
-    followers = materialize(_leaders(members).join(sketches.hint("merge"), "doc_id"), "followers")
-    suspects, blocks = side_by_side(
-        texts.sparkSession,
-        lambda: materialize(sifted_join(texts, followers, "doc_id").drop("leader"), "suspects"),
-        lambda: _blocks(followers),
-    )
-
-    seats = blocks.selectExpr("explode(array(doc_id, leader)) AS doc_id", "block AS tile", "leader")
-    first_round = _compare(seats, suspects.withColumn("label", F.col("doc_id")), minhash)
-    classes = blocks.join(first_round.toDF("block", "doc_id", "label"), ["doc_id", "block"])
-    classes = materialize(classes.drop("leader"), "classes")
-
-    rounds = first_round
-    unsettled = _unsettled(members.select("bucket", "doc_id").join(classes, "doc_id"))
-    if not unsettled.isEmpty():
-        labelled = suspects.join(classes.drop("block"), "doc_id")
-        seats = _remaining_seats(_without_loners(unsettled, labelled, minhash), followers)
-        rounds = rounds.union(_compare(seats, labelled, minhash))
-    release(members, followers, suspects)
-    release_shuffles(texts.sparkSession)
-
-    nodes = connected_components(rounds.selectExpr("doc_id AS a", "root AS b"))
+    with short_lived_shuffles(texts.sparkSession):
+        nodes = connected_components(_links(texts, sketches, minhash))
     smallest = materialize(nodes.groupBy("component").agg(F.min("node").alias("component_id")))
     named = look_up(nodes, Lookup(smallest, ["component"]), spread_by=["node"])
     return named.selectExpr("node AS doc_id", "component_id")
 
 
+def _links(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
+    """Enough pairs ``a`` and ``b`` to connect all documents that confirmed links connect."""
+    members = _bucket_members(sketches)
+    followers = materialize(_leaders(members).join(sketches.hint("merge"), "doc_id"), "followers")
+    suspects = materialize(sifted_join(texts, followers, "doc_id"), "suspects")
+    release(followers)
+
+    entrants = _with_their_leaders(suspects)
+    links = _compare(entrants, _large_arenas(entrants), suspects, minhash)
+
+    entrants = _unsettled(members, links.where("NOT is_guest").select("doc_id", "root"))
+    if not entrants.isEmpty():
+        sizes = _large_arenas(entrants)
+        crowded = sizes.where(F.col("guest_blocks") > CROWD_BLOCKS)
+        if not crowded.isEmpty():
+            entrants = _without_loners(entrants, crowded, suspects, minhash)
+            sizes = _large_arenas(entrants)
+        links = links.union(_compare(entrants, sizes, suspects, minhash))
+    release(members, suspects)
+    return links.selectExpr("label AS a", "root AS b")
+
+
 def _by_key(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """The rows with their key's summary, or nulls. Hot keys are salted."""
-    return look_up(rows, Lookup(materialize(summary, key), [key]), spread_by=["doc_id"])
+    return look_up(rows, Lookup(summary, [key]), spread_by=["doc_id"])
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """``bucket`` and ``doc_id`` for buckets of two or more, and each document's ``centrality``.
+    """One row per document and ``bucket`` of two or more, with the document's ``centrality``.
 
     That is the sum of the sizes of its buckets, which is highest for the original of many copies.
     """
-    members = sketches.where("n_shingles > 0").select("doc_id", F.explode("bands").alias("bucket"))
+    members = sketches.where("n_shingles > 0").withColumn("bucket", F.explode("bands"))
     sizes = materialize(members.groupBy("bucket").count().where("count > 1"), "buckets")
     likely, _ = sift(members, sizes, ["bucket"])
-    shared = look_up(likely, Lookup(sizes, ["bucket"]), spread_by=["doc_id"]).where("count > 1")
+    shared = look_up(likely, Lookup(sizes, ["bucket"], demand=sizes), spread_by=["doc_id"])
     centrality = F.sum("count").over(Window.partitionBy("doc_id")).alias("centrality")
-    return materialize(shared.select("bucket", "doc_id", centrality), "members")
+    shared = shared.where("count > 1").select("bucket", "doc_id", "n_shingles", centrality)
+    return materialize(shared, "members")
 
 
 def _leaders(members: DataFrame) -> DataFrame:
-    best = members.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("best"))
-    choices = _by_key(members, best, "bucket")
+    best = F.max(F.struct("centrality", "doc_id")).alias("best")
+    choices = _by_key(members, materialize(members.groupBy("bucket").agg(best), "best"), "bucket")
     return choices.groupBy("doc_id").agg(F.max("best")["doc_id"].alias("leader"))
 
 
-def _blocks(followers: DataFrame) -> DataFrame:
-    """``doc_id``, ``leader`` and ``block``: each leader's followers, split to a bounded size."""
-    weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_DOC, F.lit(1))
-    ways = followers.groupBy("leader").agg(F.ceil(F.sum(weight) / BLOCK_DOCS).alias("ways"))
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("ways", F.lit(1)))
-    blocks = _by_key(followers.select("doc_id", "leader"), ways.where("ways > 1"), "leader")
-    return materialize(blocks.select("doc_id", "leader", F.xxhash64("leader", part).alias("block")))
+def _with_their_leaders(followers: DataFrame) -> DataFrame:
+    """The first step's entrants. Each document is still a class of its own."""
+    hosts = followers.where("doc_id != leader").selectExpr(
+        "leader AS arena", "doc_id", "n_shingles", "FALSE AS is_guest"
+    )
+    leaders = hosts.select("arena").distinct().selectExpr("arena", "arena", "0L", "TRUE")
+    return hosts.union(leaders).withColumn("label", F.col("doc_id"))
 
 
-def _compare(seats: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    """For each ``tile`` and ``doc_id`` seated in it, the label that it is connected to: ``root``."""
-    tiles = look_up(materialize(seats.distinct()), Lookup(suspects, ["doc_id"]), spread_by=["tile"])
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The second step's entrants: the members of the buckets that hold several classes."""
+    members = members.join(roots.hint("merge"), "doc_id", "left")
+    members = materialize(members.withColumn("label", F.coalesce("root", "doc_id")), "members")
+    arenas = (
+        members.groupBy("bucket", "label")
+        .agg(F.count("*").alias("size"), F.max("centrality").alias("centrality"))
+        .groupBy("bucket")
+        .agg(F.expr("IF(COUNT(*) > 1, MAX(struct(size, centrality, label)).label, NULL) AS arena"))
+        .where("arena IS NOT NULL")
+    )
+    entrants = (
+        _by_key(members, materialize(arenas, "arenas"), "bucket")
+        .where("arena IS NOT NULL")
+        .selectExpr("arena", "doc_id", "n_shingles", "label != arena AS is_guest", "label")
+    )
+    return materialize(entrants.distinct(), "entrants")
+
+
+def _large_arenas(entrants: DataFrame) -> DataFrame:
+    """``guest_blocks`` and ``host_blocks`` of the arenas that need more than one of either."""
+    share = f"greatest(n_shingles / {_SHINGLES_PER_DOC}, 1) / {BLOCK_DOCS}"
+    sizes = entrants.groupBy("arena").agg(
+        F.expr(f"ceil(SUM(IF(is_guest, {share}, 0))) AS guest_blocks"),
+        F.expr(f"ceil(SUM(IF(is_guest, 0, {share}))) AS host_blocks"),
+    )
+    return materialize(sizes.where("guest_blocks > 1 OR host_blocks > 1"), "sizes")
+
+
+def _compare(
+    entrants: DataFrame, sizes: DataFrame, suspects: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """Seat each block of guests with every other block. Returns the ``root`` of each ``label``."""
+    hashed = "xxhash64(doc_id)"
+    seats = (
+        _by_key(entrants, sizes, "arena")
+        .selectExpr("*", "greatest(guest_blocks, 1) AS g", "greatest(host_blocks, 1) AS h")
+        .selectExpr("*", f"IF(is_guest, pmod({hashed}, g), g + pmod({hashed}, h)) AS block")
+        .selectExpr("*", "explode(sequence(0, IF(is_guest, g + h, g) - 1)) AS other")
+        .where("other != block")
+        .withColumn("tile", F.expr("greatest(block, other) * g + least(block, other)"))
+        .select("arena", "tile", "doc_id", "label", "is_guest")
+    )
+    contents = Lookup(suspects.select("doc_id", "text", "bands", "signature"), ["doc_id"])
+    tiles = look_up(seats, contents, spread_by=["arena", "tile"])
+    ddl = "doc_id long, is_guest boolean, label long, root long"
     connect = partial(_connect_tile, minhash=minhash)
-    return materialize(map_groups(tiles, ["tile"], connect, "tile long, doc_id long, root long"))
+    return materialize(map_groups(tiles, ["arena", "tile"], connect, ddl), "links")
 
 
 def _connect_tile(tile: pa.Table, minhash: MinHash) -> Columns:
-    """A leader sits first, so that all of its blocks name their class after it."""
-    doc_ids = tile["doc_id"].to_numpy()
-    order = np.lexsort([doc_ids, doc_ids != tile["leader"][0].as_py()])
-    (seated,) = tile.take(order).combine_chunks().to_batches()
+    """Guests sit first, so that all tiles of a leader name their class after it."""
+    ordered = tile.sort_by([("is_guest", "descending"), ("doc_id", "ascending")])
+    (seated,) = ordered.combine_chunks().to_batches()
     bands, signatures = (
-        seated[name].flatten().to_numpy().reshape(len(order), -1) for name in ("bands", "signature")
+        seated[name].flatten().to_numpy().reshape(len(tile), -1) for name in ("bands", "signature")
     )
     labels = seated["label"].to_numpy()
     roots = minhash.connect(minhash.shingle_sets(seated["text"]), bands, signatures, labels)
-    return seated["tile"], seated["doc_id"], labels[roots]
+    return seated["doc_id"], seated["is_guest"], labels, labels[roots]
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets with several labels, the ``major`` label, and the bucket's strays."""
-    members = materialize(members, "members")
-    tallies = (
-        members.groupBy("bucket", "label")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "label"))["label"].alias("major"),
-            (F.sum("count") - F.max("count")).alias("n_strays"),
-        )
-    )
-    tallied = _by_key(members, tallies.where("n_strays > 0"), "bucket")
-    return materialize(tallied.where("n_strays > 0"), "unsettled")
-
-
-def _without_loners(members: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    """Take out of crowded buckets the documents that cannot be linked to another class in one.
+def _without_loners(
+    entrants: DataFrame, crowded: DataFrame, suspects: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """Take out of crowded arenas the documents that cannot be linked to another class in one.
 
     A link needs ``min_percent`` of a document's shingles in its partner. So at least that many
     shingles of the document's class must also occur in other classes of the crowd.
     """
-    is_crowded = F.col("n_strays") > CROWD
-    if members.where(is_crowded).isEmpty():
-        return members
 
     def list_shingles(batch: pa.RecordBatch) -> Columns:
         sets = minhash.shingle_sets(batch["text"])
         labels = np.repeat(batch["label"].to_numpy(), list(map(len, sets)))
         return labels, np.concatenate(sets).view(np.int64)
 
-    crowd = suspects.join(members.where(is_crowded), "doc_id", "left_semi")
-    shingles = map_slices(crowd.select("label", "text"), list_shingles, "label long, shingle long")
+    sized = _by_key(entrants, crowded, "arena")
+    crowd = sized.where("guest_blocks IS NOT NULL")
+    texts = crowd.select("doc_id", "label").distinct().join(suspects.hint("merge"), "doc_id")
+    shingles = map_slices(texts.select("label", "text"), list_shingles, "label long, shingle long")
     shingles = materialize(shingles.distinct(), "shingles")
     owners = shingles.groupBy("shingle").agg(F.min("label").alias("label"), F.count("*").alias("n"))
     shared = (
@@ -201,21 +231,8 @@ def _without_loners(members: DataFrame, suspects: DataFrame, minhash: MinHash) -
         .groupBy("label")
         .agg(F.sum("n").alias("n_shared"))
     )
-    loners = _by_key(crowd.select("doc_id", "label", "n_shingles"), shared, "label").where(
-        100 * F.col("n_shared") < minhash.min_percent * F.col("n_shingles")
-    )
+    shared = materialize(shared, "shared")
     release(shingles)
-    still_crowded = members.where(is_crowded).join(loners, "doc_id", "left_anti")
-    return materialize(members.where(~is_crowded).unionByName(still_crowded), "unsettled")
-
-
-def _remaining_seats(members: DataFrame, followers: DataFrame) -> DataFrame:
-    """Seat each block of strays with each block that holds other members of their buckets."""
-    strays = members.where("label != major").select("bucket", "doc_id")
-    visits = _blocks(followers.join(strays, "doc_id", "left_semi"))
-    strays = strays.join(visits.selectExpr("doc_id", "block AS visiting"), "doc_id")
-    tiles = strays.select("bucket", "visiting").distinct()
-    tiles = materialize(tiles.join(members.select("bucket", "block").distinct(), "bucket"), "tiles")
-    seat = ["doc_id", "xxhash64(visiting, block) AS tile", "CAST(NULL AS long) AS leader"]
-    guests = strays.join(tiles, ["bucket", "visiting"]).selectExpr(*seat)
-    return guests.union(members.join(tiles, ["bucket", "block"]).selectExpr(*seat))
+    may_link = 100 * F.col("n_shared") >= minhash.min_percent * F.col("n_shingles")
+    staying = _by_key(sized, shared, "label").where(F.col("guest_blocks").isNull() | may_link)
+    return materialize(staying.select(entrants.columns), "entrants")
