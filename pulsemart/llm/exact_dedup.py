@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pulsemart.llm.corpus import id_and_text, one_row_per_id, texts_by_id
 from pulsemart.llm.sieve import sift, sifted_join
 from pulsemart.operators.lookup import Lookup, look_up
-from pulsemart.runtime.scratch import materialize
+from pulsemart.runtime.scratch import materialize, materialize_alone
 
 PREFIX_CHARS = 128
 
@@ -45,9 +45,13 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all of their columns."""
     docs = one_row_per_id(docs)
     texts = id_and_text(docs)
-    copies = _copies(texts, materialize(texts.select("doc_id", *_outline()), "outlines"))
-    dropped = materialize(copies.where("doc_id != keep_id").select("doc_id"), "dropped")
-    return sifted_join(docs, dropped, "doc_id", "left_anti")
+
+    def dropped() -> DataFrame:
+        outlines = materialize(texts.select("doc_id", *_outline()), "outlines")
+        return _copies(texts, outlines).where("doc_id != keep_id").select("doc_id")
+
+    ids = materialize_alone(docs.sparkSession, dropped, "dropped")
+    return sifted_join(docs, ids, "doc_id", "left_anti")
 
 
 def _outline() -> list[Column]:

@@ -29,7 +29,7 @@ from pulsemart.llm.sieve import sift, sifted_join
 from pulsemart.llm.workers import Columns, map_groups, map_slices
 from pulsemart.operators.components import connected_components
 from pulsemart.operators.lookup import Lookup, look_up
-from pulsemart.runtime.scratch import materialize, release, short_lived_shuffles
+from pulsemart.runtime.scratch import materialize, materialize_alone, release, short_lived_shuffles
 
 BLOCK_DOCS = 256
 """The documents in a block. Longer ones count as several, so a block's text is bounded too."""
@@ -64,9 +64,13 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """The rows that ``near_duplicates`` keeps, with all of their columns."""
     docs = one_row_per_id(docs)
     texts = id_and_text(docs)
-    components = _components(texts, _sketches(texts, minhash), minhash)
-    dropped = materialize(components.where("doc_id != component_id").select("doc_id"), "dropped")
-    return sifted_join(docs, dropped, "doc_id", "left_anti")
+
+    def dropped() -> DataFrame:
+        components = _components(texts, _sketches(texts, minhash), minhash)
+        return components.where("doc_id != component_id").select("doc_id")
+
+    ids = materialize_alone(docs.sparkSession, dropped, "dropped")
+    return sifted_join(docs, ids, "doc_id", "left_anti")
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
