@@ -27,7 +27,7 @@ from pulsemart.llm.corpus import texts_by_id
 from pulsemart.llm.difference_covers import DifferenceCover, sparsest_cover
 from pulsemart.llm.sieve import sifted_join
 from pulsemart.llm.workers import Columns, map_slices
-from pulsemart.runtime.scratch import materialize, release, release_shuffles
+from pulsemart.runtime.scratch import materialize, release, short_lived_shuffles
 
 _OCCURRENCE_DDL = "doc_id long, position int, repeated boolean, key long"
 _RESULT_DDL = (
@@ -74,9 +74,8 @@ def _repeated_positions(occurrences: DataFrame, key: Sequence[str]) -> DataFrame
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("position")).alias("positions"))
     )
-    positions = materialize(positions, "positions")
-    release_shuffles(positions.sparkSession)
-    return positions
+    with short_lived_shuffles(positions.sparkSession):
+        return materialize(positions, "positions")
 
 
 def _anchors(batch: pa.RecordBatch, window: int, cover: DifferenceCover) -> Columns:
