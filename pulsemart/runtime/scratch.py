@@ -62,14 +62,6 @@ def release(*tables: DataFrame) -> None:
         _remove(table.sparkSession, _folder_of.pop(table))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of finished jobs now, between two phases of a long job.
-
-    It drops them when their plans are garbage collected, by default as late as every half hour.
-    """
-    spark._jvm.System.gc()
-
-
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark remove each job's shuffle files when it ends, not at a later garbage collection.
