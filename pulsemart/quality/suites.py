@@ -113,6 +113,8 @@ def _combine(verdicts: DataFrame, suites: Suites, by: Sequence[str]) -> DataFram
     wants_none = F.col("rule").isin("no_duplicates", *filter(every_row.get, names))
     passed = (F.col("observed") == 0) == wants_none
     group = Window.partitionBy(*by)
+    # After ``unpivot``, Spark 4.1 generates Java for ``passed`` that does not compile.
+    pairs = [f"'{name}', {name}" for name in ("has_rows", "no_duplicates", *names)]
     return (
         verdicts.groupBy(*by, "identity")
         .agg(F.count("identity").alias("copies"), *map(F.expr, counts))
@@ -122,7 +124,7 @@ def _combine(verdicts: DataFrame, suites: Suites, by: Sequence[str]) -> DataFram
             F.expr("SUM(copies) - COUNT(identity) AS no_duplicates"),
             *(F.sum(name).alias(name) for name in names),
         )
-        .unpivot(list(by), None, "rule", "observed")
+        .selectExpr(*by, f"stack({len(pairs)}, {', '.join(pairs)}) AS (rule, observed)")
         .where("observed IS NOT NULL")
         .select(
             *by,
