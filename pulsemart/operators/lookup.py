@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.runtime.frames import fits_broadcast, small_table
+from pulsemart.runtime.frames import fits_broadcast
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 """The most that a table's values may add up to, uncompressed, for it to be broadcast."""
@@ -90,8 +90,8 @@ def _hot_buckets(rows: DataFrame, on: Sequence[str], demand: DataFrame | None) -
     sought = rows.select(*on, F.lit(1).alias("count")) if demand is None else demand
     counts = sought.groupBy(_bucket(rows, on)).sum("count").collect()
     share = max(1.0, sum(count for _, count in counts) / (2 * _partitions(rows)))
-    hot = [(bucket, math.ceil(count / share)) for bucket, count in counts if count > share]
-    return small_table(rows.sparkSession, hot, "_bucket bigint, _ways int") if hot else None
+    hot = [f"({bucket}L, {math.ceil(count / share)})" for bucket, count in counts if count > share]
+    return rows.sparkSession.sql(f"VALUES {', '.join(hot)} AS hot(_bucket, _ways)") if hot else None
 
 
 def _with_ways(rows: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
