@@ -21,6 +21,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.buffer.pageSize": "1m",
+            # One JVM plans thousands of queries and compiles the code of each.
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -Xmn400m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.retainedExecutions": "10",
