@@ -72,10 +72,11 @@ def archive_pages(
 ) -> None:
     """Write one record per page. Of equal payloads only that of the smallest id is stored.
 
-    That page becomes a ``response`` and the others ``revisit`` records that refer to it. A null
-    ``html`` is an empty payload, and a page of any length is stored whole. A null or empty ``url``
-    becomes ``urn:page:<id>``; spaces, tabs and line breaks in one are percent-encoded. Rows without
-    an id are left out, and rows that share an id count as one page. No pages give an empty folder.
+    That page becomes a ``response``. The others become ``revisit`` records, which name it by its
+    record id, and by the address and date that replay tools look up. A null ``html`` is an empty
+    payload, and a page of any length is stored whole. A null or empty ``url`` becomes
+    ``urn:page:<id>``; spaces, tabs and line breaks in one are percent-encoded. Rows without an id
+    are left out, and rows that share an id count as one page. No pages give an empty folder.
 
     Args:
         pages: ``page_id``, ``url`` and ``html``.
@@ -107,15 +108,15 @@ def sha1_base32(data: Column | str) -> Column:
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """``page_id`` and ``original`` of each page whose payload a smaller id has too."""
+    """Each ``page_id`` whose payload a smaller id has too, with that ``original``'s id and URI."""
     digests = pages.where(F.length("payload") >= min_bytes).select(
-        "page_id", F.unhex(F.sha2("payload", 256)).alias("digest")
+        "page_id", "uri", F.unhex(F.sha2("payload", 256)).alias("digest")
     )
     digests = materialize(digests, "digests")
-    groups = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*"))
+    groups = digests.groupBy("digest").agg(F.min(F.struct("page_id", "uri")), F.count("*"))
     groups = materialize(groups.toDF("digest", "original", "n").where("n > 1"), "groups")
     revisits = look_up(digests, Lookup(groups, ["digest"]), spread_by=["page_id"])
-    return materialize(revisits.where("page_id != original").select("page_id", "original"))
+    return materialize(revisits.where("page_id != original.page_id").select("page_id", "original"))
 
 
 def _target_uri() -> Column:
@@ -133,7 +134,7 @@ def _record_id(page_id: Column, date: str) -> Column:
 
 
 def _headers(date: str) -> Column:
-    original = F.col("original")
+    original = F.col("original.page_id")
     fields = {
         "WARC-Type": F.when(original.isNull(), "response").otherwise("revisit"),
         "WARC-Record-ID": _record_id(F.col("page_id"), date),
@@ -142,6 +143,8 @@ def _headers(date: str) -> Column:
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), sha1_base32("payload")),
         "WARC-Profile": F.when(original.isNotNull(), IDENTICAL_PAYLOAD),
         "WARC-Refers-To": _record_id(original, date),
+        "WARC-Refers-To-Target-URI": F.col("original.uri"),
+        "WARC-Refers-To-Date": F.when(original.isNotNull(), date),
         "Content-Type": F.lit("application/http; msgtype=response"),
         PAGE_ID: F.col("page_id").cast("string"),
         REFERS_TO_PAGE_ID: original.cast("string"),

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,20 @@ def test_warc_round_trip(spark, small_dir):
     ]
 
 
+def test_warc_round_trip_describes_the_full_payload_of_a_revisit(spark, tmp_path, join_strategy):
+    # Made-up pages, most of them with one payload.
+    html = [None, "<p>alone</p>", "", *["<p>é</p>"] * 60]
+    pages = {"page_id": range(len(html)), "url": pa.nulls(len(html), pa.string()), "html": html}
+    pq.write_table(pa.table(pages), tmp_path / "pages.parquet")
+    payloads = [(text or "").encode() for text in html]
+    expected = []
+    for page_id, data in enumerate(payloads):
+        first, digest = payloads.index(data), base64.b32encode(hashlib.sha1(data).digest()).decode()
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(data), digest, *kind))
+    assert rows_of(queries.warc_round_trip(spark, str(tmp_path))) == expected
+
+
 @pytest.mark.parametrize(
     "query",
     [
