@@ -39,6 +39,11 @@ class MinHash:
     bits: int = 2
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        has_sizes = min(self.shingle_words, self.bands, self.band_size) >= 1
+        if not (has_sizes and 1 <= self.bits <= 32 and 0 < self.min_percent <= 100):
+            raise ValueError(f"Sizes start at 1, with up to 32 bits and 100 percent: {self}")
+
     @property
     def n_minima(self) -> int:
         return self.bands * self.band_size

@@ -8,6 +8,7 @@ words taken from a source within one document of its target.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +46,13 @@ def plan_mix(
     Returns:
         ``doc_id``, ``size``, ``source_size``, the source's ``target``, ``taken`` (the size times
         the copies), ``source`` and ``copies``.
+
+    Raises:
+        ValueError: without any weight, or if a setting is negative or not finite.
     """
+    given = list(weights.values() if isinstance(weights, Mapping) else weights)
+    if not given or not all(0 <= value < math.inf for value in (*given, share, max_copies)):
+        raise ValueError("A mix needs weights, and no setting may be negative or infinite.")
     size = F.size(words_of("text")).cast("long").alias("size")
     sized = materialize(one_row_per_id(docs).select("doc_id", "source", size), "sizes")
     sources = _targets(sized, weights, share, max_copies)

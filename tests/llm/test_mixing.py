@@ -63,3 +63,11 @@ def test_the_mix_repeats_whole_rows(spark):
     assert mixed.columns == docs.columns
     assert set(copies) <= set(rows_of(docs))
     assert sorted((row[1], n) for row, n in copies.items()) == [("a", 1)] * 7 + [("b", 3)]
+
+
+@pytest.mark.parametrize(
+    "settings", [([],), ({"a": -1},), ([1, math.nan],), ([1], math.nan), ([1], 1.0, -1)]
+)
+def test_settings_that_define_no_mix_are_refused(spark, settings):
+    with pytest.raises(ValueError, match="needs weights"):
+        plan_mix(sourced(spark, [(1, "a", 10)]), *settings)

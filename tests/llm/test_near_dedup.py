@@ -85,3 +85,9 @@ def test_dropping_keeps_one_whole_row_per_group(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept) == rows_of(docs.where("doc_id != 7").distinct())
+
+
+@pytest.mark.parametrize("settings", [{"bits": 0}, {"shingle_words": 0}, {"min_percent": 101}])
+def test_settings_that_could_link_nothing_are_refused(settings):
+    with pytest.raises(ValueError, match="Sizes start at 1"):
+        MinHash(**settings)
