@@ -22,7 +22,7 @@ from pulsemart.llm.genetic_packing import Island
 from pulsemart.llm.tokenizing import shared_encoder
 from pulsemart.llm.workers import Columns, map_groups, map_slices
 from pulsemart.operators.numbering import total_before
-from pulsemart.runtime.scratch import materialize
+from pulsemart.runtime.scratch import materialize, release
 
 _POPULATION_DDL = "shard long, island int, lengths array<int>, packing array<int>, n_bins int"
 
@@ -121,7 +121,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _best_packings(shards: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
-    """The shortest ``packing`` that any island finds for each ``shard``."""
+    """The shortest ``packing`` that any island finds for each ``shard``.
+
+    Each epoch's population is stored, so a lost executor sets the search back by one at most.
+    """
     population = shards.select(
         "shard",
         F.explode(F.lit(list(range(evolution.islands)))).alias("island"),
@@ -129,7 +132,10 @@ def _best_packings(shards: DataFrame, capacity: int, evolution: Evolution) -> Da
     )
     for epoch in range(evolution.epochs):
         evolve = partial(_evolve_island, capacity=capacity, evolution=evolution, epoch=epoch)
-        population = map_groups(population, ["shard", "island"], evolve, _POPULATION_DDL)
+        evolved = map_groups(population, ["shard", "island"], evolve, _POPULATION_DDL)
+        parents, population = population, materialize(evolved, "population")
+        if epoch:
+            release(parents)
     best = F.min(F.struct("n_bins", "packing"))["packing"]
     return population.groupBy("shard").agg(best.alias("packing"))
 
