@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.matching import first_match
-from pulsemart.operators.lookup import Lookup, look_up
+from pulsemart.operators.bitmaps import split_by_keys
+from pulsemart.operators.lookup import Lookup, is_small, look_up
 from pulsemart.quality.profiles import FINGERPRINT, duplicate_groups, with_fingerprint
 from pulsemart.quality.rules import AGE, HOURS
+from pulsemart.runtime.frames import union_all
 from pulsemart.runtime.scratch import materialize
 from pulsemart.schema import DIM_DEMOGRAPHICS, DIM_WORK
 from pulsemart.surveys import ROW_IDX
@@ -28,7 +30,6 @@ def with_quarantine_reason(responses: DataFrame) -> DataFrame:
     In order: ``duplicate`` of an earlier response, implausible ``age``, implausible ``hours``,
     or an answer ``too_long`` for its dimension. Missing answers are no reason.
     """
-    first_copies = duplicate_groups(responses).select(FINGERPRINT, "first_row_idx")
     limits = {f.name: f.max_length for f in (*DIM_WORK.fields, *DIM_DEMOGRAPHICS.fields)}
     too_long = " OR ".join(f"length({q}) > {limits[name]}" for q, name in STORED_AS_WRITTEN.items())
     reason = first_match(
@@ -39,8 +40,19 @@ def with_quarantine_reason(responses: DataFrame) -> DataFrame:
             (F.expr(too_long), "too_long"),
         ]
     )
-    return look_up(
-        with_fingerprint(responses),
-        Lookup(materialize(first_copies, "duplicates"), [FINGERPRINT]),
-        spread_by=[ROW_IDX],
-    ).select(*responses.columns, reason.alias("reason"))
+    return _with_first_copy(responses).select(*responses.columns, reason.alias("reason"))
+
+
+def _with_first_copy(responses: DataFrame) -> DataFrame:
+    """Add the ``first_row_idx`` of its group to each response that has copies.
+
+    If the groups are too many to broadcast, only responses that may be in one are shuffled.
+    """
+    groups = materialize(duplicate_groups(responses).drop("last_row_idx"), "duplicates")
+    demand = groups.withColumnRenamed("copies", "count")
+    first_copies = Lookup(groups.drop("copies"), [FINGERPRINT], demand)
+    rows = with_fingerprint(responses)
+    if is_small(first_copies.table):
+        return look_up(rows, first_copies, spread_by=[ROW_IDX])
+    suspects, unique = split_by_keys(rows, groups, [FINGERPRINT])
+    return union_all([unique, look_up(suspects, first_copies, spread_by=[ROW_IDX])])

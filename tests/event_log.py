@@ -31,6 +31,10 @@ class Activity(list):
         written = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self._tasks())
         return sum(metrics["Shuffle Records Written"] for metrics in written)
 
+    def bytes_shuffled(self) -> int:
+        written = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self._tasks())
+        return sum(metrics["Shuffle Bytes Written"] for metrics in written)
+
     def _tasks(self) -> list[dict]:
         return [event for event in self if "Task Metrics" in event]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from pulsemart.jobs.validate import SCREENED_TABLE, deliver_verdict, quarantine
@@ -12,6 +14,7 @@ from pulsemart.sources.stores import ParquetStore
 from pulsemart.sources.tables import DELIVERIES_DDL
 from tests import sample_data
 from tests.comparison import rows_of
+from tests.event_log import recorded
 
 SOUND = {
     "work_location": "Remote",
@@ -105,6 +108,20 @@ def test_quarantine_writes_both_outputs_and_a_rerun_replaces_them(spark, tmp_pat
     assert rows_of(quarantine(responses.limit(1), store).select("status")) == [("accepted",)]
 
 
+def test_quarantine_neither_shuffles_nor_sorts_unique_responses(spark, tmp_path, no_broadcast):
+    draw = random.Random(0)
+    unique = [{"job_title": draw.randbytes(500).hex()} for _ in range(2000)]
+    responses = sample_data.responses(spark, [*unique, *unique[:20], {"age": "9"}])
+    with recorded(spark, tmp_path / "log") as activity:
+        screened = quarantine(responses, ParquetStore(spark, tmp_path / "store"))
+    assert screened.count() == 2021
+    assert rows_of(screened.where("status = 'quarantined'").select("row_idx", "reason")) == [
+        *((row_idx, "duplicate") for row_idx in range(2000, 2020)), (2020, "age")
+    ]
+    assert activity.bytes_shuffled() < 250 * len(unique)
+    assert not any("Sort [status" in str(event.get("sparkPlanInfo")) for event in activity)
+
+
 def test_broken_constraints_cover_rows_keys_and_links(spark):
     kinds = [{"support_id": i, "support_type": "Coach", "available": True} for i in (1, 2)]
     fact = dict.fromkeys(["work_id", "demo_id", "time_id", "stress", "balance", "productivity"], 1)
