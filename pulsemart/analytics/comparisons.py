@@ -98,10 +98,10 @@ def compare_key_modes(responses: DataFrame, year: int = DEFAULT_YEAR) -> DataFra
     census = Census(responses, KeyMode.BEST_MATCH)
 
     def best_attributes(dimension: Dimension) -> Lookup:
-        rows, (ids, probes, demand) = census.dimension(dimension)
+        rows, (ids, probes, demand, complete) = census.dimension(dimension)
         members = rows.withColumnsRenamed({name: f"best_{name}" for name in dimension.attributes})
         described = look_up(ids, Lookup(members, [dimension.key]), spread_by=probes)
-        return Lookup(materialize(described, "winners"), probes, demand)
+        return Lookup(materialize(described, "winners"), probes, demand, complete)
 
     def differs(*attributes: str) -> str:
         return " OR ".join(f"{name} IS DISTINCT FROM best_{name}" for name in attributes)

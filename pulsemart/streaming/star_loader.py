@@ -61,7 +61,8 @@ class StarLoader(StreamJob):
         members = concurrently(
             self.spark, lambda d: (d.name, self._extend(d, responses, batch_id)), PROFILE_DIMENSIONS
         )
-        facts = attach_keys(unkeyed_facts(responses, self.settings), exact_lookups(dict(members)))
+        unkeyed = unkeyed_facts(responses, self.settings)
+        facts = attach_keys(unkeyed, exact_lookups(dict(members)), self.settings)
         self._tables[FACT.name].replace_partition(batch_id, facts)
 
     def star(self) -> Star:

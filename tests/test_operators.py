@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from pulsemart.operators import lookup
 from pulsemart.operators.best_match import best_matches
 from pulsemart.operators.components import connected_components
 from pulsemart.operators.lookup import Lookup, look_up
@@ -60,6 +61,25 @@ def test_lookups_match_nulls_and_keep_unmatched_rows(spark, join_strategy):
     assert rows_of(found) == [(i, *keys[i % 4], ["x", "y", "z", None][i % 4]) for i in range(80)]
 
 
+@pytest.mark.parametrize("codes_collide", [False, True])
+def test_a_complete_table_is_matched_exactly(spark, no_broadcast, monkeypatch, codes_collide):
+    if codes_collide:
+        monkeypatch.setattr(lookup, "_code", lambda on: F.xxhash64(on[0]))
+    keys = list(itertools.product([None, "", "a", "aa"], repeat=2))
+    rows = small_table(spark, [(i, *keys[i % 16]) for i in range(48)], "id int, x string, y string")
+    table = rows.where("id < 16").withColumnRenamed("id", "found")
+    found = look_up(rows, Lookup(table, ["x", "y"], complete=True), spread_by=["id"])
+    assert rows_of(found) == [(i, *keys[i % 16], i % 16) for i in range(48)]
+
+
+def test_columns_come_in_the_order_of_the_lookups(spark):
+    large = Lookup(spark.range(5000).selectExpr("id", "id + 1 AS next"), ["id"])
+    small = Lookup(spark.range(2).selectExpr("id", "id - 1 AS previous"), ["id"])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"):
+        found = look_up(spark.range(3), large, small, spread_by=["id"])
+    assert rows_of(found) == [(0, 1, -1), (1, 2, 0), (2, 3, None)]
+
+
 def test_a_hot_key_is_spread_over_tasks(spark, no_broadcast, many_partitions):
     rows = spark.range(30_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
     table = spark.range(30_000).selectExpr("id AS key", "id + 1 AS value")
