@@ -89,7 +89,8 @@ def best_match_join(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     profiles = read_archive(spark, data_dir)[DIM_WORK.name]
     demand = materialize(probes.groupBy(*compare.values()).count(), "probes")
-    winners = best_matches(demand, profiles, DIM_WORK.key, compare)._replace(demand=demand)
+    winners = best_matches(demand, profiles, DIM_WORK.key, compare)
+    winners = winners._replace(demand=demand, complete=True)
     return look_up(probes, winners, spread_by=[ROW_IDX]).select(ROW_IDX, DIM_WORK.key, "score")
 
 
