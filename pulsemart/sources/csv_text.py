@@ -40,10 +40,11 @@ NULL_SPELLINGS = (
 
 _BYTE_ORDER_MARK = "\ufeff"
 
-_UP_TO_CLOSING_QUOTE = r'(?:[^"]+|"")*+"'
+_UP_TO_CLOSING_QUOTE = r'[^"]*+(?:""[^"]*+)*+"'
 _QUOTED_FIELD = rf'(?<![^,\n])"{_UP_TO_CLOSING_QUOTE}'
+_QUOTED_FIELDS = rf'{_QUOTED_FIELD}(?:,"[^"]*+"(?!"))*+'
 _QUOTE_WITHIN_FIELD = r'(?<=[^,\n])"'
-_RECORD = rf'(?:[^"\r\n]+|{_QUOTED_FIELD}|"|\r(?!\n|\z))++'
+_RECORD = rf'(?:{_QUOTED_FIELDS}|[^"\r\n]+|"|\r(?!\n|\z))++'
 _FIELD_AND_COMMA = rf'((?:"{_UP_TO_CLOSING_QUOTE})?+[^,]*),'
 
 
@@ -69,8 +70,15 @@ def first_record(text: Column) -> Column:
 def fields(record: Column) -> Column:
     """A record's values, unquoted, with their white space."""
     raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    has_quotes = F.contains(record, F.lit('"'))
-    return F.when(has_quotes, F.transform(raw, _unquote)).otherwise(F.split(record, ","))
+    quote, seam = F.lit('"'), F.lit('","')
+    inner = _without_ends(record)
+    # Many exports quote every value. If no value holds a quote itself, no pattern is needed.
+    is_all_quoted = _is_quoted(record) & ~F.contains(F.replace(inner, seam), quote)
+    return (
+        F.when(~F.contains(record, quote), F.split(record, ","))
+        .when(is_all_quoted, F.split(F.replace(inner, seam, quote), '"'))
+        .otherwise(F.transform(raw, _unquote))
+    )
 
 
 def has_at_most(record: Column, field_count: Column) -> Column:
@@ -96,6 +104,14 @@ def first_line_length(text: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    quoted = r'(?s)\A"(.*)"\z'
-    inner = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    return F.when(matches(field, quoted), inner).otherwise(field)
+    inner = F.replace(_without_ends(field), F.lit('""'), F.lit('"'))
+    return F.when(_is_quoted(field), inner).otherwise(field)
+
+
+def _is_quoted(text: Column) -> Column:
+    return text.startswith('"') & text.endswith('"') & (F.octet_length(text) > 1)
+
+
+def _without_ends(text: Column) -> Column:
+    """The text without its first and last byte. Cutting bytes spares counting characters."""
+    return F.substring(text.cast("binary"), 2, F.octet_length(text) - 2).cast("string")

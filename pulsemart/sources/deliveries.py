@@ -154,6 +154,7 @@ def split_lines(files: DataFrame, keep: Sequence[str] = FILE_COLUMNS) -> DataFra
 def parse_lines(lines: DataFrame) -> ParsedFiles:
     """Split the records of ``split_lines`` into fields and pick each answer by its position."""
     values = f"transform(_fields, field -> IF(field IN {csv_text.NULL_SPELLINGS}, NULL, field))"
+    answered = f"filter(_fields, field -> field NOT IN {csv_text.NULL_SPELLINGS})"
     answers = (
         f"get(_values, get(positions, {place})) AS `{question}`"
         for place, question in enumerate(HEADER_NAMES)
@@ -171,7 +172,7 @@ def parse_lines(lines: DataFrame) -> ParsedFiles:
             ASKED,
             "header",
             *answers,
-            "array_size(array_compact(_values)) AS answer_count",
+            f"array_size({answered}) AS answer_count",
             f"{other_cells} AS other_cells",
             "concat(_values, array_repeat(STRING(NULL), column_count - size(_values))) AS cells",
             f"IF(kind = '{SET_ASIDE}', text, NULL) AS text",

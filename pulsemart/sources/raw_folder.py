@@ -13,6 +13,9 @@ from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,11 +45,14 @@ _LISTING_DDL = (
     "file_id bigint, dataset string, path string, file_name string, size bigint, status string"
 )
 
+_SMALL_FILE_BYTES_PER_TASK = 16 * 1024 * 1024
+_EDGE_LINES = 16
+
 _FILE = ["dataset", "path"]
 _CHUNK = [*_FILE, "chunk"]
 
-# A reader holds thousands of rows at once, so with rows this long it holds a whole row group.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 1024 * 1024)}
+# Short files bound what a reader holds at once, and give the costly parsing many even tasks.
+_LINES_PER_SCRATCH_FILE = 50_000
 
 
 @dataclass(frozen=True)
@@ -104,36 +110,58 @@ def read_raw_files(
     file_ids = Lookup(wanted.select(*_FILE, "file_id"), _FILE)
     size = F.col("_metadata.file_size")
 
-    whole = _read_text(spark, raw, size.between(1, large_file_bytes), wholetext="true")
+    small_bytes, large_files = wanted.selectExpr(
+        f"zeroifnull(SUM(IF(size <= {large_file_bytes:d}, size, 0)))",
+        f"COUNT_IF(size > {large_file_bytes:d})",
+    ).first()
+
+    # Spark counts every file as 4 MB at least, and would start a task for each handful of them.
+    tasks = spark.sparkContext.defaultParallelism + small_bytes // _SMALL_FILE_BYTES_PER_TASK
+    is_small = size.between(1, large_file_bytes)
+    whole = _read_text(spark, raw, is_small, wholetext="true").coalesce(tasks)
     whole = whole.withColumn("content", csv_text.without_byte_order_mark(F.col("content")))
     lines = [split_lines(look_up(whole, file_ids, spread_by=["path"]))]
     blank = wanted.where("size = 0")
-    large = wanted.where(F.col("size") > large_file_bytes)
-    if not large.isEmpty():
+    if large_files:
         # Reading by lines drops a byte-order mark by itself.
         physical_lines = _read_text(spark, raw, size > large_file_bytes, lineSep="\n")
         pieces = _whole_record_pieces(_chunks(physical_lines, lines_per_chunk))
-        lines.append(_lines_of_pieces(pieces, file_ids))
-        blank = blank.unionByName(large.join(pieces, _FILE, "left_anti"))
+        headers = _headers(pieces)
+        lines.append(_lines_of_pieces(pieces, file_ids, Lookup(headers, _FILE)))
+        large = wanted.where(F.col("size") > large_file_bytes)
+        blank = blank.unionByName(large.join(headers, _FILE, "left_anti"))
     lines.append(split_lines(blank.withColumn("content", F.lit(""))))
     return parse_lines(union_all(lines).where("file_id IS NOT NULL"))
 
 
 def _files_below(spark: SparkSession, location: str) -> Iterator[tuple[str, str, int, bool]]:
-    """Each file's URI, name and size, and whether it is hidden. Spark's scans omit some of them."""
+    """Each file's URI, name and size, and whether it is hidden.
+
+    Asking about an entry takes several calls into the JVM, so that is done only for those that
+    Spark's scans omit: folders, and files that are empty or hidden.
+    """
+    scanned = _scanned_files(spark, location)
     files, top = filesystem.resolve(spark, location)
     folders = [(top, False)]
     while folders:
         folder, in_hiding = folders.pop()
-        for entry in files.listStatus(folder):
-            path = entry.getPath()
-            uri = path.toUri().toString().replace(":///", ":/", 1)
+        entries = files.listStatus(folder)
+        for place, path in enumerate(filesystem.paths_of(spark, entries)):
+            entry = None if path in scanned else entries[place]
+            uri, size = scanned.get(path) or (entry.getPath().toUri().toString(), entry.getLen())
             name = unquote(uri.rpartition("/")[2])
             is_hidden = in_hiding or name.startswith(("_", "."))
-            if entry.isDirectory():
-                folders.append((path, is_hidden))
+            if entry is not None and entry.isDirectory():
+                folders.append((entry.getPath(), is_hidden))
             else:
-                yield uri, name, entry.getLen(), is_hidden
+                yield uri.replace(":///", ":/", 1), name, size, is_hidden
+
+
+def _scanned_files(spark: SparkSession, location: str) -> dict[str, tuple[str, int]]:
+    """The URI and size of each file that a scan finds, by path. No file is opened."""
+    found = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    described = found.select("path", "_metadata.file_path", "length").collect()
+    return {path: (uri, size) for path, uri, size in described}
 
 
 def _patterns(spark: SparkSession, raw: RawFolder, location: str) -> tuple[str, ...]:
@@ -163,43 +191,74 @@ def _read_text(
 
 
 def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """Runs of consecutive lines as text, under a ``chunk`` value that sorts in file order."""
-    chunks = (
-        lines.withColumn("line", F.monotonically_increasing_id())
-        .withColumn("chunk", F.expr(f"struct(split_start, line DIV {lines_per_chunk:d} AS run)"))
-        .groupBy(*_CHUNK)
-        .agg(_concatenated(F.concat("content", F.lit("\n")), "line").alias("content"))
+    """Runs of consecutive lines as text, under a ``chunk`` value that sorts in file order.
+
+    A task reads its lines in order, so it joins them itself and none is shuffled.
+    """
+    split = [*_FILE, "split_start"]
+
+    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            begins = np.arange(len(batch)) % lines_per_chunk == 0
+            for name in split:
+                begins[1:] |= np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1]))
+            starts, texts = np.flatnonzero(begins), batch["content"]
+            runs = pa.ListArray.from_arrays(np.append(starts, len(batch)), texts)
+            joined = pc.binary_join(runs, pa.scalar(b"\n", texts.type))
+            yield batch.drop_columns("content").take(starts).append_column("content", joined)
+
+    numbered = lines.selectExpr(
+        *split, "monotonically_increasing_id() AS line", "BINARY(content) AS content"
+    )
+    chunks = numbered.mapInArrow(join_runs, numbered.schema).selectExpr(
+        *_FILE, "struct(split_start, line) AS chunk", "STRING(content) || '\n' AS content"
     )
-    return materialize(chunks, "chunks", **_SMALL_ROW_GROUPS)
+    chunks_per_file = 1 + _LINES_PER_SCRATCH_FILE // lines_per_chunk
+    return materialize(chunks, "chunks", maxRecordsPerFile=str(chunks_per_file))
 
 
 def _whole_record_pieces(chunks: DataFrame) -> DataFrame:
-    """Hand the start of a chunk that continues a quoted value back to the chunk that opened it."""
-    parts = (
-        "stack(2, opened_in, left(content, carried), chunk, substr(content, carried + 1)) "
-        "AS (chunk, content)"
-    )
-    pieces = (
-        chunks.join(_carry_overs(chunks), _CHUNK)
-        .selectExpr(*_FILE, "chunk AS origin", parts)
-        .where("content != ''")
+    """Hand the start of a chunk that continues a quoted value back to the chunk that opened it.
+
+    Only those starts are regrouped, and the rest of the text stays where it is stored.
+    """
+    cuts = Lookup(materialize(_carry_overs(chunks).where("carried > 0"), "cuts"), _CHUNK)
+    endings = (
+        look_up(chunks, cuts, spread_by=["chunk"])
+        .where("carried > 0")
+        .selectExpr(*_FILE, "opened_in AS chunk", "chunk AS origin", "content", "carried")
         .groupBy(*_CHUNK)
-        .agg(_concatenated(F.col("content"), "origin").alias("content"))
+        .agg(_concatenated(F.left("content", "carried"), "origin").alias("ending"))
+    )
+    edits = materialize(cuts.table.drop("opened_in").join(endings, _CHUNK, "full"), "edits")
+    content = "IF(carried > 0, substr(content, carried + 1), content) || nvl(ending, '') AS content"
+    return (
+        look_up(chunks, Lookup(edits, _CHUNK), spread_by=["chunk"])
+        .where("carried IS NULL OR carried < length(content) OR ending IS NOT NULL")
+        .selectExpr(*_CHUNK, content)
     )
-    return materialize(pieces, "pieces", **_SMALL_ROW_GROUPS)
 
 
 def _carry_overs(chunks: DataFrame) -> DataFrame:
     """How many characters of each chunk are ``carried`` over from the chunk ``opened_in``."""
     text = F.col("content")
     reopened = F.concat(F.lit('"'), text)
+    # If the last lines end the same way from either side, the text before them does not matter.
+    last_lines = F.substring_index(text, "\n", -_EDGE_LINES - 1)
+    last_open = csv_text.ends_inside_quotes(last_lines)
+    last_stay_open = csv_text.ends_inside_quotes(F.concat(F.lit('"'), last_lines))
+    settled = F.when(last_open == last_stay_open, last_open)
+    # Likewise, a value that is open at the start mostly ends within the first lines.
+    first_lines = F.concat(F.substring_index(text, "\n", _EDGE_LINES), F.lit("\n"))
+    early_end = csv_text.first_line_length(F.concat(F.lit('"'), first_lines))
+    record_end = F.when(early_end > 0, early_end).otherwise(csv_text.first_line_length(reopened))
     flags = chunks.select(
         *_CHUNK,
-        csv_text.ends_inside_quotes(text).cast("int").alias("opens"),
-        csv_text.ends_inside_quotes(reopened).cast("int").alias("stays_open"),
-        csv_text.closes_quotes(text).alias("closes"),
-        (csv_text.first_line_length(reopened) - 1).alias("rest_of_record"),
-        F.length(text).alias("length"),
+        F.coalesce(settled, csv_text.ends_inside_quotes(text)).cast("int").alias("opens"),
+        F.coalesce(settled, csv_text.ends_inside_quotes(reopened)).cast("int").alias("stays_open"),
+        (csv_text.closes_quotes(first_lines) | csv_text.closes_quotes(text)).alias("closes"),
+        (record_end - 1).alias("rest_of_record"),
+        F.when(early_end == 0, F.length(text)).alias("length"),
     )
 
     in_order = Window.partitionBy(*_FILE).orderBy("chunk")
@@ -221,16 +280,24 @@ def _carry_overs(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _lines_of_pieces(pieces: DataFrame, file_ids: Lookup) -> DataFrame:
-    """Read each piece as a small file under its file's header, and number records across pieces."""
+def _headers(pieces: DataFrame) -> DataFrame:
+    """Each file's ``header``, and the ``header_chunk`` that holds it."""
     headers = (
         pieces.withColumn("header", csv_text.first_record(F.col("content")))
         .groupBy(*_FILE)
         .agg(F.expr("MIN(struct(header = '' AS blank, chunk, header)) AS first"))
         .selectExpr(*_FILE, "first.chunk AS header_chunk", "first.header")
     )
-    by_file = Lookup(materialize(headers, "headers"), _FILE)
-    headed = look_up(pieces, file_ids, by_file, spread_by=["chunk"]).withColumn(
+    return materialize(headers, "headers")
+
+
+def _lines_of_pieces(pieces: DataFrame, file_ids: Lookup, headers: Lookup) -> DataFrame:
+    """Read each piece as a small file under its file's header, and number records across pieces.
+
+    The numbers take a pass of their own. They come by an outer join to one row per piece, which
+    the optimizer leaves out of any plan that does not use them.
+    """
+    headed = look_up(pieces, file_ids, headers, spread_by=["chunk"]).withColumn(
         "content", F.expr("IF(chunk > header_chunk, header || '\r\n' || content, content)")
     )
 
@@ -244,7 +311,7 @@ def _lines_of_pieces(pieces: DataFrame, file_ids: Lookup) -> DataFrame:
     extras = ["chunk", "header_chunk", RECORD, SET_ASIDE]
     offset = F.expr(f"IF(kind = '{RECORD}', {RECORD}, {SET_ASIDE})")
     return (
-        split_lines(headed.join(offsets, ["file_id", "chunk"]), [*FILE_COLUMNS, *extras])
+        split_lines(headed.join(offsets, ["file_id", "chunk"], "left"), [*FILE_COLUMNS, *extras])
         .where(f"kind != '{HEADER}' OR chunk = header_chunk")
         .withColumn("record_no", F.col("record_no") + offset)
         .drop(*extras)

@@ -18,6 +18,7 @@ from pulsemart.sources.raw_folder import RawFolder, list_raw_files, read_raw_fil
 from pulsemart.sources.tables import DELIVERIES_DDL
 from tests import sample_data
 from tests.comparison import rows_of, setting
+from tests.event_log import recorded
 
 
 def deliveries(spark, *contents):
@@ -156,6 +157,29 @@ def test_large_files_read_in_splits_give_the_same_rows(
     assert rows_of(parsed.rows) == rows_of(parse_deliveries(deliveries(spark, *contents)).rows)
 
 
+def test_long_chunks_give_the_same_rows(spark, tmp_path):
+    draw = random.Random(0)
+    contents = [
+        "a,b,c\n" + "".join(draw.choices(['"', '""', ",", "\n", "é"], [rare, 1, 9, 9, 9], k=900))
+        for rare in (0.2, 1, 5) * 10
+    ]
+    locations = write_files(tmp_path / "raw", contents)
+    parsed = read_files(spark, locations, large_file_bytes=0, lines_per_chunk=40)
+    assert rows_of(parsed.rows) == rows_of(parse_deliveries(deliveries(spark, *contents)).rows)
+
+
+def test_taking_stock_of_a_large_file_shuffles_its_text_once(spark, tmp_path):
+    draw = random.Random(0)
+    records = (f'"{n}","{draw.randbytes(200).hex()}\nmore"\n' for n in range(3000))
+    content = "Age,comments\n" + "".join(records)
+    locations = write_files(tmp_path / "raw", [content])
+    with recorded(spark, tmp_path / "log") as activity:
+        parsed = read_files(spark, locations, large_file_bytes=0, lines_per_chunk=500)
+        counts = rows_of(parsed.inventory(True).select("records", "set_aside", "answers"))
+    assert counts == [(3000, 0, 6000)]
+    assert activity.bytes_shuffled() < 1.5 * len(content)
+
+
 def test_files_are_numbered_by_dataset_and_path(spark, tmp_path):
     write_files(tmp_path / "remote_work" / "nested", ["Age\n", "Age\n"])
     (tmp_path / "tech.csv").write_text("Age\n")
